@@ -54,7 +54,7 @@ def parse_mdy_date(c) -> Column:
     y = F.regexp_extract(t, MDY_PATTERN, 3)
     year = F.when(F.length(y) == 2, F.lit(2000) + y.cast("int")).otherwise(y.cast("int"))
     text = F.concat_ws("-", F.lpad(year.cast("string"), 4, "0"), m, d)
-    return F.when(t.rlike(MDY_PATTERN), F.try_to_date(text, F.lit("y-M-d")))
+    return F.when(t.rlike(MDY_PATTERN), F.try_to_date(text, "y-M-d"))
 
 
 def hms_parts(c, max_hour: int = 23):
