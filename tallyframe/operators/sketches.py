@@ -1,0 +1,53 @@
+"""Bounded-memory summaries: frequent items.
+
+``heavy_hitters`` runs the mergeable Misra-Gries summary: every task
+counts its rows batch by batch into at most ``capacity`` counters,
+shrinking by the (capacity+1)-th largest count whenever it overflows.  Each
+task's undercount is at most its rows / (capacity + 1), so the summed
+summaries undercount any item by at most N / (capacity + 1).  Only the
+small per-task summaries are shuffled.
+"""
+
+from __future__ import annotations
+
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _summarize(capacity: int, column: str):
+    def run(batches):
+        counts = pd.Series(dtype="int64")
+        total = 0
+        for batch in batches:
+            values = batch[column].dropna()
+            total += len(values)
+            counts = counts.add(values.value_counts(), fill_value=0)
+            if len(counts) > capacity:
+                cut = counts.nlargest(capacity + 1).iloc[-1]
+                counts = counts[counts > cut] - cut
+        yield pd.DataFrame({"item": counts.index.astype(str),
+                            "count": counts.values.astype("int64"),
+                            "rows": [total] * len(counts)})
+        yield pd.DataFrame({"item": [None], "count": [0], "rows": [total]})
+    return run
+
+
+def heavy_hitters(df: DataFrame, column: str, support: float, error: float) -> DataFrame:
+    """Items whose true count reaches ``support`` * N are all returned, none
+    below ``error`` * N is, and ``n_est`` is within ``error`` * N of the true
+    count (N = non-null rows of ``column``)."""
+    if not 0 < error < support:
+        raise ValueError("need 0 < error < support")
+    capacity = int(math.ceil(2.0 / error))
+    slack = 1.0 / (capacity + 1)
+    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
+        _summarize(capacity, column), "item string, count long, rows long")
+    totals = summaries.where(F.col("item").isNull()).agg(F.sum("rows").alias("_n"))
+    merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(
+        F.sum("count").alias("_c"))
+    return (merged.join(F.broadcast(totals), how="cross")
+            .where(F.col("_c") >= (support - slack) * F.col("_n"))
+            .select(F.col("item").alias(column), F.col("_c").cast("long").alias("n_est")))
