@@ -277,3 +277,49 @@ def top_longest_trips_job(spark, tables_dir):
 
 def trip_quality_report_job(spark, tables_dir):
     return trip_quality_report(_trips(spark, tables_dir))
+
+
+def approx_fare_median(trips: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Median trip total from a bounded-size quantile sketch (rank error
+    about 1/``accuracy`` of the count), with the exact count of values."""
+    return trips.agg(F.percentile_approx("total_amount", 0.5, accuracy).alias("median_total"),
+                     F.count("total_amount").alias("approx_n"))
+
+
+def approx_zone_fare_quantiles(trips: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """50th, 90th and 99th percentile of the trip total per pickup zone
+    from one sketch per zone, combined map-side, with exact counts."""
+    kept = trips.where(F.col("pickup_zone").isNotNull() & F.col("total_amount").isNotNull())
+    q = (kept.groupBy(F.col("pickup_zone").alias("zone"))
+         .agg(F.count(F.lit(1)).alias("n_trips"),
+              F.percentile_approx("total_amount", [0.5, 0.9, 0.99], accuracy).alias("_q")))
+    return q.select("zone", "n_trips", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
+                    F.col("_q")[2].alias("p99"))
+
+
+def zone_flow_rank(trips: DataFrame, damping: float = 0.85) -> DataFrame:
+    """Importance of each zone in the trip flow graph: the stationary
+    vector of a damped random walk along trips (weighted by trip count),
+    with trips leaving and arriving per zone."""
+    from tallyframe.operators.graph import pagerank
+    flows = (trips.where(F.col("pickup_zone").isNotNull() & F.col("dropoff_zone").isNotNull())
+             .groupBy("pickup_zone", "dropoff_zone").agg(F.count(F.lit(1)).alias("w")))
+    ranks = pagerank(flows, "pickup_zone", "dropoff_zone", "w", damping=damping)
+    n_out = flows.groupBy(F.col("pickup_zone").alias("node")).agg(F.sum("w").alias("n_out"))
+    n_in = flows.groupBy(F.col("dropoff_zone").alias("node")).agg(F.sum("w").alias("n_in"))
+    return (ranks.join(n_out, "node", "left").join(n_in, "node", "left")
+            .select(F.col("node").cast("int").alias("zone"), "rank",
+                    F.coalesce("n_out", F.lit(0)).cast("long").alias("n_out"),
+                    F.coalesce("n_in", F.lit(0)).cast("long").alias("n_in")))
+
+
+def approx_fare_median_job(spark, tables_dir):
+    return approx_fare_median(_trips(spark, tables_dir))
+
+
+def approx_zone_fare_quantiles_job(spark, tables_dir):
+    return approx_zone_fare_quantiles(_trips(spark, tables_dir))
+
+
+def zone_flow_rank_job(spark, tables_dir):
+    return zone_flow_rank(_trips(spark, tables_dir))

@@ -118,11 +118,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one raw table: files are picked up as they appear
-    under the path, with the fixed schema of that table."""
+    """Streaming read of one raw table with its fixed schema.  A table
+    stored as a folder streams the files that appear in it; a table stored
+    as one file streams that file and any later file whose name starts
+    with the same name (``taxi_trips.parquet.0002`` and so on)."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    return reader.parquet(path if _is_dir(spark, path) else path + "*")
