@@ -118,12 +118,13 @@ def reviewer_profiles(records: DataFrame) -> DataFrame:
                  F.max("_day").alias("last_review")))
 
 
-def approx_distinct_reviewers(records: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct reviewer ids and distinct reviewer names
-    (HyperLogLog++, relative standard deviation ``rsd``)."""
-    return records.agg(
-        F.approx_count_distinct("reviewer_id", rsd).cast("double").alias("n_ids_est"),
-        F.approx_count_distinct("reviewer_name", rsd).cast("double").alias("n_names_est"))
+def approx_distinct_reviewers(records: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct reviewer ids and distinct reviewer names from
+    HyperLogLog sketches of 2^``lg_k`` buckets (relative standard error
+    about 1.04 / 2^(lg_k/2), 0.4% at the default); each task builds its own
+    sketch and only the sketches are merged."""
+    est = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+    return records.agg(est("reviewer_id").alias("n_ids_est"), est("reviewer_name").alias("n_names_est"))
 
 
 def _unique_line_records(spark, tables_dir):

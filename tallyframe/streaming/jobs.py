@@ -36,11 +36,14 @@ from tallyframe.sources.tables import (
     REVIEW_LINES, STOP_TIMES, TAXI_TRIPS, TEXT_LINES, TRIP_COLUMNS, TRIP_SCHEMA, stream_table, table_path)
 
 EPOCH = "_batch"
+# Part of every checkpoint folder name: raise it when a job's streaming
+# plan changes in a way its saved state cannot follow.
+STATE_VERSION = "1"
 
 
 def stream_home(spark: SparkSession, job: str, source: str) -> str:
     """Stable folder of one streaming job over one input."""
-    return shared_path(spark, "streams", f"{job}-{stable_key(job, source)}")
+    return shared_path(spark, "streams", f"{job}-{stable_key(job, source, STATE_VERSION)}")
 
 
 def _run(writer, home: str) -> None:
