@@ -135,3 +135,25 @@ def account_key_conflicts_job(spark, tables_dir):
 
 def split_mixed_dump_job(spark, tables_dir):
     return split_mixed_dump(_accounts(spark, tables_dir), _orders(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) stating what each analysis returns.
+
+ORDER_COMMENT_PAIRS_SQL = ("SELECT o.orderkey, o.custkey, a.name, o.comment FROM purchase_orders o "
+                           "JOIN (SELECT custkey, max(name) AS name FROM accounts GROUP BY 1) a USING (custkey)")
+CUSTOMER_ORDER_COMMENTS_SQL = ("SELECT o.custkey, a.name, "
+                               "coalesce(list_sort(list(o.comment) FILTER (WHERE o.comment IS NOT NULL)), []) "
+                               "AS comments FROM purchase_orders o "
+                               "JOIN (SELECT custkey, max(name) AS name FROM accounts GROUP BY 1) a USING (custkey) "
+                               "GROUP BY 1, 2")
+CUSTOMER_ORDER_STATS_SQL = ("SELECT a.custkey, a.name, count(o.orderkey) AS n_orders, "
+                            "coalesce(sum(o.totalprice), 0) AS total_price, min(o.orderdate) AS first_order, "
+                            "max(o.orderdate) AS last_order "
+                            "FROM (SELECT custkey, max(name) AS name FROM accounts GROUP BY 1) a "
+                            "LEFT JOIN purchase_orders o USING (custkey) GROUP BY 1, 2")
+ORPHAN_ORDERS_SQL = ("SELECT orderkey, custkey, orderdate, totalprice FROM purchase_orders o "
+                     "WHERE custkey IS NULL OR NOT EXISTS (SELECT 1 FROM accounts a WHERE a.custkey = o.custkey)")
+ACCOUNT_KEY_CONFLICTS_SQL = (f"WITH v AS (SELECT {', '.join(ACCOUNT_COLUMNS)}, count(*) AS m FROM accounts GROUP BY ALL) "
+                             f"SELECT custkey, sum(m) AS n_rows, count(*) AS n_versions, "
+                             f"list_sort(list(DISTINCT name) FILTER (WHERE name IS NOT NULL)) AS names "
+                             f"FROM v GROUP BY 1 HAVING count(*) >= 2")

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.labels import month_name
+from tallyframe.functions.labels import MONTH_NAMES, month_name
+from tallyframe.functions.sql_text import sql_review_records
 from tallyframe.functions.words import word_count, word_count_compat, words
 from tallyframe.operators.ranking import top_k, top_k_per_group
 from tallyframe.sources.reviews import parse_review_lines
@@ -176,3 +177,35 @@ def reviewer_profiles_job(spark, tables_dir):
 
 def approx_distinct_reviewers_job(spark, tables_dir):
     return approx_distinct_reviewers(_records(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) stating what each analysis returns.
+
+_RECORDS = f"WITH r AS ({sql_review_records()})"
+
+MOST_ACTIVE_REVIEWERS_SQL = (f"{_RECORDS} SELECT reviewer_name, count(*) AS n_reviews FROM r "
+                             f"WHERE reviewer_name IS NOT NULL GROUP BY 1 ORDER BY n_reviews DESC, reviewer_name LIMIT 10")
+REVIEWS_PER_MONTH_SQL = (f"{_RECORDS}, m AS (SELECT regexp_extract(review_time, '^([^ ,]*)', 1) AS h FROM r) "
+                         f"SELECT CAST(h AS INTEGER) AS month, CASE CAST(h AS INTEGER) "
+                         + " ".join(f"WHEN {i} THEN '{n}'" for i, n in MONTH_NAMES.items())
+                         + " ELSE 'Invalid month' END AS month_name, count(*) AS n_reviews FROM m "
+                         "WHERE regexp_full_match(h, '[0-9]+') GROUP BY 1")
+_HELPFUL = ("{records} SELECT reviewer_name, avg({score}) AS avg_helpfulness FROM r "
+            "WHERE reviewer_name IS NOT NULL AND helpful_yes IS NOT NULL GROUP BY 1 HAVING avg({score}) > 0 "
+            "ORDER BY avg_helpfulness DESC, reviewer_name LIMIT 30")
+MOST_HELPFUL_REVIEWERS_SQL = _HELPFUL.format(
+    records=_RECORDS, score="CASE WHEN helpful_total = 0 THEN 0.0 ELSE helpful_yes / helpful_total END")
+MOST_HELPFUL_WHOLE_DIVISION_SQL = _HELPFUL.format(
+    records=_RECORDS, score="CAST(CASE WHEN helpful_total = 0 THEN 0 ELSE helpful_yes // helpful_total END AS DOUBLE)")
+UNHAPPIEST_REVIEWERS_SQL = (f"{_RECORDS} SELECT reviewer_name, avg(rating) AS avg_rating FROM r "
+                            f"WHERE reviewer_name IS NOT NULL AND rating IS NOT NULL GROUP BY 1 HAVING sum(rating) > 10 "
+                            f"ORDER BY avg_rating, reviewer_name LIMIT 30")
+MONTHLY_REVIEW_TREND_SQL = (f"{_RECORDS} SELECT strftime(to_timestamp(review_unix_ts) AT TIME ZONE 'UTC', '%Y-%m') AS month, "
+                            f"count(*) AS n_reviews, count(rating) AS n_rated, avg(rating) AS avg_rating FROM r "
+                            f"WHERE review_unix_ts IS NOT NULL GROUP BY 1")
+REVIEWER_PROFILES_SQL = (f"WITH u AS (SELECT min(line_id) AS line_id, value FROM review_lines GROUP BY value), "
+                         f"r AS ({sql_review_records().replace('FROM review_lines', 'FROM u')}) "
+                         f"SELECT reviewer_id, count(*) AS n_reviews, count(rating) AS n_rated, avg(rating) AS avg_rating, "
+                         f"CAST(min(to_timestamp(review_unix_ts) AT TIME ZONE 'UTC') AS DATE) AS first_review, "
+                         f"CAST(max(to_timestamp(review_unix_ts) AT TIME ZONE 'UTC') AS DATE) AS last_review "
+                         f"FROM r WHERE reviewer_id IS NOT NULL GROUP BY 1")

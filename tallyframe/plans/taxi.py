@@ -323,3 +323,78 @@ def approx_zone_fare_quantiles_job(spark, tables_dir):
 
 def zone_flow_rank_job(spark, tables_dir):
     return zone_flow_rank(_trips(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) stating what each analysis returns.
+
+def _top_count_sql(expr: str, key: str, k: int) -> str:
+    return (f"SELECT {expr} AS {key}, count(*) AS n_trips FROM taxi_trips WHERE {expr} IS NOT NULL "
+            f"GROUP BY 1 ORDER BY n_trips DESC, {key} ASC LIMIT {k}")
+
+
+PEAK_HOURS_SQL = _top_count_sql("CAST(hour(pickup_ts) AS INTEGER)", "hour", 10)
+BUSIEST_DAYS_SQL = _top_count_sql("CAST(pickup_ts AS DATE)", "pickup_date", 3)
+TOP_PICKUP_ZONES_SQL = _top_count_sql("pickup_zone", "zone", 10)
+TOP_DROPOFF_ZONES_SQL = _top_count_sql("dropoff_zone", "zone", 10)
+AVERAGE_DISTANCE_SQL = "SELECT avg(trip_distance) AS avg_distance FROM taxi_trips"
+AVERAGE_TIP_PERCENT_SQL = ("SELECT avg(CASE WHEN total_amount <> 0 THEN tip_amount * 100 / total_amount END) "
+                           "AS avg_tip_percent FROM taxi_trips")
+FARE_SUMMARY_SQL = "SELECT median(total_amount) AS median_total, avg(total_amount) AS avg_total FROM taxi_trips"
+FARE_SUMMARY_SHIFTED_MEDIAN_SQL = """
+WITH v AS (SELECT list(total_amount ORDER BY total_amount) AS s, count(total_amount) AS n,
+                  avg(total_amount) AS a FROM taxi_trips WHERE total_amount IS NOT NULL)
+SELECT CASE WHEN n <= 2 THEN NULL
+            WHEN n % 2 = 1 THEN s[n // 2 + 2]
+            ELSE (s[n // 2 + 1] + s[n // 2 + 2]) / 2 END AS median_total, a AS avg_total FROM v
+"""
+_PARTY_MODE = ("WITH c AS (SELECT passenger_count, count(*) AS n_trips FROM taxi_trips "
+               "WHERE passenger_count IS NOT NULL GROUP BY 1) "
+               "SELECT passenger_count, n_trips, {check} AS is_expected FROM c "
+               "ORDER BY n_trips DESC, passenger_count DESC LIMIT 1")
+COMMON_PARTY_SIZE_SQL = _PARTY_MODE.format(check="passenger_count = 2")
+COMMON_PARTY_SIZE_FREQUENCY_CHECK_SQL = _PARTY_MODE.format(check="n_trips = 2")
+TOP_PAYMENT_BY_DAY_SQL = """
+WITH c AS (SELECT CAST(day(pickup_ts) AS INTEGER) AS day, payment_type, count(*) AS n_trips FROM taxi_trips
+           WHERE pickup_ts IS NOT NULL AND payment_type IS NOT NULL GROUP BY 1, 2),
+     w AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY n_trips DESC, payment_type) AS r FROM c)
+SELECT day, payment_type,
+       CASE payment_type WHEN 1 THEN 'Credit Card' WHEN 2 THEN 'Cash' WHEN 3 THEN 'No Charge'
+            WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknown' WHEN 6 THEN 'Voided Trip' END AS payment_method,
+       n_trips FROM w WHERE r = 1 AND payment_type BETWEEN 1 AND 6
+"""
+HOURLY_ZONE_DEMAND_SQL = ("SELECT pickup_zone AS zone, CAST(hour(pickup_ts) AS INTEGER) AS hour, count(*) AS n_trips "
+                          "FROM taxi_trips WHERE pickup_zone IS NOT NULL AND pickup_ts IS NOT NULL GROUP BY 1, 2")
+ZONE_PAIR_FLOWS_SQL = ("SELECT pickup_zone, dropoff_zone, count(*) AS n_trips, avg(trip_distance) AS avg_distance, "
+                       "avg(total_amount) AS avg_total FROM taxi_trips "
+                       "WHERE pickup_zone IS NOT NULL AND dropoff_zone IS NOT NULL GROUP BY 1, 2")
+TIP_PERCENT_BY_PAYMENT_SQL = ("SELECT payment_type, count(*) AS n_trips, "
+                              "avg(CASE WHEN total_amount <> 0 THEN tip_amount * 100 / total_amount END) AS avg_tip_percent "
+                              "FROM taxi_trips WHERE payment_type IS NOT NULL GROUP BY 1")
+FARE_MEDIAN_BY_ZONE_SQL = ("SELECT pickup_zone AS zone, count(*) AS n_trips, median(total_amount) AS median_total "
+                           "FROM taxi_trips WHERE pickup_zone IS NOT NULL AND total_amount IS NOT NULL GROUP BY 1")
+MODAL_PAYMENT_BY_ZONE_SQL = """
+WITH c AS (SELECT pickup_zone AS zone, payment_type, count(*) AS n_trips FROM taxi_trips
+           WHERE pickup_zone IS NOT NULL AND payment_type IS NOT NULL GROUP BY 1, 2)
+SELECT zone, payment_type, n_trips FROM
+  (SELECT *, row_number() OVER (PARTITION BY zone ORDER BY n_trips DESC, payment_type) AS r FROM c) WHERE r = 1
+"""
+DAILY_TRIP_STATS_SQL = ("SELECT CAST(pickup_ts AS DATE) AS pickup_date, count(*) AS n_trips, "
+                        "coalesce(sum(total_amount), 0) AS total_revenue, avg(trip_distance) AS avg_distance "
+                        "FROM taxi_trips WHERE pickup_ts IS NOT NULL GROUP BY 1")
+PASSENGER_COUNT_DISTRIBUTION_SQL = ("SELECT passenger_count, count(*) AS n_trips, "
+                                    "count(*) / sum(count(*)) OVER () AS share FROM taxi_trips GROUP BY 1")
+TOP_LONGEST_TRIPS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY trip_distance DESC, pickup_ts ASC NULLS LAST, "
+    + ", ".join(f"{c} ASC NULLS LAST" for c in TRIP_COLUMNS if c not in ("trip_distance", "pickup_ts"))
+    + ") AS INTEGER) AS rank, " + ", ".join(TRIP_COLUMNS)
+    + " FROM taxi_trips WHERE trip_distance IS NOT NULL QUALIFY rank <= 10")
+TRIP_QUALITY_REPORT_SQL = f"""
+WITH d AS (SELECT {", ".join(TRIP_COLUMNS)}, count(*) AS m FROM taxi_trips GROUP BY ALL)
+SELECT CAST(pickup_ts AS DATE) AS pickup_date, sum(m) AS n_rows, sum(m) - count(*) AS n_repeats,
+       sum(CASE WHEN dropoff_ts < pickup_ts THEN m ELSE 0 END) AS n_dropoff_before,
+       sum(CASE WHEN trip_distance IS NULL OR trip_distance <= 0 THEN m ELSE 0 END) AS n_bad_distance,
+       sum(CASE WHEN total_amount IS NULL OR total_amount = 0 THEN m ELSE 0 END) AS n_zero_total,
+       sum(CASE WHEN pickup_ts < TIMESTAMP '2018-01-01' OR pickup_ts >= TIMESTAMP '2018-04-01' THEN m ELSE 0 END)
+         AS n_outside
+FROM d GROUP BY 1
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.labels import band
 from tallyframe.functions.parsing import hour_of_time, parse_int, seconds_of_time
+from tallyframe.functions.sql_text import sql_hms, sql_route
 from tallyframe.operators.graph import connected_components
 from tallyframe.operators.ranking import top_k
 from tallyframe.sources.tables import STOP_TIMES, read_table
@@ -181,3 +182,51 @@ def stop_route_headways_job(spark, tables_dir):
 
 def stop_network_components_job(spark, tables_dir):
     return stop_network_components(_st(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) stating what each analysis returns.
+
+_ROUTE = sql_route()
+
+
+def _busiest_sql(cond: str) -> str:
+    return (f"SELECT stop_name, count(*) AS n FROM stop_times WHERE {_ROUTE} IS NOT NULL {cond} "
+            f"GROUP BY 1 ORDER BY n DESC, stop_name LIMIT 10")
+
+
+BUSIEST_STOPS_SQL = _busiest_sql("")
+BUSIEST_BUS_STOPS_SQL = _busiest_sql(f"AND {_ROUTE} > 4")
+BUSIEST_TRAM_STOPS_SQL = _busiest_sql(f"AND {_ROUTE} <= 4")
+STOP_MODE_COUNTS_SQL = (f"SELECT stop_name, count(*) FILTER (WHERE {_ROUTE} > 4) AS n_bus, "
+                        f"count(*) FILTER (WHERE {_ROUTE} <= 4) AS n_tram FROM stop_times "
+                        f"WHERE {_ROUTE} IS NOT NULL GROUP BY 1")
+STOP_ROUTE_MATRIX_SQL = (f"SELECT stop_name, {_ROUTE} AS route, count(*) AS n FROM stop_times "
+                         f"WHERE {_ROUTE} IS NOT NULL GROUP BY 1, 2")
+STOP_HOURLY_PROFILE_SQL = ("SELECT route_short_name AS route, split_part(departure_time, ':', 1) AS hour, "
+                           "count(*) AS n FROM stop_times WHERE stop_name = 'PÔLE CENTRAL' GROUP BY 1, 2")
+_H23 = sql_hms("departure_time", 23)[0]
+
+
+def _levels_sql(tram: str, bus: str) -> str:
+    level = ("CASE WHEN {c} >= 10 THEN 'Fort' WHEN {c} >= 5 THEN 'Moyen' WHEN {c} >= 1 THEN 'Faible' END")
+    return (f"WITH c AS (SELECT stop_name, {_H23} AS hour, count(*) FILTER (WHERE {tram}) AS n_tram, "
+            f"count(*) FILTER (WHERE {bus}) AS n_bus FROM stop_times "
+            f"WHERE {_ROUTE} IS NOT NULL AND {_H23} IS NOT NULL GROUP BY 1, 2) "
+            f"SELECT stop_name, hour, n_tram, n_bus, {level.format(c='n_tram')} AS tram_level, "
+            f"{level.format(c='n_bus')} AS bus_level FROM c")
+
+
+STOP_TRAFFIC_LEVELS_SQL = _levels_sql(f"{_ROUTE} <= 4", f"{_ROUTE} > 4")
+STOP_TRAFFIC_LEVELS_ROUTE_ONE_TRAM_SQL = _levels_sql(f"{_ROUTE} = 1", f"{_ROUTE} <> 1")
+_H47 = sql_hms("departure_time", 47)
+NETWORK_HOURLY_DEPARTURES_SQL = (
+    f"SELECT {_H47[0]} AS service_hour, count(*) FILTER (WHERE {_ROUTE} <= 4) AS n_tram, "
+    f"count(*) FILTER (WHERE {_ROUTE} > 4) AS n_bus, count(DISTINCT stop_name) AS n_stops "
+    f"FROM stop_times WHERE {_ROUTE} IS NOT NULL AND {_H47[0]} IS NOT NULL GROUP BY 1")
+STOP_ROUTE_HEADWAYS_SQL = (
+    f"WITH d AS (SELECT DISTINCT stop_name, {_ROUTE} AS route, direction_id, "
+    f"{_H47[0]} * 3600 + {_H47[1]} * 60 + {_H47[2]} AS sec FROM stop_times "
+    f"WHERE {_ROUTE} IS NOT NULL AND {_H47[0]} IS NOT NULL) "
+    f"SELECT stop_name, route, direction_id, count(*) AS n_departures, "
+    f"(max(sec) - min(sec)) / (count(*) - 1) / 60 AS mean_headway_min FROM d GROUP BY 1, 2, 3 "
+    f"HAVING count(*) >= 2")
