@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 def mode_by(df: DataFrame, keys, value: str, prefer: str = "smallest",
             count_col: str = "n") -> DataFrame:
-    """Most frequent ``value`` per key group, with its count.
+    """Most frequent ``value`` per key group, with its count (no row when
+    a group, or the whole input for no keys, has no non-null value).
 
     ``prefer`` picks among equally frequent values: "smallest" or "largest".
     Counting is a partial + final hash aggregate on (keys, value); the pick
@@ -21,11 +22,13 @@ def mode_by(df: DataFrame, keys, value: str, prefer: str = "smallest",
     if prefer == "smallest":
         best = F.min(F.struct((-F.col(count_col)).alias("neg"), F.col(value).alias("v")))
         out = counts.groupBy(*keys).agg(best.alias("_b")) if keys else counts.agg(best.alias("_b"))
-        return out.select(*keys, F.col("_b.v").alias(value), (-F.col("_b.neg")).alias(count_col))
+        return out.where(F.col("_b").isNotNull()).select(
+            *keys, F.col("_b.v").alias(value), (-F.col("_b.neg")).alias(count_col))
     if prefer == "largest":
         best = F.max(F.struct(F.col(count_col).alias("c"), F.col(value).alias("v")))
         out = counts.groupBy(*keys).agg(best.alias("_b")) if keys else counts.agg(best.alias("_b"))
-        return out.select(*keys, F.col("_b.v").alias(value), F.col("_b.c").alias(count_col))
+        return out.where(F.col("_b").isNotNull()).select(
+            *keys, F.col("_b.v").alias(value), F.col("_b.c").alias(count_col))
     raise ValueError(f"prefer must be 'smallest' or 'largest', not {prefer!r}")
 
 
