@@ -98,14 +98,19 @@ def stop_traffic_levels(stop_times: DataFrame, compat: bool = False,
 
 def network_hourly_departures(stop_times: DataFrame, max_tram_route: int = TRAM_MAX_ROUTE) -> DataFrame:
     """Network-wide tram and bus departures and active stops per hour of
-    the service day (hours 24-47 mean after midnight and stay as such)."""
+    the service day (hours 24-47 mean after midnight and stay as such).
+    Counts are first taken per (hour, stop), so the distinct stops of an
+    hour are the rows of that first aggregate: two plain aggregates, no
+    row expansion for the distinct count."""
     rows = (with_route(stop_times)
             .withColumn("service_hour", hour_of_time("departure_time", 47))
             .where(F.col("service_hour").isNotNull()))
-    return (rows.groupBy("service_hour")
-            .agg(F.count_if(F.col("route") <= max_tram_route).alias("n_tram"),
-                 F.count_if(F.col("route") > max_tram_route).alias("n_bus"),
-                 F.countDistinct("stop_name").alias("n_stops"))
+    per_stop = rows.groupBy("service_hour", "stop_name").agg(
+        F.count_if(F.col("route") <= max_tram_route).alias("_tram"),
+        F.count_if(F.col("route") > max_tram_route).alias("_bus"))
+    return (per_stop.groupBy("service_hour")
+            .agg(F.sum("_tram").cast("long").alias("n_tram"), F.sum("_bus").cast("long").alias("n_bus"),
+                 F.count(F.lit(1)).alias("n_stops"))
             .select(F.col("service_hour").cast("int"), "n_tram", "n_bus", "n_stops"))
 
 
