@@ -57,8 +57,9 @@ def values_at_ranks(df: DataFrame, value: str, keys=(), ranks=median_ranks,
     Scales without a single-task sort of any group:
 
     1. count rows per distinct (keys, value) (partial aggregation);
-    2. cut each group's value range into about ``buckets`` slices at
-       approximate quantiles (a bounded-size sketch per group);
+    2. cut each group's distinct values into about ``buckets`` slices at
+       approximate quantiles of those values (a bounded-size sketch per
+       group), so no slice holds more than about 1/``buckets`` of them;
     3. total the counts per slice and, over those few rows per group,
        find the slice that holds each wanted rank;
     4. run a running count only inside those slices.
@@ -71,7 +72,7 @@ def values_at_ranks(df: DataFrame, value: str, keys=(), ranks=median_ranks,
         *keys, *([] if keys else [F.lit(0).alias("_all")]), F.col(value).cast("double").alias("_v"))
     distinct_values = base.groupBy(*gkeys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     grid = [i / buckets for i in range(1, buckets)]
-    cuts = base.groupBy(*gkeys).agg(
+    cuts = distinct_values.groupBy(*gkeys).agg(
         F.percentile_approx("_v", grid, 1000).alias("_cuts"))
     sliced = (distinct_values.join(cuts, gkeys)
               .withColumn("_slice", F.size(F.filter("_cuts", lambda b: b < F.col("_v"))))
