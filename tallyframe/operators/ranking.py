@@ -51,12 +51,19 @@ def with_rank_column(df: DataFrame, order: list[Column], name: str = "rank") ->
 
 
 def top_k_per_group(df: DataFrame, groups, measure: str, k, keys,
-                    rank_col: str = "rank") -> DataFrame:
-    """The k best rows of every group, numbered 1..k.  The window runs per
-    group over rows that are already aggregated (one row per distinct key)."""
-    w = Window.partitionBy(*groups).orderBy(*_order(measure, keys, False))
-    return (df.withColumn(rank_col, F.row_number().over(w).cast("int"))
-              .where(F.col(rank_col) <= normalize_k(k)))
+                    rank_col: str = "rank", shards: int = 64) -> DataFrame:
+    """The k best rows of every group, numbered 1..k, in two steps so no
+    task ranks a whole large group: each group is first split into
+    ``shards`` hash shards of its keys and cut to k rows per shard; the
+    final ranking per group sees at most ``shards`` * k rows."""
+    k = normalize_k(k)
+    order = _order(measure, keys, False)
+    shard = F.pmod(F.xxhash64(*[F.col(c) for c in keys]), F.lit(shards))
+    w_shard = Window.partitionBy(*groups, shard).orderBy(*order)
+    candidates = df.withColumn("_r", F.row_number().over(w_shard)).where(F.col("_r") <= k).drop("_r")
+    w = Window.partitionBy(*groups).orderBy(*order)
+    return (candidates.withColumn(rank_col, F.row_number().over(w).cast("int"))
+            .where(F.col(rank_col) <= k))
 
 
 def dense_rank_by_counts(df: DataFrame, key: str, rank_col: str = "rank") -> DataFrame:
