@@ -50,8 +50,7 @@ def sql_review_records(extra: str = "") -> str:
               f"WHEN {rating_kind} = 'VARCHAR' THEN {sql_number(chr(40) + 'value->>' + chr(39) + '$.overall' + chr(39) + chr(41))} END)")
     hy, ht = i("$.helpful[0]"), i("$.helpful[1]")
     return (f"SELECT line_id, {s('$.reviewerID')} AS reviewer_id, {s('$.reviewerName')} AS reviewer_name, "
-            f"CASE WHEN {hy} IS NOT NULL AND {ht} IS NOT NULL THEN {hy} END AS helpful_yes, "
-            f"CASE WHEN {hy} IS NOT NULL AND {ht} IS NOT NULL THEN {ht} END AS helpful_total, "
+            f"{hy} AS helpful_yes, {ht} AS helpful_total, "
             f"{s('$.reviewText')} AS review_text, {rating} AS rating, {s('$.reviewTime')} AS review_time, "
             f"{i('$.unixReviewTime')} AS review_unix_ts{extra} "
             f"FROM review_lines WHERE json_valid(value) AND json_type(value) = 'OBJECT'")

@@ -107,7 +107,8 @@ def load_retail_rows(rows: DataFrame, output_root: str | None = None) -> str:
     spark = rows.sparkSession
     run = _run_dir(spark, "retail_rows", output_root)
     typed_retail_rows(rows).write.mode("errorifexists").parquet(f"{run}/table")
-    rows.where(~is_digits("row_id")).write.mode("errorifexists").parquet(f"{run}/quarantine")
+    bad_id = ~is_digits("row_id") | F.trim("row_id").try_cast("long").isNull()
+    rows.where(bad_id).write.mode("errorifexists").parquet(f"{run}/quarantine")
     retail_parse_report(rows).coalesce(1).write.mode("errorifexists").parquet(f"{run}/report")
     return run
 

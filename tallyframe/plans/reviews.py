@@ -14,7 +14,7 @@ from tallyframe.functions.labels import MONTH_NAMES, month_name
 from tallyframe.functions.sql_text import sql_review_records
 from tallyframe.functions.words import word_count, word_count_compat, words
 from tallyframe.operators.ranking import top_k, top_k_per_group
-from tallyframe.sources.reviews import parse_review_lines
+from tallyframe.sources.reviews import parse_review_lines, utc_date
 from tallyframe.sources.tables import REVIEW_LINES, read_table
 
 
@@ -47,7 +47,7 @@ def most_helpful_reviewers(records: DataFrame, k=30, compat: bool = False) -> Da
     """The k names with the highest mean helpfulness, a review's score
     being helpful votes over total votes (0 without votes); means of 0 are
     left out.  ``compat`` scores each review by whole-number division."""
-    rows = _named(records).where(F.col("helpful_yes").isNotNull())
+    rows = _named(records).where(F.col("helpful_yes").isNotNull() & F.col("helpful_total").isNotNull())
     if compat:
         score = F.when(F.col("helpful_total") == 0, F.lit(0)).otherwise(
             F.try_divide(F.col("helpful_yes"), F.col("helpful_total")).cast("long"))
@@ -88,7 +88,7 @@ def unhappiest_reviewers(records: DataFrame, k=30, rating_sum_above: float = 10)
 def monthly_review_trend(records: DataFrame) -> DataFrame:
     """Reviews, rated reviews and mean rating per calendar month ('yyyy-MM',
     UTC) of the review's unix time."""
-    month = F.date_format(F.timestamp_seconds("review_unix_ts").cast("timestamp_ntz"), "yyyy-MM")
+    month = F.date_format(utc_date(F.col("review_unix_ts")), "yyyy-MM")
     return (records.where(F.col("review_unix_ts").isNotNull())
             .groupBy(month.alias("month"))
             .agg(F.count(F.lit(1)).alias("n_reviews"),
@@ -131,8 +131,7 @@ def approx_distinct_reviewers(records: DataFrame, lg_k: int = 16) -> DataFrame:
 def _unique_line_records(spark, tables_dir):
     lines = read_table(spark, tables_dir, REVIEW_LINES)
     once = lines.groupBy("value").agg(F.min("line_id").alias("line_id"))
-    return parse_review_lines(once).withColumn(
-        "_day", F.to_date(F.timestamp_seconds("review_unix_ts").cast("timestamp_ntz")))
+    return parse_review_lines(once).withColumn("_day", utc_date(F.col("review_unix_ts")))
 
 
 def most_active_reviewers_job(spark, tables_dir):
@@ -191,7 +190,8 @@ REVIEWS_PER_MONTH_SQL = (f"{_RECORDS}, m AS (SELECT regexp_extract(review_time,
                          + " ELSE 'Invalid month' END AS month_name, count(*) AS n_reviews FROM m "
                          "WHERE regexp_full_match(h, '[0-9]+') GROUP BY 1")
 _HELPFUL = ("{records} SELECT reviewer_name, avg({score}) AS avg_helpfulness FROM r "
-            "WHERE reviewer_name IS NOT NULL AND helpful_yes IS NOT NULL GROUP BY 1 HAVING avg({score}) > 0 "
+            "WHERE reviewer_name IS NOT NULL AND helpful_yes IS NOT NULL AND helpful_total IS NOT NULL "
+            "GROUP BY 1 HAVING avg({score}) > 0 "
             "ORDER BY avg_helpfulness DESC, reviewer_name LIMIT 30")
 MOST_HELPFUL_REVIEWERS_SQL = _HELPFUL.format(
     records=_RECORDS, score="CASE WHEN helpful_total = 0 THEN 0.0 ELSE helpful_yes / helpful_total END")

@@ -22,20 +22,18 @@ REVIEW_COLUMNS = [
 
 def parse_review_lines(lines: DataFrame) -> DataFrame:
     """Typed review records, one per line that is a JSON object (repeats
-    kept under their own line ids).  ``helpful_yes``/``helpful_total`` are
-    the first two elements of ``helpful`` when both are integers."""
+    kept under their own line ids).  ``helpful_yes`` and ``helpful_total``
+    are the first and second elements of ``helpful``, each when it is an
+    integer."""
     parsed = lines.select("line_id", parse_object("value").alias("_v")).where(F.col("_v").isNotNull())
     v = F.col("_v")
-    yes = json_integer(v, "$.helpful[0]", "int")
-    total = json_integer(v, "$.helpful[1]", "int")
-    both = yes.isNotNull() & total.isNotNull()
     return parsed.select(
         "line_id",
         json_string(v, "$.reviewerID").alias("reviewer_id"),
         json_string(v, "$.asin").alias("asin"),
         json_string(v, "$.reviewerName").alias("reviewer_name"),
-        F.when(both, yes).alias("helpful_yes"),
-        F.when(both, total).alias("helpful_total"),
+        json_integer(v, "$.helpful[0]", "int").alias("helpful_yes"),
+        json_integer(v, "$.helpful[1]", "int").alias("helpful_total"),
         json_string(v, "$.reviewText").alias("review_text"),
         json_number_or_numeric_string(v, "$.overall").alias("rating"),
         json_string(v, "$.summary").alias("summary"),
@@ -44,6 +42,12 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def utc_date(seconds):
+    """Calendar date in UTC of a count of seconds since the epoch, without
+    going through the session time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int"))
+
+
 def rejected_review_lines(lines: DataFrame) -> DataFrame:
     """Lines that are not one JSON object, with their raw text."""
     return lines.where(parse_object("value").isNull()).select("line_id", "value")

@@ -115,7 +115,9 @@ def test_review_records_match_python_json(spark, tables_dir):
     expected = {}
     for line_id, o in _records(tables_dir):
         h = o.get("helpful")
-        ints = isinstance(h, list) and len(h) >= 2 and all(type(x) is int for x in h[:2])
+        h = h if isinstance(h, list) else []
+        yes = h[0] if len(h) > 0 and type(h[0]) is int else None
+        total = h[1] if len(h) > 1 and type(h[1]) is int else None
         rating = o.get("overall")
         if type(rating) in (int, float):
             rating = float(rating)
@@ -130,7 +132,7 @@ def test_review_records_match_python_json(spark, tables_dir):
             rating = None
         ts = o.get("unixReviewTime")
         expected[line_id] = (_str(o, "reviewerID"), _str(o, "reviewerName"),
-                             h[0] if ints else None, h[1] if ints else None,
+                             yes, total,
                              _str(o, "reviewText"), rating, ts if type(ts) is int else None,
                              _str(o, "reviewTime"))
     recs = parse_review_lines(spark.read.parquet(f"{tables_dir}/review_lines.parquet"))
