@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators.latest import latest_by_key, with_table_order
+from tallyframe.operators.relational import collect_by, lookup_join, unique_per_key
 from tallyframe.sources.tables import (
     ACCOUNT_COLUMNS, ACCOUNTS, ORDER_COLUMNS, PURCHASE_ORDERS, read_table)
 from tallyframe.sources.text import field_count, split_by_field_count
@@ -28,24 +29,22 @@ def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def account_names(accounts: DataFrame) -> DataFrame:
     """One row per custkey with the greatest of its names."""
-    return accounts.groupBy("custkey").agg(F.max("name").alias("name"))
+    return unique_per_key(accounts, "custkey", {"name": "name"})
 
 
 def order_comment_pairs(accounts: DataFrame, orders: DataFrame) -> DataFrame:
     """Each order whose custkey names an account, with that account's name
     (many-to-one lookup; the optimizer broadcasts the account side when
     its measured size allows, else sort-merges)."""
-    return (orders.where(F.col("custkey").isNotNull())
-            .join(account_names(accounts), "custkey", "inner")
-            .select("orderkey", "custkey", "name", "comment"))
+    return lookup_join(orders, accounts, "custkey", {"name": "name"}).select(
+        "orderkey", "custkey", "name", "comment")
 
 
 def customer_order_comments(accounts: DataFrame, orders: DataFrame) -> DataFrame:
     """Per custkey with an account and orders: the name and every non-null
     order comment, sorted.  Comments are listed per key first (partial
     aggregation map-side), then matched to the one-row-per-key accounts."""
-    per_key = (orders.where(F.col("custkey").isNotNull()).groupBy("custkey")
-               .agg(F.sort_array(F.collect_list("comment")).alias("comments")))
+    per_key = collect_by(orders.where(F.col("custkey").isNotNull()), ["custkey"], "comment", "comments")
     return per_key.join(account_names(accounts), "custkey", "inner").select(
         "custkey", "name", "comments")
 

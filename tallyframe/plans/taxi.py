@@ -15,6 +15,7 @@ from tallyframe.functions.labels import payment_method
 from tallyframe.operators.aggregates import (
     median_ranks, mode_by, shifted_median_ranks, values_at_ranks)
 from tallyframe.operators.ranking import top_k, top_k_by, with_rank_column
+from tallyframe.operators.relational import global_mean, global_mode, ratio
 from tallyframe.sources.tables import TAXI_TRIPS, TRIP_COLUMNS, read_table
 
 
@@ -51,14 +52,13 @@ def top_dropoff_zones(trips: DataFrame, k=10) -> DataFrame:
 def average_distance(trips: DataFrame) -> DataFrame:
     """Mean of every non-null trip distance; zero, negative and absurd
     distances all count.  One row, null when there is no distance."""
-    return trips.agg(F.avg("trip_distance").alias("avg_distance"))
+    return global_mean(trips, "trip_distance", "avg_distance")
 
 
 def tip_percent(trips: DataFrame):
     """Per-trip tip as a percentage of the total; null for a missing tip or
     a missing or zero total."""
-    return F.try_divide(F.col("tip_amount") * 100, F.when(F.col("total_amount") != 0,
-                                                           F.col("total_amount")))
+    return ratio("tip_amount", "total_amount", scale=100)
 
 
 def average_tip_percent(trips: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def common_party_size(trips: DataFrame, expected: int = 2, compat: bool = False)
     """The most frequent passenger count (largest wins a tie), its trips,
     and whether it equals ``expected``.  ``compat`` compares the count of
     trips with ``expected`` instead, as the original program did."""
-    mode = mode_by(trips, [], "passenger_count", prefer="largest", count_col="n_trips")
+    mode = global_mode(trips, "passenger_count", count_col="n_trips")
     checked = F.col("n_trips") == expected if compat else F.col("passenger_count") == expected
     return mode.select("passenger_count", "n_trips", checked.alias("is_expected"))
 

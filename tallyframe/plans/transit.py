@@ -17,6 +17,7 @@ from tallyframe.functions.parsing import hour_of_time, parse_int, seconds_of_tim
 from tallyframe.functions.sql_text import sql_hms, sql_route
 from tallyframe.operators.graph import connected_components
 from tallyframe.operators.ranking import top_k
+from tallyframe.operators.relational import count_classes_by
 from tallyframe.sources.tables import STOP_TIMES, read_table
 
 TRAM_MAX_ROUTE = 4
@@ -59,9 +60,9 @@ def busiest_tram_stops(stop_times: DataFrame, k=10, max_tram_route: int = TRAM_M
 
 def stop_mode_counts(stop_times: DataFrame, max_tram_route: int = TRAM_MAX_ROUTE) -> DataFrame:
     """Bus and tram departures per stop, in one pass of conditional counts."""
-    return (with_route(stop_times).groupBy("stop_name")
-            .agg(F.count_if(F.col("route") > max_tram_route).alias("n_bus"),
-                 F.count_if(F.col("route") <= max_tram_route).alias("n_tram")))
+    return count_classes_by(with_route(stop_times), ["stop_name"],
+                            {"n_bus": F.col("route") > max_tram_route,
+                             "n_tram": F.col("route") <= max_tram_route})
 
 
 def stop_route_matrix(stop_times: DataFrame) -> DataFrame:

@@ -51,3 +51,15 @@ def utc_date(seconds):
 def rejected_review_lines(lines: DataFrame) -> DataFrame:
     """Lines that are not one JSON object, with their raw text."""
     return lines.where(parse_object("value").isNull()).select("line_id", "value")
+
+
+def read_json_records(spark, path: str, fields: dict) -> DataFrame:
+    """Typed records from JSON-lines text files: one row per line that is a
+    JSON object (other lines are skipped), one column per entry of
+    ``fields``: name -> (JSON path, kind), kind being "string", "integer"
+    or "number" (a JSON number or a string holding a finite number)."""
+    getters = {"string": json_string, "integer": json_integer, "number": json_number_or_numeric_string}
+    lines = spark.read.text(path)
+    parsed = lines.select(parse_object("value").alias("_v")).where(F.col("_v").isNotNull())
+    return parsed.select(*[getters[kind](F.col("_v"), jpath).alias(name)
+                           for name, (jpath, kind) in fields.items()])

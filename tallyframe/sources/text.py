@@ -11,11 +11,33 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def _quote_sep(sep: str) -> str:
+    return "\\" + sep if sep in ".|*+?^$()[]{}\\" else sep
+
+
+def read_delimited(spark: SparkSession, path: str, sep: str, fields: list, quoted: bool = True) -> DataFrame:
+    """Typed table from comma, semicolon, pipe or tab separated text.
+
+    ``fields`` lists (name, Spark SQL type) in file order.  Every field is
+    read as text and cast with ``try_cast``, so a bad or missing field is
+    null and never drops or fails the row; trailing extra fields (a line
+    ending in a separator) are ignored.  ``quoted=False`` splits on every
+    separator, quotes included, as a plain string split does."""
+    if quoted:
+        schema = ", ".join(f"`{name}` string" for name, _ in fields)
+        raw = (spark.read.option("sep", sep).option("header", "false").option("mode", "PERMISSIVE")
+               .schema(schema).csv(path))
+        return raw.select(*[F.col(name).try_cast(t).alias(name) for name, t in fields])
+    parts = F.split(F.col("value"), _quote_sep(sep), -1)
+    return read_lines(spark, path).select(
+        *[F.get(parts, i).try_cast(t).alias(name) for i, (name, t) in enumerate(fields)])
+
+
 def field_count(line, sep: str):
     """Number of fields of a delimited line, trailing empty fields not
     counted (as a plain split that drops trailing empty strings)."""
     line = F.col(line) if isinstance(line, str) else line
-    quoted = "\\" + sep if sep in ".|*+?^$()[]{}\\" else sep
+    quoted = _quote_sep(sep)
     trimmed = F.regexp_replace(line, f"(?:{quoted})+$", "")
     return F.when(trimmed == "", F.lit(1)).otherwise(F.size(F.split(trimmed, quoted, -1))).cast("int")
 
@@ -33,7 +55,6 @@ def split_by_field_count(lines: DataFrame, line: str, sep: str, kinds: dict) ->
 def project_fields(lines: DataFrame, line: str, sep: str, fields: dict) -> DataFrame:
     """Pick fields by 0-based position from delimited lines (empty lines
     skipped); a missing position gives null."""
-    quoted = "\\" + sep if sep in ".|*+?^$()[]{}\\" else sep
-    parts = F.split(F.col(line), quoted, -1)
+    parts = F.split(F.col(line), _quote_sep(sep), -1)
     return lines.where(F.length(line) > 0).select(
         *[F.get(parts, i).alias(name) for name, i in fields.items()])
