@@ -1,5 +1,5 @@
-"""Human-readable reports: analysis results as the sentences the original
-programs printed, and results written as key-tab-value text folders."""
+"""Human-readable reports: analysis results as fixed-format sentences, and
+results written as key-tab-value text folders."""
 
 from __future__ import annotations
 

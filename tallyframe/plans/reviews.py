@@ -62,8 +62,9 @@ def most_helpful_reviewers(records: DataFrame, k=30, compat: bool = False) -> Da
 def most_verbose_reviewers(records: DataFrame, k=30, total_words_above: int = 10,
                            compat: bool = False) -> DataFrame:
     """The k names with the longest reviews on average, among names with
-    more than ``total_words_above`` words in total.  ``compat`` uses the
-    original program's word count and truncates the mean."""
+    more than ``total_words_above`` words in total.  ``compat`` counts one
+    more word for empty text and for text that starts with whitespace and
+    holds a word, and truncates the mean to a whole number."""
     rows = _named(records).where(F.col("review_text").isNotNull())
     n_words = word_count_compat("review_text") if compat else word_count("review_text")
     per_name = rows.groupBy("reviewer_name").agg(

@@ -83,8 +83,9 @@ def _one_row(spark: SparkSession, df: DataFrame, cols) -> DataFrame:
 
 def fare_summary(trips: DataFrame, compat: bool = False) -> DataFrame:
     """Median and mean of the trip total.  The median is exact; with
-    ``compat`` it is taken one rank too high, as the original program did
-    (null for two values or fewer)."""
+    ``compat`` it is taken one rank too high: the sorted value at 0-based
+    position n/2+1 for odd n, the mean of positions n/2 and n/2+1 for even
+    n (null for two values or fewer)."""
     spark = trips.sparkSession
     ranks = shifted_median_ranks if compat else median_ranks
     median = values_at_ranks(trips, "total_amount", ranks=ranks, out="median_total")
@@ -96,7 +97,7 @@ def fare_summary(trips: DataFrame, compat: bool = False) -> DataFrame:
 def common_party_size(trips: DataFrame, expected: int = 2, compat: bool = False) -> DataFrame:
     """The most frequent passenger count (largest wins a tie), its trips,
     and whether it equals ``expected``.  ``compat`` compares the count of
-    trips with ``expected`` instead, as the original program did."""
+    trips with ``expected`` instead."""
     mode = global_mode(trips, "passenger_count", count_col="n_trips")
     checked = F.col("n_trips") == expected if compat else F.col("passenger_count") == expected
     return mode.select("passenger_count", "n_trips", checked.alias("is_expected"))

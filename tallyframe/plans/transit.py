@@ -84,7 +84,7 @@ def stop_traffic_levels(stop_times: DataFrame, compat: bool = False,
                         max_tram_route: int = TRAM_MAX_ROUTE) -> DataFrame:
     """Tram and bus departures and their traffic level per (stop, hour of a
     valid 0-23 time).  ``compat`` counts only route 1 as a tram and every
-    other integer route as a bus, as the original program did."""
+    other integer route as a bus."""
     rows = (with_route(stop_times)
             .withColumn("hour", hour_of_time("departure_time", 23))
             .where(F.col("hour").isNotNull()))
