@@ -52,9 +52,9 @@ def _decode_one(ref: Column) -> Column:
     named = F.create_map(*[F.lit(x) for kv in NAMED_ENTITIES.items() for x in kv])
     digits = F.regexp_extract(ref, r"^&#([0-9]+);$", 1)
     hexdigits = F.regexp_extract(ref, r"^&#[xX]([0-9a-fA-F]+);$", 1)
-    dec_code = F.when(F.length(digits).between(1, 7), digits.cast("long")).otherwise(F.lit(-1))
+    dec_code = F.when(F.length(digits).between(1, 7), digits.try_cast("long")).otherwise(F.lit(-1))
     hex_code = F.when(F.length(hexdigits).between(1, 6),
-                      F.conv(hexdigits, 16, 10).cast("long")).otherwise(F.lit(-1))
+                      F.conv(hexdigits, 16, 10).try_cast("long")).otherwise(F.lit(-1))
     return (F.when(F.length(digits) > 0, _codepoint_text(dec_code))
             .when(F.length(hexdigits) > 0, _codepoint_text(hex_code))
             .otherwise(F.try_element_at(named, ref)))

@@ -52,7 +52,7 @@ def parse_mdy_date(c) -> Column:
     m = F.regexp_extract(t, MDY_PATTERN, 1)
     d = F.regexp_extract(t, MDY_PATTERN, 2)
     y = F.regexp_extract(t, MDY_PATTERN, 3)
-    year = F.when(F.length(y) == 2, F.lit(2000) + y.cast("int")).otherwise(y.cast("int"))
+    year = F.when(F.length(y) == 2, F.lit(2000) + y.try_cast("int")).otherwise(y.try_cast("int"))
     text = F.concat_ws("-", F.lpad(year.cast("string"), 4, "0"), m, d)
     return F.when(t.rlike(MDY_PATTERN), F.try_to_date(text, "y-M-d"))
 
@@ -69,6 +69,21 @@ def hms_parts(c, max_hour: int = 23):
     return F.when(ok, h), F.when(ok, m), F.when(ok, s)
 
 
+def epoch_seconds_ntz(c) -> Column:
+    """Seconds since 1970-01-01 00:00 of a wall-clock timestamp read as
+    UTC, without the session time zone (so no daylight-saving gap or
+    overlap can move it)."""
+    c = _col(c)
+    return (F.unix_date(F.to_date(c)).cast("long") * 86400 + F.hour(c) * 3600
+            + F.minute(c) * 60 + F.second(c))
+
+
+def ntz_from_epoch_seconds(seconds) -> Column:
+    """The wall-clock timestamp (no zone) that is ``seconds`` after
+    1970-01-01 00:00."""
+    return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
 def hour_of_time(c, max_hour: int = 23) -> Column:
     return hms_parts(c, max_hour)[0]
 

@@ -38,7 +38,7 @@ def mean_by(df: DataFrame, keys, col: str, name: str = "mean", truncate: bool =
     divided by the count as a whole number (toward zero)."""
     kept = df.where(_c(col).isNotNull()).groupBy(*keys)
     if truncate:
-        return kept.agg((F.sum(col) / F.count(F.lit(1))).cast("long").alias(name))
+        return kept.agg((F.sum(col) / F.count(F.lit(1))).try_cast("long").alias(name))
     return kept.agg(F.avg(col).alias(name))
 
 
@@ -123,7 +123,7 @@ def ratio(num, den, scale: float = 1.0, on_zero=None, truncate: bool = False) ->
     num, den = _c(num), _c(den)
     value = F.try_divide(num * scale, F.when(den != 0, den))
     if truncate:
-        value = value.cast("long")
+        value = value.try_cast("long")
     if on_zero is None:
         return value
     return F.when(den == 0, F.lit(on_zero)).otherwise(value)

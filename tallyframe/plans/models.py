@@ -14,6 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.functions.parsing import epoch_seconds_ntz
 from tallyframe.session import new_run_dir, shared_path
 from tallyframe.sources.reviews import parse_review_lines
 from tallyframe.sources.tables import REVIEW_LINES, TAXI_TRIPS, read_table
@@ -99,8 +100,7 @@ def tip_rows(trips: DataFrame) -> DataFrame:
                         & F.col("fare_amount").isNotNull() & F.col("trip_distance").isNotNull()
                         & F.col("pickup_ts").isNotNull() & F.col("pickup_zone").isNotNull())
             .withColumn("pickup_hour", F.hour("pickup_ts").cast("double"))
-            .withColumn("duration_min", (F.unix_timestamp(F.col("dropoff_ts").cast("timestamp"))
-                                         - F.unix_timestamp(F.col("pickup_ts").cast("timestamp"))) / 60.0)
+            .withColumn("duration_min", (epoch_seconds_ntz("dropoff_ts") - epoch_seconds_ntz("pickup_ts")) / 60.0)
             .select("pickup_ts", "tip_amount",
                     *[F.col(c).cast("double").alias(c) for c in TIP_FEATURES]))
 

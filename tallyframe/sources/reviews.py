@@ -44,8 +44,9 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
 
 def utc_date(seconds):
     """Calendar date in UTC of a count of seconds since the epoch, without
-    going through the session time zone."""
-    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int"))
+    going through the session time zone; null outside years 1-9999."""
+    days = F.when(F.abs(seconds) < F.lit(253402214400), F.floor(seconds / 86400).try_cast("int"))
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
 
 
 def rejected_review_lines(lines: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from tallyframe.functions.html import visible_line_text
 from tallyframe.functions.labels import month_name
-from tallyframe.functions.parsing import parse_int
+from tallyframe.functions.parsing import epoch_seconds_ntz, ntz_from_epoch_seconds, parse_int
 from tallyframe.functions.words import words
 from tallyframe.operators.ranking import top_k
 from tallyframe.plans.reviews import reviews_per_month
@@ -38,7 +38,7 @@ from tallyframe.sources.tables import (
 EPOCH = "_batch"
 # Part of every checkpoint folder name: raise it when a job's streaming
 # plan changes in a way its saved state cannot follow.
-STATE_VERSION = "1"
+STATE_VERSION = "2"
 
 
 def stream_home(spark: SparkSession, job: str, source: str) -> str:
@@ -174,6 +174,7 @@ def stream_trip_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Hourly event-time windows per zone with a two-hour lateness limit.
 
 END_OF_INPUT = "9999-12-31 00:00:00"
+END_OF_INPUT_EPOCH = 253402214400
 WINDOW_COUNTS = T.StructType([T.StructField("window_start", T.TimestampNTZType()),
                               T.StructField("zone", T.IntegerType()),
                               T.StructField("n_trips", T.LongType())])
@@ -191,18 +192,19 @@ def zone_hourly_windows(trips: DataFrame, lateness: str = "2 hours",
     lo = F.lit(start).cast("timestamp_ntz")
     hi = F.lit(end).cast("timestamp_ntz")
     marker = F.col("pickup_ts") == F.lit(END_OF_INPUT).cast("timestamp_ntz")
+    end_instant = F.timestamp_seconds(F.lit(END_OF_INPUT_EPOCH))
     kept = trips.where((F.col("pickup_zone").isNotNull() & (F.col("pickup_ts") >= lo)
                         & (F.col("pickup_ts") < hi)) | marker)
-    # Watermarks need an instant; pickup wall-clock times are read in the
-    # session zone (UTC for these jobs) and the window start converted back.
-    timed = kept.withColumn("_event", F.col("pickup_ts").cast("timestamp"))
+    # Watermarks need an instant: the pickup wall-clock time read as UTC,
+    # computed without the session zone; window starts convert back the same way.
+    timed = kept.withColumn("_event", F.timestamp_seconds(epoch_seconds_ntz("pickup_ts")))
     # The marker test reads the event-time column, so the optimizer cannot
     # move it below the watermark.
-    is_end = F.col("_event") == F.lit(END_OF_INPUT).cast("timestamp")
+    is_end = F.col("_event") == end_instant
     counted = timed.withWatermark("_event", lateness).where(~is_end)
     return (counted.groupBy(F.window("_event", "1 hour").alias("w"), F.col("pickup_zone").alias("zone"))
             .agg(F.count(F.lit(1)).alias("n_trips"))
-            .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "zone", "n_trips"))
+            .select(ntz_from_epoch_seconds(F.unix_seconds("w.start")).alias("window_start"), "zone", "n_trips"))
 
 
 def stream_zone_hourly_windows(spark: SparkSession, tables_dir: str, finish: bool = True) -> DataFrame:

@@ -48,3 +48,18 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf):
 def test_word_count_stays_in_jvm(spark, sf):
     p = plan(text.word_frequencies(spark.read.parquet(f"{sf}/text_lines.parquet")))
     assert "Python" not in p and "HashAggregate" in p
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata"])
+def test_results_do_not_depend_on_session_time_zone(spark, sf, zone):
+    from tallyframe.plans import reviews as rv
+    jobs = [taxi.peak_hours_job, taxi.busiest_days_job, taxi.daily_trip_stats_job, rv.monthly_review_trend_job,
+            rv.reviewer_profiles_job, taxi.top_payment_by_day_job]
+    before = [sorted(map(tuple, j(spark, sf).collect()), key=repr) for j in jobs]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        after = [sorted(map(tuple, j(spark, sf).collect()), key=repr) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert before == after
