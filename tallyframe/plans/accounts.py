@@ -87,6 +87,20 @@ def accounts_latest(accounts: DataFrame) -> DataFrame:
     return latest_by_key(with_table_order(accounts), ["custkey"], ACCOUNT_COLUMNS)
 
 
+def segment_order_totals(accounts: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders, distinct ordering customers and total price per market
+    segment, each order taken under the segment of its account's current
+    (last) version.  Orders are first totalled per custkey, so a customer
+    with a large share of the orders adds one row to the join."""
+    current = latest_by_key(with_table_order(accounts), ["custkey"], ACCOUNT_COLUMNS).select(
+        "custkey", "mktsegment")
+    per_key = (orders.where(F.col("custkey").isNotNull()).groupBy("custkey")
+               .agg(F.count(F.lit(1)).alias("_n"), F.sum("totalprice").alias("_p")))
+    return (per_key.join(current, "custkey", "inner").groupBy("mktsegment")
+            .agg(F.sum("_n").cast("long").alias("n_orders"), F.count(F.lit(1)).alias("n_customers"),
+                 F.sum("_p").alias("total_price")))
+
+
 def _plain_text(c):
     """A field as dump text: empty for null, dates as yyyy-MM-dd."""
     return F.coalesce(F.col(c).cast("string"), F.lit(""))
@@ -132,6 +146,10 @@ def account_key_conflicts_job(spark, tables_dir):
     return account_key_conflicts(_accounts(spark, tables_dir))
 
 
+def segment_order_totals_job(spark, tables_dir):
+    return segment_order_totals(_accounts(spark, tables_dir), _orders(spark, tables_dir))
+
+
 def split_mixed_dump_job(spark, tables_dir):
     return split_mixed_dump(_accounts(spark, tables_dir), _orders(spark, tables_dir))
 

@@ -129,6 +129,15 @@ def approx_distinct_reviewers(records: DataFrame, lg_k: int = 16) -> DataFrame:
     return records.agg(est("reviewer_id").alias("n_ids_est"), est("reviewer_name").alias("n_names_est"))
 
 
+def most_reviewed_products(records: DataFrame, k=10) -> DataFrame:
+    """The k products (asin) with the most reviews, with their rated
+    reviews and mean rating; ties by asin.  Repeated lines count each time."""
+    counts = (records.where(F.col("asin").isNotNull()).groupBy("asin")
+              .agg(F.count(F.lit(1)).alias("n_reviews"), F.count("rating").alias("n_rated"),
+                   F.avg("rating").alias("avg_rating")))
+    return top_k(counts, "n_reviews", k, ["asin"])
+
+
 def _unique_line_records(spark, tables_dir):
     lines = read_table(spark, tables_dir, REVIEW_LINES)
     once = lines.groupBy("value").agg(F.min("line_id").alias("line_id"))
@@ -175,6 +184,10 @@ def reviewer_profiles_job(spark, tables_dir):
     return reviewer_profiles(_unique_line_records(spark, tables_dir))
 
 
+def most_reviewed_products_job(spark, tables_dir):
+    return most_reviewed_products(_records(spark, tables_dir))
+
+
 def approx_distinct_reviewers_job(spark, tables_dir):
     return approx_distinct_reviewers(_records(spark, tables_dir))
 
@@ -210,3 +223,8 @@ REVIEWER_PROFILES_SQL = (f"WITH u AS (SELECT min(line_id) AS line_id, value FROM
                          f"CAST(min(to_timestamp(review_unix_ts) AT TIME ZONE 'UTC') AS DATE) AS first_review, "
                          f"CAST(max(to_timestamp(review_unix_ts) AT TIME ZONE 'UTC') AS DATE) AS last_review "
                          f"FROM r WHERE reviewer_id IS NOT NULL GROUP BY 1")
+MOST_REVIEWED_PRODUCTS_SQL = (
+    "WITH r AS (" + sql_review_records(
+        extra=", (CASE WHEN json_type(value, '$.asin') = 'VARCHAR' THEN value->>'$.asin' END) AS asin") + ") "
+    f"SELECT asin, count(*) AS n_reviews, count(rating) AS n_rated, avg(rating) AS avg_rating FROM r "
+    f"WHERE asin IS NOT NULL GROUP BY 1 ORDER BY n_reviews DESC, asin LIMIT 10")

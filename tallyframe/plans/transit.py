@@ -142,6 +142,19 @@ def stop_network_components(stop_times: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select("stop_id", "component", "component_size")
 
 
+def stop_delay_by_route(stop_times: DataFrame) -> DataFrame:
+    """Punctuality of live observations (``is_theorical`` = 0) per integer
+    route and direction: observations with a delay, mean and largest delay
+    in seconds, and the share of observations more than five minutes late.
+    Repeated rows count each time."""
+    live = with_route(stop_times).where((F.col("is_theorical") == 0) & F.col("delay_sec").isNotNull())
+    return (live.groupBy("route", "direction_id")
+            .agg(F.count(F.lit(1)).alias("n_observed"),
+                 F.avg("delay_sec").alias("avg_delay_sec"),
+                 F.max("delay_sec").alias("max_delay_sec"),
+                 (F.count_if(F.col("delay_sec") > 300) / F.count(F.lit(1))).alias("share_late_5min")))
+
+
 def _st(spark, tables_dir):
     return _stop_times(spark, tables_dir)
 
@@ -186,6 +199,10 @@ def stop_route_headways_job(spark, tables_dir):
     return stop_route_headways(_st(spark, tables_dir))
 
 
+def stop_delay_by_route_job(spark, tables_dir):
+    return stop_delay_by_route(_st(spark, tables_dir))
+
+
 def stop_network_components_job(spark, tables_dir):
     return stop_network_components(_st(spark, tables_dir))
 
@@ -236,3 +253,7 @@ STOP_ROUTE_HEADWAYS_SQL = (
     f"SELECT stop_name, route, direction_id, count(*) AS n_departures, "
     f"(max(sec) - min(sec)) / (count(*) - 1) / 60 AS mean_headway_min FROM d GROUP BY 1, 2, 3 "
     f"HAVING count(*) >= 2")
+STOP_DELAY_BY_ROUTE_SQL = (
+    f"SELECT {_ROUTE} AS route, direction_id, count(*) AS n_observed, avg(delay_sec) AS avg_delay_sec, "
+    f"max(delay_sec) AS max_delay_sec, count(*) FILTER (WHERE delay_sec > 300) / count(*) AS share_late_5min "
+    f"FROM stop_times WHERE {_ROUTE} IS NOT NULL AND is_theorical = 0 AND delay_sec IS NOT NULL GROUP BY 1, 2")

@@ -183,3 +183,20 @@ def test_report_writer_new_folder_each_run(spark, tables_dir):
     paths = {os.path.dirname(f) for f in first.inputFiles()}
     second = reports.report_writer_job(spark, tables_dir)
     assert paths.isdisjoint({os.path.dirname(f) for f in second.inputFiles()})
+
+
+def test_segment_order_totals_uses_current_account_version(spark, tables_dir):
+    current = {}
+    for r in q(f"SELECT custkey, mktsegment FROM '{tables_dir}/accounts.parquet'"):
+        current[r[0]] = r[1]
+    totals = collections.defaultdict(lambda: [0, set(), 0.0])
+    for custkey, price in q(f"SELECT custkey, totalprice FROM '{tables_dir}/purchase_orders.parquet'"):
+        if custkey in current:
+            t = totals[current[custkey]]
+            t[0] += 1
+            t[1].add(custkey)
+            t[2] += price
+    expected = [(seg, n, len(keys), p) for seg, (n, keys, p) in totals.items()]
+    got = accounts.segment_order_totals_job(spark, tables_dir)
+    assert got.columns == ["mktsegment", "n_orders", "n_customers", "total_price"]
+    assert_same_rows(got.collect(), expected, context="segment_order_totals")
