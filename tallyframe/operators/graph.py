@@ -21,8 +21,10 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str, via: str
 
     ``links`` holds distinct (node, via) pairs: two nodes are connected when
     they share a ``via`` value.  Each round passes the smallest label of
-    every ``via`` group to its nodes and then back; it stops when no label
-    changes.  Returns (node, component)."""
+    every ``via`` group to its nodes, then lets every label jump to its own
+    label's label (pointer jumping), which shortens label chains
+    geometrically; it stops when no label changes.  Returns (node,
+    component)."""
     spark = nodes.sparkSession
     shared_root(spark)
     links = links.select(node, via).checkpoint()
@@ -32,8 +34,11 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str, via: str
                    .groupBy(via).agg(F.min("component").alias("_m")))
         node_min = (links.join(via_min, via)
                     .groupBy(node).agg(F.min("_m").alias("_m")))
-        updated = (labels.join(node_min, node, "left")
-                   .select(node, F.least("component", F.coalesce("_m", "component")).alias("component"))
+        spread = (labels.join(node_min, node, "left")
+                  .select(node, F.least("component", F.coalesce("_m", "component")).alias("component")))
+        hop = spread.select(F.col(node).alias("component"), F.col("component").alias("_jump"))
+        updated = (spread.join(hop, "component", "left")
+                   .select(node, F.least("component", F.coalesce("_jump", "component")).alias("component"))
                    .checkpoint())
         changed = (updated.alias("u").join(labels.alias("l"), node)
                    .where(F.col("u.component") != F.col("l.component")).limit(1).count())

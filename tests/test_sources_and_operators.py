@@ -105,3 +105,17 @@ def test_relational_operators(spark):
     r = df.select(R.ratio(F.lit(1), F.lit(0)).alias("a"), R.ratio(F.lit(3), F.lit(4), truncate=True).alias("b"),
                   R.ratio(F.lit(1), F.lit(0), on_zero=0.0).alias("c")).first()
     assert tuple(r) == (None, 0, 0.0)
+
+
+def test_connected_components_long_chain_and_islands(spark):
+    from tallyframe.operators.graph import connected_components
+    # A chain of 40 stops linked pairwise by runs, reversed so the smallest
+    # id sits at the far end, plus two islands.
+    ids = [f"s{i:02d}" for i in range(40)][::-1]
+    links = [(a, f"run{i}") for i, a in enumerate(ids[:-1])] + [(b, f"run{i}") for i, b in enumerate(ids[1:])]
+    links += [("x1", "solo"), ("y1", "pair"), ("y2", "pair")]
+    link_df = spark.createDataFrame(links, "stop_id string, course string")
+    nodes = link_df.select("stop_id").distinct()
+    got = dict(connected_components(nodes, link_df, "stop_id", "course").collect())
+    assert {got[i] for i in ids} == {"s00"}
+    assert got["x1"] == "x1" and got["y1"] == got["y2"] == "y1"
