@@ -16,7 +16,7 @@ from tallyframe.operators.latest import latest_by_key, with_table_order
 from tallyframe.operators.relational import collect_by, lookup_join, unique_per_key
 from tallyframe.sources.tables import (
     ACCOUNT_COLUMNS, ACCOUNTS, ORDER_COLUMNS, PURCHASE_ORDERS, read_table)
-from tallyframe.sources.text import field_count, split_by_field_count
+from tallyframe.sources.text import split_by_field_count
 
 
 def _accounts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ counts rows.  Input arrives as several files in a fresh folder."""
 
 from __future__ import annotations
 
-import shutil
 
 import pytest
 from pyspark.sql import functions as F

@@ -7,7 +7,6 @@ import collections
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from tallyframe.functions.html import visible_line_text, visible_page_text
 from tallyframe.plans import reviews, text
