@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.operators.joins import salted_join
+
 
 def mode_by(df: DataFrame, keys, value: str, prefer: str = "smallest",
             count_col: str = "n") -> DataFrame:
@@ -74,7 +76,7 @@ def values_at_ranks(df: DataFrame, value: str, keys=(), ranks=median_ranks,
     grid = [i / buckets for i in range(1, buckets)]
     cuts = distinct_values.groupBy(*gkeys).agg(
         F.percentile_approx("_v", grid, 1000).alias("_cuts"))
-    sliced = (distinct_values.join(cuts, gkeys)
+    sliced = (salted_join(distinct_values, cuts, gkeys)
               .withColumn("_slice", F.size(F.filter("_cuts", lambda b: b < F.col("_v"))))
               .drop("_cuts"))
     per_slice = sliced.groupBy(*gkeys, "_slice").agg(F.sum("_c").alias("_sc"))

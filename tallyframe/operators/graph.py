@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.operators.joins import with_one_row
 from tallyframe.session import shared_root
 
 
@@ -73,11 +74,10 @@ def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float =
     for _ in range(max_rounds):
         # One row: the rank held by nodes without outgoing weight.
         dangling = (ranks.join(has_out, "node", "left").where(F.col("_has_out").isNull())
-                    .agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_d")).withColumn("_one", F.lit(1)))
+                    .agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_d")))
         flow = (shares.join(ranks.withColumnRenamed("node", "_from"), "_from")
                 .groupBy(F.col("_to").alias("node")).agg(F.sum(F.col("rank") * F.col("_p")).alias("_in")))
-        updated = (nodes.join(flow, "node", "left").withColumn("_one", F.lit(1))
-                   .join(F.broadcast(dangling), "_one")
+        updated = (with_one_row(nodes.join(flow, "node", "left"), dangling)
                    .select("node", (F.lit(teleport) + F.lit(damping) * (
                        F.coalesce("_in", F.lit(0.0)) + F.col("_d") / F.lit(n_nodes))).alias("rank"))
                    .checkpoint())

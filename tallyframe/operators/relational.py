@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.operators.aggregates import mode_by
+from tallyframe.operators.joins import salted_join
 
 
 def _c(c) -> Column:
@@ -102,10 +103,11 @@ def unique_per_key(dim: DataFrame, key: str, pick: dict) -> DataFrame:
 def lookup_join(facts: DataFrame, dim: DataFrame, key: str, pick: dict) -> DataFrame:
     """Many-to-one inner join of facts to a dimension on ``key``: facts with
     a null or unknown key are left out, and a repeated dimension key never
-    multiplies facts.  The optimizer chooses broadcast or sort-merge from
-    the measured size of the reduced dimension; a key holding a large share
-    of the facts is split by adaptive skew handling."""
-    return facts.where(F.col(key).isNotNull()).join(unique_per_key(dim, key, pick), key, "inner")
+    multiplies facts.  The dimension is first reduced to one row per key;
+    the join is salted, so a key holding a large share of the facts is
+    spread over several tasks (the optimizer may still broadcast the
+    reduced dimension when its measured size allows)."""
+    return salted_join(facts.where(F.col(key).isNotNull()), unique_per_key(dim, key, pick), [key])
 
 
 def with_calendar_parts(df: DataFrame, col: str, parts) -> DataFrame:

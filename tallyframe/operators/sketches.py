@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.operators.joins import with_one_row
+
 
 def _summarize(capacity: int, column: str):
     def run(batches):
@@ -45,12 +47,9 @@ def heavy_hitters(df: DataFrame, column: str, support: float, error: float) -> D
     slack = 1.0 / (capacity + 1)
     summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
         _summarize(capacity, column), "item string, count long, rows long")
-    # One row: the number of items summarized, joined to every candidate
-    # by a constant key.
-    totals = (summaries.where(F.col("item").isNull()).agg(F.sum("rows").alias("_n"))
-              .withColumn("_one", F.lit(1)))
-    merged = (summaries.where(F.col("item").isNotNull()).groupBy("item")
-              .agg(F.sum("count").alias("_c")).withColumn("_one", F.lit(1)))
-    return (merged.join(F.broadcast(totals), "_one")
+    # One row: the number of items summarized.
+    totals = summaries.where(F.col("item").isNull()).agg(F.sum("rows").alias("_n"))
+    merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("_c"))
+    return (with_one_row(merged, totals)
             .where(F.col("_c") >= (support - slack) * F.col("_n"))
             .select(F.col("item").alias(column), F.col("_c").cast("long").alias("n_est")))

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from tallyframe.functions.parsing import (
     hms_parts, is_digits, parse_int, parse_mdy_date, parse_number)
 from tallyframe.operators.latest import merge_versions, with_table_order
+from tallyframe.operators.joins import with_one_row
 from tallyframe.session import new_run_dir, shared_path
 from tallyframe.sources.reviews import REVIEW_COLUMNS, parse_review_lines, rejected_review_lines
 from tallyframe.sources.tables import (
@@ -130,7 +131,8 @@ def load_review_lines(lines: DataFrame, output_root: str | None = None) -> str:
     loaded = spark.read.parquet(f"{run}/table").agg(F.count(F.lit(1)).alias("n_loaded"))
     rejected = spark.read.parquet(f"{run}/quarantine").agg(F.count(F.lit(1)).alias("n_rejected"))
     read = lines.agg(F.count(F.lit(1)).alias("n_read"))
-    read.join(loaded).join(rejected).coalesce(1).write.mode("errorifexists").parquet(f"{run}/report")
+    with_one_row(with_one_row(read, loaded), rejected).coalesce(1).write.mode("errorifexists").parquet(
+        f"{run}/report")
     return run
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.parsing import epoch_seconds_ntz
+from tallyframe.operators.joins import with_one_row
 from tallyframe.session import new_run_dir, shared_path
 from tallyframe.sources.reviews import parse_review_lines
 from tallyframe.sources.tables import REVIEW_LINES, TAXI_TRIPS, read_table
@@ -74,7 +75,7 @@ def review_rating_model(records: DataFrame, output_root: str | None = None):
     scored = model.transform(held).select(
         "line_id", "label", _clip(median_class(F.col("probability")), 1.0, 5.0).alias("predicted_rating"))
     mean_label = train.agg(F.avg("label").alias("_mean"))
-    evaluation = (scored.where(F.col("label").isNotNull()).join(mean_label)
+    evaluation = (with_one_row(scored.where(F.col("label").isNotNull()), mean_label)
                   .agg(F.count(F.lit(1)).alias("n_heldout_labelled"),
                        F.avg(F.abs(F.col("predicted_rating") - F.col("label"))).alias("mae_model"),
                        F.avg(F.abs(F.col("_mean") - F.col("label"))).alias("mae_baseline")))
@@ -130,7 +131,7 @@ def tip_amount_model(trips: DataFrame, holdout_from_day: int = 25, output_root:
     folder = _model_dir(spark, "tip_amount", output_root)
     model.write().save(f"{folder}/model")
     mean_tip = train.agg(F.avg("tip_amount").alias("_mean"))
-    evaluation = (model.transform(test).join(mean_tip)
+    evaluation = (with_one_row(model.transform(test), mean_tip)
                   .agg(F.count(F.lit(1)).alias("n_heldout"),
                        F.avg(F.abs(F.col("_mean") - F.col("tip_amount"))).alias("mae_baseline"),
                        F.avg(F.abs(F.col("prediction") - F.col("tip_amount"))).alias("mae_model")))
