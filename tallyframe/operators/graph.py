@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.operators.joins import with_one_row
+from tallyframe.operators.joins import salted_join, with_one_row
 from tallyframe.session import shared_root
 
 
@@ -31,7 +31,9 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str, via: str
     links = links.select(node, via).checkpoint()
     labels = nodes.select(node, F.col(node).alias("component")).checkpoint()
     for _ in range(max_rounds):
-        via_min = (links.join(labels, node)
+        # A node linked to a large share of all ``via`` values is spread
+        # over several tasks by the salted join.
+        via_min = (salted_join(links, labels, [node])
                    .groupBy(via).agg(F.min("component").alias("_m")))
         node_min = (links.join(via_min, via)
                     .groupBy(node).agg(F.min("_m").alias("_m")))

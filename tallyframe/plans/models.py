@@ -47,7 +47,7 @@ def fit_rating_model(train: DataFrame):
         RegexTokenizer(inputCol="review_text", outputCol="_words", pattern=r"\W+"),
         HashingTF(inputCol="_words", outputCol="features", numFeatures=1 << 16, binary=True),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.1,
-                           maxIter=100, family="multinomial"),
+                           maxIter=30, family="multinomial"),
     ])
     return pipeline.fit(train)
 
