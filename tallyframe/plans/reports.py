@@ -3,6 +3,8 @@ results written as key-tab-value text folders."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,101 +14,96 @@ from tallyframe.sources.reviews import parse_review_lines
 from tallyframe.sources.tables import (
     RETAIL_ROWS, REVIEW_LINES, STOP_TIMES, TAXI_TRIPS, read_table)
 
-
-def fixed(c: Column, decimals: int = 2) -> Column:
-    """A number with fixed decimals, or the text 'null'.  ``format_string``
-    alone turns a null into a truncated word."""
-    return F.when(c.isNull(), F.lit("null")).otherwise(F.format_string(f"%.{decimals}f", c))
-
-
-def _lines(report: str, df: DataFrame, key: Column, value: Column) -> DataFrame:
-    return df.select(F.lit(report).alias("report"), key.alias("key"), value.alias("value"))
+# Report sentences per analysis, as (key template, value template); a
+# {name} is filled from the result column of that name, {name:.2f} with
+# fixed decimals.
+SENTENCES = {
+    "fare_summary": (" Median Price : {median_total:.2f} Dollars", " Average Price : {avg_total:.2f} Dollars"),
+    "average_distance": ("Average trip distance = ", "{avg_distance:.2f} Miles"),
+    "average_tip_percent": ("Average tips ratio = ", "{avg_tip_percent:.2f}%"),
+    "common_party_size_expected": ("2 Passenger is the most frequent", ""),
+    "common_party_size_other": ("2 Passenger is not the most frequent, it is : {passenger_count} with {n_trips} times", ""),
+    "peak_hours": ("From {hour} h during one hour ", "{n_trips} Taxis in activity"),
+    "busiest_days": ("{n_trips}", "Taxis à la date : {pickup_date}"),
+    "top_payment_by_day": ("The {day} / Most used payment Method is : ", "{payment_method}"),
+    "busiest_stops": ("The station : {stop_name} is served ", "{n} Times"),
+    "stop_mode_counts": ("Stop : {stop_name} : ", "Nb Bus : {n_bus} Nb Trams : {n_tram}"),
+    "stop_traffic_levels": ("Pour la station : {stop_name}", "{hour}H{tram_part}{bus_part}"),
+    "most_active_reviewers": ("{reviewer_name} with ", "{n_reviews} Comments"),
+    "reviews_per_month": ("In {month_name} : ", "{n_reviews} comments written"),
+    "most_helpful_reviewers": ("AVG_Help_Rate : {score_out_of_10:.0f}/10", "{reviewer_name}"),
+    "most_verbose_reviewers": ("AVG comment size : {avg_words:.0f}words per comment ", "{reviewer_name}"),
+    "unhappiest_reviewers": ("AVG rate : {avg_rating:.2f}", "{reviewer_name}"),
+    "order_quantities": ("{order_id}", "Somme : {total_quantity} Nb Exemplaires Distincts : {n_lines}"),
+    "top_customers_by_profit": ("{customer_name}", "{total_profit:.2f}"),
+}
+
+_FIELD = re.compile(r"\{(\w+)(?::\.(\d+)f)?\}")
+
+
+def fill(template: str) -> Column:
+    """A sentence column from a template: literal text kept, ``{col}`` the
+    column as text, ``{col:.Nf}`` the number with N decimals; a null value
+    reads 'null' (``format_string`` alone would truncate it)."""
+    parts, pos = [], 0
+    for m in _FIELD.finditer(template):
+        parts.append(F.lit(template[pos:m.start()]))
+        c = F.col(m.group(1))
+        text = c.cast("string") if m.group(2) is None else F.format_string(f"%.{m.group(2)}f", c)
+        parts.append(F.when(c.isNull(), F.lit("null")).otherwise(text))
+        pos = m.end()
+    parts.append(F.lit(template[pos:]))
+    return F.concat(*parts)
+
+
+def sentences(report: str, df: DataFrame, template_name: str | None = None) -> DataFrame:
+    key, value = SENTENCES[template_name or report]
+    return df.select(F.lit(report).alias("report"), fill(key).alias("key"), fill(value).alias("value"))
 
 
 def render_trip_reports(trips: DataFrame) -> DataFrame:
     """Sentences for the trip analyses."""
-    fare = taxi.fare_summary(trips)
     party = taxi.common_party_size(trips)
-    return (
-        _lines("fare_summary", fare,
-               F.concat(F.lit(" Median Price : "), fixed(F.col("median_total")), F.lit(" Dollars")),
-               F.concat(F.lit(" Average Price : "), fixed(F.col("avg_total")), F.lit(" Dollars")))
-        .unionByName(_lines("average_distance", taxi.average_distance(trips),
-                            F.lit("Average trip distance = "),
-                            F.concat(fixed(F.col("avg_distance")), F.lit(" Miles"))))
-        .unionByName(_lines("average_tip_percent", taxi.average_tip_percent(trips),
-                            F.lit("Average tips ratio = "),
-                            F.concat(fixed(F.col("avg_tip_percent")), F.lit("%"))))
-        .unionByName(_lines("common_party_size", party,
-                            F.when(F.col("is_expected"), F.lit("2 Passenger is the most frequent"))
-                            .otherwise(F.concat(F.lit("2 Passenger is not the most frequent, it is : "),
-                                                F.col("passenger_count").cast("string"), F.lit(" with "),
-                                                F.col("n_trips").cast("string"), F.lit(" times"))),
-                            F.lit("")))
-        .unionByName(_lines("peak_hours", taxi.peak_hours(trips),
-                            F.concat(F.lit("From "), F.col("hour").cast("string"), F.lit(" h during one hour ")),
-                            F.concat(F.col("n_trips").cast("string"), F.lit(" Taxis in activity"))))
-        .unionByName(_lines("busiest_days", taxi.busiest_days(trips), F.col("n_trips").cast("string"),
-                            F.concat(F.lit("Taxis à la date : "), F.col("pickup_date").cast("string"))))
-        .unionByName(_lines("top_payment_by_day", taxi.top_payment_by_day(trips),
-                            F.concat(F.lit("The "), F.col("day").cast("string"),
-                                     F.lit(" / Most used payment Method is : ")),
-                            F.col("payment_method")))
-    )
+    return (sentences("fare_summary", taxi.fare_summary(trips))
+            .unionByName(sentences("average_distance", taxi.average_distance(trips)))
+            .unionByName(sentences("average_tip_percent", taxi.average_tip_percent(trips)))
+            .unionByName(sentences("common_party_size", party.where(F.col("is_expected")),
+                                   "common_party_size_expected"))
+            .unionByName(sentences("common_party_size", party.where(~F.col("is_expected")),
+                                   "common_party_size_other"))
+            .unionByName(sentences("peak_hours", taxi.peak_hours(trips)))
+            .unionByName(sentences("busiest_days", taxi.busiest_days(trips)))
+            .unionByName(sentences("top_payment_by_day", taxi.top_payment_by_day(trips))))
 
 
 def render_transit_reports(stop_times: DataFrame) -> DataFrame:
-    """Sentences for the timetable analyses."""
-    levels = transit.stop_traffic_levels(stop_times)
+    """Sentences for the timetable analyses; a traffic level that is null
+    (no departures) leaves its part out."""
     optional = lambda label, level: F.when(level.isNotNull(), F.concat(F.lit(label), level)).otherwise(F.lit(""))
-    return (
-        _lines("busiest_stops", transit.busiest_stops(stop_times),
-               F.concat(F.lit("The station : "), F.col("stop_name"), F.lit(" is served ")),
-               F.concat(F.col("n").cast("string"), F.lit(" Times")))
-        .unionByName(_lines("stop_mode_counts", transit.stop_mode_counts(stop_times),
-                            F.concat(F.lit("Stop : "), F.col("stop_name"), F.lit(" : ")),
-                            F.concat(F.lit("Nb Bus : "), F.col("n_bus").cast("string"),
-                                     F.lit(" Nb Trams : "), F.col("n_tram").cast("string"))))
-        .unionByName(_lines("stop_traffic_levels", levels,
-                            F.concat(F.lit("Pour la station : "), F.col("stop_name")),
-                            F.concat(F.col("hour").cast("string"), F.lit("H"),
-                                     optional(" Tram : ", F.col("tram_level")),
-                                     optional(" Bus : ", F.col("bus_level")))))
-    )
+    levels = transit.stop_traffic_levels(stop_times).select(
+        "stop_name", "hour", optional(" Tram : ", F.col("tram_level")).alias("tram_part"),
+        optional(" Bus : ", F.col("bus_level")).alias("bus_part"))
+    return (sentences("busiest_stops", transit.busiest_stops(stop_times))
+            .unionByName(sentences("stop_mode_counts", transit.stop_mode_counts(stop_times)))
+            .unionByName(sentences("stop_traffic_levels", levels)))
 
 
 def render_review_reports(records: DataFrame) -> DataFrame:
-    """Sentences for the review analyses."""
-    return (
-        _lines("most_active_reviewers", reviews.most_active_reviewers(records),
-               F.concat(F.col("reviewer_name"), F.lit(" with ")),
-               F.concat(F.col("n_reviews").cast("string"), F.lit(" Comments")))
-        .unionByName(_lines("reviews_per_month", reviews.reviews_per_month(records),
-                            F.concat(F.lit("In "), F.col("month_name"), F.lit(" : ")),
-                            F.concat(F.col("n_reviews").cast("string"), F.lit(" comments written"))))
-        .unionByName(_lines("most_helpful_reviewers", reviews.most_helpful_reviewers(records),
-                            F.concat(F.lit("AVG_Help_Rate : "),
-                                     fixed(F.col("avg_helpfulness") * 10, 0), F.lit("/10")),
-                            F.col("reviewer_name")))
-        .unionByName(_lines("most_verbose_reviewers", reviews.most_verbose_reviewers(records),
-                            F.concat(F.lit("AVG comment size : "), fixed(F.col("avg_words"), 0),
-                                     F.lit("words per comment ")),
-                            F.col("reviewer_name")))
-        .unionByName(_lines("unhappiest_reviewers", reviews.unhappiest_reviewers(records),
-                            F.concat(F.lit("AVG rate : "), fixed(F.col("avg_rating"))),
-                            F.col("reviewer_name")))
-    )
+    """Sentences for the review analyses; helpfulness reads as a whole
+    mark out of 10."""
+    helpful = reviews.most_helpful_reviewers(records).withColumn(
+        "score_out_of_10", F.col("avg_helpfulness") * 10)
+    return (sentences("most_active_reviewers", reviews.most_active_reviewers(records))
+            .unionByName(sentences("reviews_per_month", reviews.reviews_per_month(records)))
+            .unionByName(sentences("most_helpful_reviewers", helpful))
+            .unionByName(sentences("most_verbose_reviewers", reviews.most_verbose_reviewers(records)))
+            .unionByName(sentences("unhappiest_reviewers", reviews.unhappiest_reviewers(records))))
 
 
 def render_retail_reports(rows: DataFrame) -> DataFrame:
     """Sentences for the retail analyses."""
-    return (
-        _lines("order_quantities", retail.order_quantities(rows), F.col("order_id"),
-               F.concat(F.lit("Somme : "), F.col("total_quantity").cast("string"),
-                        F.lit(" Nb Exemplaires Distincts : "), F.col("n_lines").cast("string")))
-        .unionByName(_lines("top_customers_by_profit", retail.top_customers_by_profit(rows),
-                            F.col("customer_name"), fixed(F.col("total_profit"))))
-    )
+    return (sentences("order_quantities", retail.order_quantities(rows))
+            .unionByName(sentences("top_customers_by_profit", retail.top_customers_by_profit(rows))))
 
 
 def render_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:

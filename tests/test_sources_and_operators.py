@@ -119,3 +119,10 @@ def test_connected_components_long_chain_and_islands(spark):
     got = dict(connected_components(nodes, link_df, "stop_id", "course").collect())
     assert {got[i] for i in ids} == {"s00"}
     assert got["x1"] == "x1" and got["y1"] == got["y2"] == "y1"
+
+
+def test_rendered_sentences(spark):
+    from tallyframe.plans.reports import fill
+    df = spark.createDataFrame([(9.2, None, "Ada", 3)], "m double, a double, name string, n long")
+    got = df.select(fill("Median {m:.2f} / mean {a:.2f}").alias("x"), fill("{name} with {n} Comments").alias("y"))
+    assert tuple(got.first()) == ("Median 9.20 / mean null", "Ada with 3 Comments")
