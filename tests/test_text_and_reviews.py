@@ -7,6 +7,8 @@ import collections
 
 import duckdb
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallyframe.functions.html import visible_line_text, visible_page_text
 from tallyframe.plans import reviews, text
@@ -219,3 +221,18 @@ def test_reviews_per_month_on_built_records(spark):
         ("Ada", 13, pytest.approx(13 / 3))]
     assert [tuple(r) for r in reviews.most_verbose_reviewers(recs, compat=True).collect()] == [("Ada", 14, 4)]
     assert [tuple(r) for r in reviews.unhappiest_reviewers(recs).collect()] == [("Ada", 4.0)]
+
+
+TOKENS = ["<p>", "</p>", "<b>", "</b>", "<script>", "</script>", "<style>", "</style >", "<!--", "-->", "<", ">",
+          "&amp;", "&lt;", "&#233;", "&#x41;", "&bogus;", "&", "a", " ", "word", '<a href="x">', "</a>",
+          "<SCRIPT type=t>", "<br/>", " ", "&nbsp;", "\n", "<scripts>", "<!DOCTYPE html>", "</ span>"]
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(TOKENS), max_size=12).map("".join), min_size=1, max_size=6))
+def test_visible_text_matches_scanner_on_generated_markup(spark, texts):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, v string")
+    got = df.orderBy("i").select(visible_line_text("v"), visible_page_text("v")).collect()
+    for (line_text, page), t in zip(got, texts):
+        assert line_text == strip_markup(t, spanning=False)
+        assert page == page_text([t])
