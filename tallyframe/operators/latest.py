@@ -9,10 +9,12 @@ ORDER_COL = "_seq"
 
 
 def with_table_order(df: DataFrame) -> DataFrame:
-    """Attach the row's place in the table: (file path, row index within
-    the file) from the Parquet scan's metadata.  This is the order rows
-    were written in, whatever the split planning or partitioning."""
-    return df.withColumn(ORDER_COL, F.struct(F.col("_metadata.file_path").alias("f"),
+    """Attach the row's place in the table from the Parquet scan's
+    metadata: files in the order they were written (modification time,
+    then path), rows in file order.  This is the order rows arrived in,
+    whatever the split planning or partitioning."""
+    return df.withColumn(ORDER_COL, F.struct(F.col("_metadata.file_modification_time").alias("t"),
+                                             F.col("_metadata.file_path").alias("f"),
                                              F.col("_metadata.row_index").alias("i")))
 
 

@@ -126,3 +126,16 @@ def test_rendered_sentences(spark):
     df = spark.createDataFrame([(9.2, None, "Ada", 3)], "m double, a double, name string, n long")
     got = df.select(fill("Median {m:.2f} / mean {a:.2f}").alias("x"), fill("{name} with {n} Comments").alias("y"))
     assert tuple(got.first()) == ("Median 9.20 / mean null", "Ada with 3 Comments")
+
+
+def test_latest_version_follows_arrival_across_files(spark, out_dir):
+    import time
+    from tallyframe.operators.latest import latest_by_key, with_table_order
+    folder = os.path.join(out_dir, "versions")
+    # Invented account versions, made up for this test: file two arrives later.
+    spark.createDataFrame([(1, "old"), (2, "only"), (1, "older-in-file")][::-1], "k long, v string") \
+        .coalesce(1).write.parquet(folder)
+    time.sleep(1.1)
+    spark.createDataFrame([(1, "new"), (1, None)], "k long, v string").coalesce(1).write.mode("append").parquet(folder)
+    rows = dict(latest_by_key(with_table_order(spark.read.parquet(folder)), ["k"], ["k", "v"]).collect())
+    assert rows == {1: None, 2: "only"}
