@@ -18,20 +18,23 @@ from pyspark.sql import SparkSession
 log = logging.getLogger(__name__)
 
 
-def build_session(master: str = "local[*]", app: str = "tallyframe",
+def build_session(master: str | None = "local[*]", app: str = "tallyframe",
                   shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
     """A session tuned for these jobs: AQE with partition coalescing and
-    skew-join splitting, UTC session time zone, no web UI."""
+    skew-join splitting, UTC session time zone, no web UI.  ``master=None``
+    keeps the master that spark-submit configured."""
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master).appName(app)
+        builder.appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions or 200))
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
