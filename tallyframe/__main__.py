@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit --py-files tallyframe.zip -m tallyframe peak_hours /data/tables /out/peak_hours
+    spark-submit --py-files tallyframe.zip tallyframe/__main__.py peak_hours /data/tables /out/peak_hours
     python -m tallyframe --list
 
 Job names are the ``*_job`` functions of the ``plans`` modules without the
