@@ -63,7 +63,8 @@ def values_at_ranks(df: DataFrame, value: str, keys=(), ranks=median_ranks,
        approximate quantiles of those values (a bounded-size sketch per
        group), so no slice holds more than about 1/``buckets`` of them;
     3. total the counts per slice and, over those few rows per group,
-       find the slice that holds each wanted rank;
+       find the slice that holds each wanted rank (the group's size comes
+       from the same aggregate as its cut points);
     4. run a running count only inside those slices.
 
     Output: keys, ``count_col`` (non-null values) and ``out``; groups with
@@ -74,22 +75,19 @@ def values_at_ranks(df: DataFrame, value: str, keys=(), ranks=median_ranks,
         *keys, *([] if keys else [F.lit(0).alias("_all")]), F.col(value).cast("double").alias("_v"))
     distinct_values = base.groupBy(*gkeys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     grid = [i / buckets for i in range(1, buckets)]
-    cuts = distinct_values.groupBy(*gkeys).agg(
-        F.percentile_approx("_v", grid, 1000).alias("_cuts"))
-    sliced = (salted_join(distinct_values, cuts, gkeys)
+    lo, hi = ranks(F.col("_n"))
+    stats = (distinct_values.groupBy(*gkeys)
+             .agg(F.percentile_approx("_v", grid, 1000).alias("_cuts"), F.sum("_c").alias("_n"))
+             .withColumn("_lo", lo).withColumn("_hi", hi))
+    sliced = (salted_join(distinct_values, stats.select(*gkeys, "_cuts"), gkeys)
               .withColumn("_slice", F.size(F.filter("_cuts", lambda b: b < F.col("_v"))))
               .drop("_cuts"))
-    per_slice = sliced.groupBy(*gkeys, "_slice").agg(F.sum("_c").alias("_sc"))
-    w_group = Window.partitionBy(*gkeys)
-    w_order = w_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    per_slice = (per_slice
-                 .withColumn("_before", F.coalesce(F.sum("_sc").over(w_order), F.lit(0)))
-                 .withColumn("_n", F.sum("_sc").over(w_group)))
-    lo, hi = ranks(F.col("_n"))
-    per_slice = per_slice.withColumn("_lo", lo).withColumn("_hi", hi)
+    w_order = Window.partitionBy(*gkeys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    per_slice = (sliced.groupBy(*gkeys, "_slice").agg(F.sum("_c").alias("_sc"))
+                 .withColumn("_before", F.coalesce(F.sum("_sc").over(w_order), F.lit(0))))
     holds = lambda r: (F.col(r) > F.col("_before")) & (F.col(r) <= F.col("_before") + F.col("_sc"))
-    wanted = per_slice.where(holds("_lo") | holds("_hi")).select(
-        *gkeys, "_slice", "_before", "_n", "_lo", "_hi")
+    wanted = (per_slice.join(stats.select(*gkeys, "_lo", "_hi"), gkeys)
+              .where(holds("_lo") | holds("_hi")).select(*gkeys, "_slice", "_before", "_lo", "_hi"))
     w_slice = (Window.partitionBy(*gkeys, "_slice").orderBy("_v")
                .rowsBetween(Window.unboundedPreceding, 0))
     located = (sliced.join(wanted, gkeys + ["_slice"])
@@ -98,8 +96,7 @@ def values_at_ranks(df: DataFrame, value: str, keys=(), ranks=median_ranks,
                           F.col("_v"))
     picked = located.groupBy(*gkeys).agg(F.min(at("_lo")).alias("_vlo"),
                                          F.min(at("_hi")).alias("_vhi"))
-    sizes = per_slice.groupBy(*gkeys).agg(F.first("_n").alias(count_col))
-    result = (sizes.join(picked, gkeys, "left")
-              .select(*keys, F.col(count_col).cast("long").alias(count_col),
+    result = (stats.select(*gkeys, "_n").join(picked, gkeys, "left")
+              .select(*keys, F.col("_n").cast("long").alias(count_col),
                       ((F.col("_vlo") + F.col("_vhi")) / 2).alias(out)))
     return result
