@@ -55,7 +55,7 @@ def average_distance(trips: DataFrame) -> DataFrame:
     return global_mean(trips, "trip_distance", "avg_distance")
 
 
-def tip_percent(trips: DataFrame):
+def tip_percent():
     """Per-trip tip as a percentage of the total; null for a missing tip or
     a missing or zero total."""
     return ratio("tip_amount", "total_amount", scale=100)
@@ -63,7 +63,7 @@ def tip_percent(trips: DataFrame):
 
 def average_tip_percent(trips: DataFrame) -> DataFrame:
     """Mean of per-trip tip percentages (not a ratio of sums)."""
-    return trips.agg(F.avg(tip_percent(trips)).alias("avg_tip_percent"))
+    return trips.agg(F.avg(tip_percent()).alias("avg_tip_percent"))
 
 
 def tip_percent_by_payment(trips: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def tip_percent_by_payment(trips: DataFrame) -> DataFrame:
     return (trips.where(F.col("payment_type").isNotNull())
             .groupBy("payment_type")
             .agg(F.count(F.lit(1)).alias("n_trips"),
-                 F.avg(tip_percent(trips)).alias("avg_tip_percent")))
+                 F.avg(tip_percent()).alias("avg_tip_percent")))
 
 
 def _one_row(spark: SparkSession, df: DataFrame, cols) -> DataFrame:
