@@ -81,3 +81,30 @@ def test_parse_number_matches_plain_rules(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
     got = [r[0] for r in df.orderBy("i").select(parse_number("v")).collect()]
     assert got == [_python_number(v) for v in values]
+
+
+def _python_mdy(text):
+    import datetime as dt
+    import re
+    if text is None:
+        return None
+    m = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})", text.strip(" "))
+    if not m:
+        return None
+    year = int(m.group(3)) + (2000 if len(m.group(3)) == 2 else 0)
+    try:
+        return dt.date(year, int(m.group(1)), int(m.group(2))) if year >= 1 else None
+    except ValueError:
+        return None
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.one_of(
+    st.builds(lambda m, d, y, pad: f"{pad}{m}/{d}/{y}{pad}", st.integers(0, 14), st.integers(0, 33),
+              st.sampled_from(["16", "2016", "1999", "2100", "016", "0"]), st.sampled_from(["", " "])),
+    st.text(alphabet="0123456789/ -", max_size=10), st.none()), min_size=1, max_size=30))
+def test_parse_mdy_date_matches_calendar(spark, values):
+    from tallyframe.functions.parsing import parse_mdy_date
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = [r[0] for r in df.orderBy("i").select(parse_mdy_date("v")).collect()]
+    assert got == [_python_mdy(v) for v in values]
