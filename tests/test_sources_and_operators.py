@@ -139,3 +139,19 @@ def test_latest_version_follows_arrival_across_files(spark, out_dir):
     spark.createDataFrame([(1, "new"), (1, None)], "k long, v string").coalesce(1).write.mode("append").parquet(folder)
     rows = dict(latest_by_key(with_table_order(spark.read.parquet(folder)), ["k"], ["k", "v"]).collect())
     assert rows == {1: None, 2: "only"}
+
+
+def test_pipe_lines_with_trailing_separator_and_positional_fields(spark, out_dir):
+    from tallyframe.sources.text import project_fields
+    path = write(out_dir, "customers", DUMP)
+    fields = [("custkey", "bigint"), ("name", "string"), ("address", "string"), ("nationkey", "int"),
+              ("phone", "string"), ("acctbal", "double"), ("mktsegment", "string"), ("comment", "string")]
+    typed = read_delimited(spark, path, "|", fields)
+    rows = sorted(typed.collect(), key=lambda r: r.custkey)
+    assert (rows[0].custkey, rows[0].name, rows[0].acctbal, rows[0].comment) == (1, "Ada", 10.0, "note")
+    # Order lines read with the customer layout: text fields stay text,
+    # numbers that do not parse become null, nothing fails.
+    assert rows[2].custkey == 10 and rows[2].nationkey is None
+    picked = project_fields(read_lines(spark, path), "value", "|", {"key": 0, "ninth": 8, "far": 20})
+    got = sorted(((r.key, r.ninth, r.far) for r in picked.collect()), key=lambda t: int(t[0]))
+    assert got[0] == ("1", "", None) and got[2] == ("10", "first", None) and got[4] == ("12", "", None)
