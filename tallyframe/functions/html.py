@@ -23,21 +23,24 @@ NAMED_ENTITIES = {
     "&eacute;": "é",
 }
 
-# Comments, and script or style elements.  One alternation, so whichever
-# construct opens first wins, as in a left-to-right tokenizer.
+# Comments, and script or style elements.  One alternation with the tag
+# pattern, so whichever construct opens first wins, as in a left-to-right
+# tokenizer.
 _HIDDEN_SAME_LINE = (
-    r"(?i)<!--.*?-->"
+    r"<!--.*?-->"
     r"|<script(?=[\s>/])[^>]*>.*?</script\s*>"
     r"|<style(?=[\s>/])[^>]*>.*?</style\s*>"
 )
 # The same across lines: an unclosed construct runs to the end of the text.
 _HIDDEN_MULTI_LINE = (
-    r"(?is)<!--.*?(?:-->|\z)"
+    r"<!--.*?(?:-->|\z)"
     r"|<script(?=[\s>/])[^>]*>.*?(?:</script\s*>|\z)"
     r"|<style(?=[\s>/])[^>]*>.*?(?:</style\s*>|\z)"
 )
-_INLINE = r"(?i)</?(?:" + "|".join(INLINE_TAGS) + r")(?=[\s/>])[^>]*>"
 _TAG = r"<[A-Za-z/!][^>]*>"
+# Private-use characters that bracket each construct between the passes.
+_OPEN, _CLOSE = "\ue000", "\ue001"
+_INLINE = _OPEN + r"</?(?:" + "|".join(INLINE_TAGS) + r")(?=[\s/>])[^>]*>" + _CLOSE
 _ENTITY = r"&(?:amp|lt|gt|quot|apos|nbsp|copy|middot|eacute|#[0-9]+|#[xX][0-9a-fA-F]+);"
 
 
@@ -73,10 +76,16 @@ def decode_entities(c: Column) -> Column:
     return F.when(F.instr(c, "&") == 0, c).otherwise(joined)
 
 
-def _strip_markup(c: Column, hidden: str) -> Column:
-    no_hidden = F.regexp_replace(c, hidden, "")
-    no_inline = F.regexp_replace(no_hidden, _INLINE, "")
-    return decode_entities(F.regexp_replace(no_inline, _TAG, " "))
+def _strip_markup(c: Column, hidden: str, flags: str) -> Column:
+    """One left-to-right pass brackets every comment, script or style (as an
+    empty bracket) and every tag (bracketing its text); then inline tags
+    and empty brackets are deleted and every other bracketed tag becomes a
+    space, and entities are decoded."""
+    marked = F.regexp_replace(c, f"{flags}({hidden})|({_TAG})", f"{_OPEN}$2{_CLOSE}")
+    no_inline = F.regexp_replace(marked, "(?i)" + _INLINE, "")
+    no_hidden = F.regexp_replace(no_inline, _OPEN + _CLOSE, "")
+    spaced = F.regexp_replace(no_hidden, f"{_OPEN}[^{_CLOSE}]*{_CLOSE}", " ")
+    return decode_entities(spaced)
 
 
 def visible_line_text(c) -> Column:
@@ -85,12 +94,12 @@ def visible_line_text(c) -> Column:
     script is ordinary text.  Whitespace is left as it is."""
     c = F.col(c) if isinstance(c, str) else c
     return F.when(F.instr(c, "<") + F.instr(c, "&") == 0, c).otherwise(
-        _strip_markup(c, _HIDDEN_SAME_LINE))
+        _strip_markup(c, _HIDDEN_SAME_LINE, "(?is)"))
 
 
 def visible_page_text(c) -> Column:
     """Visible text of a whole page: comments, scripts and styles may span
     lines; whitespace runs fold to one space and the ends are trimmed."""
     c = F.col(c) if isinstance(c, str) else c
-    text = _strip_markup(c, _HIDDEN_MULTI_LINE)
+    text = _strip_markup(c, _HIDDEN_MULTI_LINE, "(?is)")
     return F.regexp_replace(F.regexp_replace(text, r"(?U)\s+", " "), r"^ | $", "")

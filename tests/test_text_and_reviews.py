@@ -225,7 +225,8 @@ def test_reviews_per_month_on_built_records(spark):
 
 TOKENS = ["<p>", "</p>", "<b>", "</b>", "<script>", "</script>", "<style>", "</style >", "<!--", "-->", "<", ">",
           "&amp;", "&lt;", "&#233;", "&#x41;", "&bogus;", "&", "a", " ", "word", '<a href="x">', "</a>",
-          "<SCRIPT type=t>", "<br/>", " ", "&nbsp;", "\n", "<scripts>", "<!DOCTYPE html>", "</ span>"]
+          "<SCRIPT type=t>", "<br/>", "\u00a0", "&nbsp;", "\n", "<scripts>", "<!DOCTYPE html>", "</ span>",
+          "\r", "\u2028", "<<b>p>"]
 
 
 @settings(max_examples=60, deadline=None)
