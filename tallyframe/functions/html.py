@@ -38,7 +38,8 @@ _HIDDEN_MULTI_LINE = (
     r"|<style(?=[\s>/])[^>]*>.*?(?:</style\s*>|\z)"
 )
 _TAG = r"<[A-Za-z/!][^>]*>"
-# Private-use characters that bracket each construct between the passes.
+# Private-use characters that bracket each construct between the passes
+# (text that itself holds them can be misread around them).
 _OPEN, _CLOSE = "\ue000", "\ue001"
 _INLINE = _OPEN + r"</?(?:" + "|".join(INLINE_TAGS) + r")(?=[\s/>])[^>]*>" + _CLOSE
 _ENTITY = r"&(?:amp|lt|gt|quot|apos|nbsp|copy|middot|eacute|#[0-9]+|#[xX][0-9a-fA-F]+);"
