@@ -63,3 +63,19 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert before == after
+
+
+@pytest.mark.parametrize("ansi", ["false", "true"])
+def test_results_do_not_depend_on_ansi_mode(spark, data_root, ansi):
+    from tallyframe.plans import reviews as rv
+    odd = f"{data_root}/odd"
+    jobs = [retail.order_quantities_compat_job, retail.sales_by_ship_date_job, transit.stop_traffic_levels_job,
+            rv.most_helpful_reviewers_compat_job, rv.monthly_review_trend_job, text.line_tokens_job]
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    before = [sorted(map(tuple, j(spark, odd).collect()), key=repr) for j in jobs]
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        after = [sorted(map(tuple, j(spark, odd).collect()), key=repr) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
+    assert before == after
