@@ -13,8 +13,8 @@ loses nor double counts rows:
   same rows again, which ``distinct`` folds);
 * per-batch partial counts are appended tagged with the batch id and
   summed on read after dropping replays the same way;
-* file sinks (trip ingest, windowed counts) commit through the sink's own
-  log, which is exactly-once by construction.
+* the file sink of the trip ingest commits through the sink's own log,
+  which is exactly-once by construction.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from tallyframe.functions.html import visible_line_text
 from tallyframe.functions.labels import month_name
 from tallyframe.functions.parsing import epoch_seconds_ntz, ntz_from_epoch_seconds, parse_int
 from tallyframe.functions.words import words
+from tallyframe.operators.joins import with_one_row
 from tallyframe.operators.ranking import top_k
 from tallyframe.plans.reviews import reviews_per_month
 from tallyframe.plans.transit import TRAM_MAX_ROUTE
@@ -38,7 +39,7 @@ from tallyframe.sources.tables import (
 EPOCH = "_batch"
 # Part of every checkpoint folder name: raise it when a job's streaming
 # plan changes in a way its saved state cannot follow.
-STATE_VERSION = "2"
+STATE_VERSION = "3"
 
 
 def stream_home(spark: SparkSession, job: str, source: str) -> str:
@@ -163,7 +164,8 @@ TRIP_TABLE_SCHEMA = T.StructType(TRIP_SCHEMA.fields + [T.StructField("pickup_dat
 def stream_trip_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = table_path(tables_dir, TAXI_TRIPS)
     home = stream_home(spark, "trip_ingest", source)
-    rows = stream_table(spark, tables_dir, TAXI_TRIPS).withColumn("pickup_date", F.to_date("pickup_ts"))
+    rows = (stream_table(spark, tables_dir, TAXI_TRIPS).withColumn("pickup_date", F.to_date("pickup_ts"))
+            .hint("rebalance", "pickup_date"))
     _run(rows.writeStream.format("parquet").outputMode("append").partitionBy("pickup_date")
          .option("path", f"{home}/table"), home)
     if not _exists(spark, f"{home}/table"):
@@ -173,62 +175,52 @@ def stream_trip_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Hourly event-time windows per zone with a two-hour lateness limit.
 
-END_OF_INPUT = "9999-12-31 00:00:00"
-END_OF_INPUT_EPOCH = 253402214400
 WINDOW_COUNTS = T.StructType([T.StructField("window_start", T.TimestampNTZType()),
                               T.StructField("zone", T.IntegerType()),
                               T.StructField("n_trips", T.LongType())])
+WINDOW_KEYS = ["window_start", "zone"]
 
 
-def zone_hourly_windows(trips: DataFrame, lateness: str = "2 hours",
-                        start: str = "2018-01-01", end: str = "2018-04-01") -> DataFrame:
-    """Trips per pickup zone in one-hour windows of pickup time.  Rows
-    without a zone or outside [start, end) are dropped first, so a stray
-    far-future record cannot push the watermark.  The watermark trails the
-    latest kept pickup by ``lateness``; a window is emitted once, when the
-    watermark passes its end, and later rows for it are dropped.  The
-    end-of-input marker passes the filter, moves the watermark, and is
-    then discarded."""
-    lo = F.lit(start).cast("timestamp_ntz")
-    hi = F.lit(end).cast("timestamp_ntz")
-    marker = F.col("pickup_ts") == F.lit(END_OF_INPUT).cast("timestamp_ntz")
-    end_instant = F.timestamp_seconds(F.lit(END_OF_INPUT_EPOCH))
-    kept = trips.where((F.col("pickup_zone").isNotNull() & (F.col("pickup_ts") >= lo)
-                        & (F.col("pickup_ts") < hi)) | marker)
-    # Watermarks need an instant: the pickup wall-clock time read as UTC,
-    # computed without the session zone; window starts convert back the same way.
-    timed = kept.withColumn("_event", F.timestamp_seconds(epoch_seconds_ntz("pickup_ts")))
-    # The marker test reads the event-time column, so the optimizer cannot
-    # move it below the watermark.
-    is_end = F.col("_event") == end_instant
-    counted = timed.withWatermark("_event", lateness).where(~is_end)
-    return (counted.groupBy(F.window("_event", "1 hour").alias("w"), F.col("pickup_zone").alias("zone"))
-            .agg(F.count(F.lit(1)).alias("n_trips"))
-            .select(ntz_from_epoch_seconds(F.unix_seconds("w.start")).alias("window_start"), "zone", "n_trips"))
-
-
-def stream_zone_hourly_windows(spark: SparkSession, tables_dir: str, finish: bool = True) -> DataFrame:
-    """Run the windowed count over the trip stream.  With ``finish`` the
-    input is taken as complete: two end-of-input markers (rows far in the
-    future without a zone, counted nowhere) are queued one file per
-    micro-batch behind the data, so the first moves the watermark past
-    every open window and the second gives the batch that emits them."""
+def zone_hour_counts(trips: DataFrame, start: str = "2018-01-01", end: str = "2018-04-01") -> DataFrame:
+    """Trips per pickup zone in one-hour windows of pickup time, with the
+    latest pickup of each.  Rows without a zone or outside [start, end) are
+    dropped first, so a stray far-future record cannot close any window."""
+    lo, hi = (F.lit(day).cast("timestamp_ntz") for day in (start, end))
+    kept = trips.where(F.col("pickup_zone").isNotNull() & (F.col("pickup_ts") >= lo) & (F.col("pickup_ts") < hi))
+    seconds = epoch_seconds_ntz("pickup_ts")
+    return (kept.groupBy(ntz_from_epoch_seconds(seconds - F.pmod(seconds, F.lit(3600))).alias("window_start"),
+                         F.col("pickup_zone").alias("zone"))
+            .agg(F.count(F.lit(1)).alias("n_trips"), F.max("pickup_ts").alias("latest")))
+
+
+def stream_zone_hourly_windows(spark: SparkSession, tables_dir: str, lateness_hours: int = 2) -> DataFrame:
+    """Trips per zone and hour over the trip stream.
+
+    Every batch adds its counts.  A window that ended ``lateness_hours``
+    before the latest pickup seen is closed: its count is appended to the
+    table of emitted windows once, and later rows no longer change it.
+    Returns the emitted windows and, with their counts so far, the open ones;
+    rows that arrive after a call are counted by the next."""
     source = table_path(tables_dir, TAXI_TRIPS)
     home = stream_home(spark, "zone_hourly_windows", source)
-    control = f"{home}/control"
-    if not _exists(spark, control):
-        spark.createDataFrame([], TRIP_SCHEMA).write.mode("errorifexists").parquet(control)
-    markers = spark.read.schema(TRIP_SCHEMA).parquet(control).count()
-    while finish and markers < 2:
-        marker = spark.range(1).select(
-            *[(F.lit(END_OF_INPUT).cast("timestamp_ntz") if f.name == "pickup_ts"
-               else F.lit(None).cast(f.dataType)).alias(f.name) for f in TRIP_SCHEMA.fields])
-        marker.write.mode("append").parquet(control)
-        markers += 1
-    ends = spark.readStream.schema(TRIP_SCHEMA).option("maxFilesPerTrigger", "1").parquet(control)
-    trips = stream_table(spark, tables_dir, TAXI_TRIPS).unionByName(ends)
-    _run(zone_hourly_windows(trips).writeStream.format("parquet").outputMode("append")
-         .option("path", f"{home}/windows"), home)
-    if not _exists(spark, f"{home}/windows"):
+    partials, emitted = f"{home}/partials", f"{home}/windows"
+
+    def unemitted(before: int | None = None) -> DataFrame:
+        counts = summed_partials(spark, partials, WINDOW_KEYS, ["n_trips"])
+        if not _exists(spark, emitted):
+            return counts
+        done = spark.read.parquet(emitted)
+        done = done if before is None else done.where(F.col(EPOCH) < before)
+        return counts.join(done.select(*WINDOW_KEYS).distinct(), WINDOW_KEYS, "left_anti")
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        _append_tagged(partials)(zone_hour_counts(batch), batch_id)
+        latest = spark.read.parquet(partials).agg(F.max("latest").alias("_latest"))
+        closes = F.col("window_start") + F.expr(f"INTERVAL {lateness_hours + 1} HOURS")
+        closed = with_one_row(unemitted(batch_id), latest).where(closes <= F.col("_latest"))
+        _append_tagged(emitted)(closed.select(*WINDOW_COUNTS.fieldNames()), batch_id)
+
+    _run(stream_table(spark, tables_dir, TAXI_TRIPS).writeStream.foreachBatch(add_batch), home)
+    if not _exists(spark, emitted):
         return spark.createDataFrame([], WINDOW_COUNTS)
-    return spark.read.schema(WINDOW_COUNTS).parquet(f"{home}/windows")
+    return spark.read.parquet(emitted).drop(EPOCH).distinct().unionByName(unemitted())

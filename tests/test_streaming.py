@@ -45,7 +45,7 @@ def test_streams_resume_and_match_batch(spark, arriving):
     jobs.stream_word_frequencies(spark, root)
     jobs.stream_reviews_per_month(spark, root)
     jobs.stream_trip_ingest(spark, root)
-    jobs.stream_zone_hourly_windows(spark, root, finish=False)
+    jobs.stream_zone_hourly_windows(spark, root)
     add(1)
 
     assert_same_rows(jobs.stream_peak_hours(spark, root).collect(),
@@ -96,3 +96,20 @@ def test_stream_without_new_input_keeps_result(spark, arriving):
     root, _, _ = arriving
     before = jobs.stream_peak_hours(spark, root).collect()
     assert jobs.stream_peak_hours(spark, root).collect() == before
+
+
+def test_windows_count_trips_that_arrive_between_calls(spark, tmp_path):
+    # Made-up trips: three arrivals with a call after each.
+    import datetime as dt
+    from tallyframe.sources.tables import TRIP_SCHEMA
+    root, names = str(tmp_path), [f.name for f in TRIP_SCHEMA.fields]
+
+    def arrive(hour, n):
+        row = tuple({"pickup_ts": dt.datetime(2018, 1, 5, hour, 10), "pickup_zone": 7}.get(c) for c in names)
+        spark.createDataFrame([row] * n, TRIP_SCHEMA).write.mode("append").parquet(f"{root}/taxi_trips.parquet")
+        return {(r.window_start.hour, r.zone): r.n_trips for r in jobs.stream_zone_hourly_windows(spark, root).collect()}
+
+    assert arrive(8, 3) == {(8, 7): 3}
+    assert arrive(12, 5) == {(8, 7): 3, (12, 7): 5}
+    assert arrive(11, 2) == {(8, 7): 3, (12, 7): 5, (11, 7): 2}
+    assert arrive(8, 1) == {(8, 7): 3, (12, 7): 5, (11, 7): 2}
