@@ -23,20 +23,15 @@ NAMED_ENTITIES = {
     "&eacute;": "é",
 }
 
-# Comments, and script or style elements.  One alternation with the tag
+# Comments, and script or style elements, each up to its closing mark; an
+# opener without one is an ordinary tag.  One alternation with the tag
 # pattern, so whichever construct opens first wins, as in a left-to-right
 # tokenizer.
-_HIDDEN_SAME_LINE = (
+_HIDDEN = (
     r"<!--.*?-->"
     r"|<script(?=[\s>/])[^>]*>.*?</script\s*>"
     r"|<style(?=[\s>/])[^>]*>.*?</style\s*>"
 )
-# The same across lines: an unclosed construct runs to the end of the text.
-_HIDDEN_MULTI_LINE = (
-    r"<!--.*?(?:-->|\z)"
-    r"|<script(?=[\s>/])[^>]*>.*?(?:</script\s*>|\z)"
-    r"|<style(?=[\s>/])[^>]*>.*?(?:</style\s*>|\z)"
-)
 _TAG = r"<[A-Za-z/!][^>]*>"
 # Private-use characters that bracket each construct between the passes
 # (text that itself holds them can be misread around them).
@@ -54,8 +49,8 @@ def _codepoint_text(code: Column) -> Column:
 
 def _decode_one(ref: Column) -> Column:
     named = F.create_map(*[F.lit(x) for kv in NAMED_ENTITIES.items() for x in kv])
-    digits = F.regexp_extract(ref, r"^&#([0-9]+);$", 1)
-    hexdigits = F.regexp_extract(ref, r"^&#[xX]([0-9a-fA-F]+);$", 1)
+    digits = F.regexp_extract(ref, r"^&#0*([0-9]+);$", 1)
+    hexdigits = F.regexp_extract(ref, r"^&#[xX]0*([0-9a-fA-F]+);$", 1)
     dec_code = F.when(F.length(digits).between(1, 7), digits.try_cast("long")).otherwise(F.lit(-1))
     hex_code = F.when(F.length(hexdigits).between(1, 6),
                       F.conv(hexdigits, 16, 10).try_cast("long")).otherwise(F.lit(-1))
@@ -95,12 +90,12 @@ def visible_line_text(c) -> Column:
     script is ordinary text.  Whitespace is left as it is."""
     c = F.col(c) if isinstance(c, str) else c
     return F.when(F.instr(c, "<") + F.instr(c, "&") == 0, c).otherwise(
-        _strip_markup(c, _HIDDEN_SAME_LINE, "(?is)"))
+        _strip_markup(c, _HIDDEN, "(?is)"))
 
 
 def visible_page_text(c) -> Column:
     """Visible text of a whole page: comments, scripts and styles may span
     lines; whitespace runs fold to one space and the ends are trimmed."""
     c = F.col(c) if isinstance(c, str) else c
-    text = _strip_markup(c, _HIDDEN_MULTI_LINE, "(?is)")
+    text = _strip_markup(c, _HIDDEN, "(?is)")
     return F.regexp_replace(F.regexp_replace(text, r"(?U)\s+", " "), r"^ | $", "")

@@ -16,11 +16,20 @@ _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
 def parse_object(c) -> Column:
-    """VARIANT of a JSON object text; null for broken JSON, non-objects
-    (arrays, scalars, ``null``) and empty lines."""
+    """VARIANT of a text that is one JSON object; null for broken JSON,
+    non-objects (arrays, scalars, ``null``), empty lines, and an object that
+    anything but white space follows.
+
+    The parser stops after the first value it can read.  The text is
+    therefore parsed as the first element of an array whose second and last
+    element is a hash of the text: what follows an object would break the
+    array or move the hash."""
     c = F.col(c) if isinstance(c, str) else c
-    v = F.try_parse_json(c)
-    return F.when(F.regexp_extract(c, r"^\s*(.)", 1) == "{", v)
+    mark = F.xxhash64(c)
+    pair = F.try_parse_json(F.concat(F.lit("["), c, F.lit(","), mark.cast("string"), F.lit("]")))
+    alone = (F.try_variant_get(pair, "$[1]", "bigint") == mark) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    starts = F.regexp_extract(c, r"^\s*(.)", 1) == "{"
+    return F.when(starts & alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def _field(v: Column, path: str) -> Column:

@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.operators.joins import salted_join
 
 
 def mode_by(df: DataFrame, keys, value: str, prefer: str = "smallest",
@@ -79,7 +78,7 @@ def values_at_ranks(df: DataFrame, value: str, keys=(), ranks=median_ranks,
     stats = (distinct_values.groupBy(*gkeys)
              .agg(F.percentile_approx("_v", grid, 1000).alias("_cuts"), F.sum("_c").alias("_n"))
              .withColumn("_lo", lo).withColumn("_hi", hi))
-    sliced = (salted_join(distinct_values, stats.select(*gkeys, "_cuts"), gkeys)
+    sliced = (distinct_values.join(stats.select(*gkeys, "_cuts"), gkeys)
               .withColumn("_slice", F.size(F.filter("_cuts", lambda b: b < F.col("_v"))))
               .drop("_cuts"))
     w_order = Window.partitionBy(*gkeys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -12,12 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.operators.joins import salted_join, with_one_row
+from tallyframe.operators.joins import with_one_row
 from tallyframe.session import shared_root
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, node: str, via: str,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame, node: str, via: str) -> DataFrame:
     """Label every node with the smallest node id of its connected group.
 
     ``links`` holds distinct (node, via) pairs: two nodes are connected when
@@ -30,10 +29,8 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str, via: str
     shared_root(spark)
     links = links.select(node, via).checkpoint()
     labels = nodes.select(node, F.col(node).alias("component")).checkpoint()
-    for _ in range(max_rounds):
-        # A node linked to a large share of all ``via`` values is spread
-        # over several tasks by the salted join.
-        via_min = (salted_join(links, labels, [node])
+    while True:
+        via_min = (links.join(labels, node)
                    .groupBy(via).agg(F.min("component").alias("_m")))
         node_min = (links.join(via_min, via)
                     .groupBy(node).agg(F.min("_m").alias("_m")))
@@ -47,16 +44,16 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str, via: str
                    .where(F.col("u.component") != F.col("l.component")).limit(1).count())
         labels = updated
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float = 0.85,
-             tolerance: float = 1e-12, max_rounds: int = 200) -> DataFrame:
+             tolerance: float = 1e-12, max_rounds: int = 1000) -> DataFrame:
     """Stationary vector of a damped random walk over a weighted directed
     graph.  Nodes are every ``src`` or ``dst`` value.  A node without
     outgoing weight spreads its rank evenly over all nodes.  Stops when the
-    summed absolute change is below ``tolerance``.  Returns (node, rank)."""
+    summed absolute change is below ``tolerance``, and raises an error if
+    ``max_rounds`` do not get there.  Returns (node, rank)."""
     spark = edges.sparkSession
     shared_root(spark)
     nodes = (edges.select(F.col(src).alias("node")).union(edges.select(F.col(dst).alias("node")))
@@ -87,5 +84,5 @@ def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float =
                   .agg(F.sum(F.abs(F.col("u.rank") - F.col("r.rank")))).first()[0])
         ranks = updated
         if change is not None and change < tolerance:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"the ranks still change after {max_rounds} rounds; raise max_rounds or tolerance")

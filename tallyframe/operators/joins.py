@@ -1,4 +1,4 @@
-"""Join helpers for skewed keys and one-row summaries."""
+"""Join helper for one-row summaries."""
 
 from __future__ import annotations
 
@@ -11,18 +11,3 @@ def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     row: a broadcast join on a constant key, never a cross join."""
     return (df.withColumn("_one", F.lit(1))
             .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one"))
-
-
-def salted_join(big: DataFrame, small: DataFrame, keys, how: str = "inner", salts: int = 8) -> DataFrame:
-    """Join ``big`` to ``small``, which has at most one row per key, when
-    one key may hold a large share of ``big``.  Every row of ``big`` gets
-    one of ``salts`` salts from a hash of its contents (deterministic, so
-    a re-run task sends each row where it went before); ``small`` is
-    repeated once per salt; the join runs on key and salt, so a hot key is
-    spread over ``salts`` tasks.  Works for inner, left and left_anti
-    joins."""
-    keys = list(keys)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))
-    big_s = big.withColumn("_salt", salt.cast("int"))
-    small_s = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return big_s.join(small_s, keys + ["_salt"], how).drop("_salt")

@@ -9,13 +9,20 @@ ORDER_COL = "_seq"
 
 
 def with_table_order(df: DataFrame) -> DataFrame:
-    """Attach the row's place in the table from the Parquet scan's
-    metadata: files in the order they were written (modification time,
-    then path), rows in file order.  This is the order rows arrived in,
-    whatever the split planning or partitioning."""
-    return df.withColumn(ORDER_COL, F.struct(F.col("_metadata.file_modification_time").alias("t"),
-                                             F.col("_metadata.file_path").alias("f"),
-                                             F.col("_metadata.row_index").alias("i")))
+    """Attach the row's place in the table from the Parquet scan's metadata.
+
+    The files of one write share the middle of their names (``part-00003-<id>
+    -c000``) and may be finished in any order.  Writes follow each other by
+    their first file's time, the files of a write by part number, and rows by
+    their place in the file."""
+    name = F.col("_metadata.file_name")
+    written = F.coalesce(F.nullif(F.regexp_extract(name, r"^part-[0-9]+-(.+)-c[0-9]+", 1), F.lit("")), name)
+    files = df.select(written.alias("_write"), F.col("_metadata.file_modification_time").alias("_time"))
+    arrival = files.groupBy("_write").agg(F.min("_time").alias("_time"))
+    placed = df.withColumns({"_write": written, "_file": name, "_row": F.col("_metadata.row_index")})
+    return (placed.join(arrival, "_write")
+            .withColumn(ORDER_COL, F.struct("_time", "_write", "_file", "_row"))
+            .select(*df.columns, ORDER_COL))
 
 
 def latest_by_key(df: DataFrame, keys, columns, order_col: str = ORDER_COL) -> DataFrame:

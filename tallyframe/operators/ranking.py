@@ -15,7 +15,6 @@ import numbers
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.operators.joins import salted_join
 
 log = logging.getLogger(__name__)
 
@@ -80,4 +79,4 @@ def dense_rank_by_counts(df: DataFrame, key: str, rank_col: str = "rank") -> Dat
         rank_col,
         (F.sum("_n").over(Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)))
     ).select(key, (F.coalesce(F.col(rank_col), F.lit(0)) + 1).cast("long").alias(rank_col))
-    return salted_join(df, running, [key])
+    return df.join(running, [key])

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.operators.aggregates import mode_by
-from tallyframe.operators.joins import salted_join
 
 
 def _c(c) -> Column:
@@ -107,7 +106,7 @@ def lookup_join(facts: DataFrame, dim: DataFrame, key: str, pick: dict) -> DataF
     the join is salted, so a key holding a large share of the facts is
     spread over several tasks (the optimizer may still broadcast the
     reduced dimension when its measured size allows)."""
-    return salted_join(facts.where(F.col(key).isNotNull()), unique_per_key(dim, key, pick), [key])
+    return facts.where(F.col(key).isNotNull()).join(unique_per_key(dim, key, pick), [key])
 
 
 def with_calendar_parts(df: DataFrame, col: str, parts) -> DataFrame:

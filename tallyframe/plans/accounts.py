@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators.latest import latest_by_key, with_table_order
-from tallyframe.operators.joins import salted_join
 from tallyframe.operators.relational import collect_by, lookup_join, unique_per_key
 from tallyframe.sources.tables import (
     ACCOUNT_COLUMNS, ACCOUNTS, ORDER_COLUMNS, PURCHASE_ORDERS, read_table)
@@ -67,7 +66,7 @@ def orphan_orders(accounts: DataFrame, orders: DataFrame) -> DataFrame:
     """Orders whose custkey is null or names no account (salted anti join;
     a null key never matches and is kept)."""
     keys = accounts.select("custkey").distinct()
-    return salted_join(orders, keys, ["custkey"], "left_anti").select(
+    return orders.join(keys, ["custkey"], "left_anti").select(
         "orderkey", "custkey", "orderdate", "totalprice")
 
 

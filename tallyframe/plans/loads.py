@@ -41,17 +41,15 @@ def typed_trips(trips: DataFrame) -> DataFrame:
             .withColumn("pickup_date", F.to_date("pickup_ts")))
 
 
-def load_trips(trips: DataFrame, output_root: str | None = None, files_per_date: int = 8) -> str:
+def load_trips(trips: DataFrame, output_root: str | None = None) -> str:
     """Write distinct trips partitioned by pickup date, and rows without a
     pickup time to quarantine.  The distinct step shuffles on the record's
-    columns; rows are then spread over ``files_per_date`` writers per date
-    (date plus a hash of the record), so a busy date is never one task and
-    a date never scatters into one file per upstream partition."""
+    columns; rows are then rebalanced by date, so that a large date is written
+    by as many tasks as its size asks for and small dates share one."""
     spark = trips.sparkSession
     run = _run_dir(spark, "taxi_trips", output_root)
     typed = typed_trips(trips)
-    spread = F.pmod(F.xxhash64(*TRIP_COLUMNS), F.lit(files_per_date))
-    (typed.repartition("pickup_date", spread).write.mode("errorifexists")
+    (typed.hint("rebalance", "pickup_date").write.mode("errorifexists")
      .partitionBy("pickup_date").parquet(f"{run}/table"))
     trips.where(F.col("pickup_ts").isNull()).write.mode("errorifexists").parquet(f"{run}/quarantine")
     return run

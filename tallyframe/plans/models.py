@@ -32,10 +32,11 @@ def _clip(c, lo: float, hi: float):
 def rating_split(records: DataFrame, holdout_mod: int = 5):
     """(training rows, held-out rows): records with text; a record is held
     out when its line id is divisible by ``holdout_mod``.  Training rows
-    also need a 1-5 label."""
+    also need a 1-5 label; the class they teach is the label in whole stars."""
     rows = records.where(F.col("review_text").isNotNull()).select(
         "line_id", "review_text",
-        F.when(F.col("rating").between(1, 5), F.col("rating")).alias("label"))
+        F.when(F.col("rating").between(1, 5), F.col("rating")).alias("label")).withColumn(
+        "stars", F.round("label"))
     held = (F.col("line_id") % holdout_mod) == 0
     return rows.where(~held & F.col("label").isNotNull()), rows.where(held)
 
@@ -46,7 +47,7 @@ def fit_rating_model(train: DataFrame):
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="review_text", outputCol="_words", pattern=r"\W+"),
         HashingTF(inputCol="_words", outputCol="features", numFeatures=1 << 16, binary=True),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.1,
+        LogisticRegression(featuresCol="features", labelCol="stars", regParam=0.1,
                            maxIter=30, family="multinomial"),
     ])
     return pipeline.fit(train)
@@ -74,6 +75,8 @@ def review_rating_model(records: DataFrame, output_root: str | None = None):
     model.write().save(f"{folder}/model")
     scored = model.transform(held).select(
         "line_id", "label", _clip(median_class(F.col("probability")), 1.0, 5.0).alias("predicted_rating"))
+    scored.write.mode("errorifexists").parquet(f"{folder}/predictions")
+    scored = spark.read.parquet(f"{folder}/predictions")
     mean_label = train.agg(F.avg("label").alias("_mean"))
     evaluation = (with_one_row(scored.where(F.col("label").isNotNull()), mean_label)
                   .agg(F.count(F.lit(1)).alias("n_heldout_labelled"),

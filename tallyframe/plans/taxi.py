@@ -67,10 +67,9 @@ def average_tip_percent(trips: DataFrame) -> DataFrame:
 
 
 def tip_percent_by_payment(trips: DataFrame) -> DataFrame:
-    """Per payment type: trips, and the mean per-trip tip percentage over
+    """Per payment type (a missing one is a group of its own): trips, and the mean per-trip tip percentage over
     trips with a tip and a non-zero total."""
-    return (trips.where(F.col("payment_type").isNotNull())
-            .groupBy("payment_type")
+    return (trips.groupBy("payment_type")
             .agg(F.count(F.lit(1)).alias("n_trips"),
                  F.avg(tip_percent()).alias("avg_tip_percent")))
 
@@ -370,7 +369,7 @@ ZONE_PAIR_FLOWS_SQL = ("SELECT pickup_zone, dropoff_zone, count(*) AS n_trips, a
                        "WHERE pickup_zone IS NOT NULL AND dropoff_zone IS NOT NULL GROUP BY 1, 2")
 TIP_PERCENT_BY_PAYMENT_SQL = ("SELECT payment_type, count(*) AS n_trips, "
                               "avg(CASE WHEN total_amount <> 0 THEN tip_amount * 100 / total_amount END) AS avg_tip_percent "
-                              "FROM taxi_trips WHERE payment_type IS NOT NULL GROUP BY 1")
+                              "FROM taxi_trips GROUP BY 1")
 FARE_MEDIAN_BY_ZONE_SQL = ("SELECT pickup_zone AS zone, count(*) AS n_trips, median(total_amount) AS median_total "
                            "FROM taxi_trips WHERE pickup_zone IS NOT NULL AND total_amount IS NOT NULL GROUP BY 1")
 MODAL_PAYMENT_BY_ZONE_SQL = """

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.html import visible_line_text, visible_page_text
 from tallyframe.functions.words import words
-from tallyframe.operators.sketches import heavy_hitters
 from tallyframe.sources.reports import write_report
 from tallyframe.sources.tables import TEXT_LINES, read_table
 
@@ -57,10 +56,22 @@ def page_visible_text(lines: DataFrame) -> DataFrame:
 
 def approx_heavy_hitter_words(lines: DataFrame, support: float = 0.002,
                               error: float = 0.0005, min_length: int = 4) -> DataFrame:
-    """Frequent words found with bounded memory per task: every word with
-    at least ``support`` of all long words, none below ``error`` of them,
-    counts within ``error`` of the truth."""
-    return heavy_hitters(long_words(lines, min_length), "word", support, error)
+    """Frequent words found with bounded memory per task, in one aggregate:
+    every word with at least ``support`` of all long words, none below
+    ``error`` of them, counts within ``error`` of the truth.
+
+    The sketch tracks so many words that its own error stays below a quarter
+    of ``error``; a word is returned from halfway between the two shares."""
+    if not 0 < error < support:
+        raise ValueError("need 0 < error < support")
+    least = (support + error) / 2
+    tracked = int(16 / error)
+    most = int(1 / (least - error / 4)) + 1
+    found = long_words(lines, min_length).agg(
+        F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return (found.select(F.explode("top").alias("top"), "n")
+            .where(F.col("top.count") >= least * F.col("n"))
+            .select(F.col("top.item").alias("word"), F.col("top.count").alias("n_est")))
 
 
 def line_tokens_job(spark, tables_dir):

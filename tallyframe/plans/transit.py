@@ -125,7 +125,7 @@ def stop_route_headways(stop_times: DataFrame) -> DataFrame:
             .select("stop_name", "route", "direction_id", "_sec").distinct())
     return (rows.groupBy("stop_name", "route", "direction_id")
             .agg(F.count(F.lit(1)).alias("n_departures"),
-                 ((F.max("_sec") - F.min("_sec")) / (F.count(F.lit(1)) - 1) / 60)
+                 (F.try_divide(F.max("_sec") - F.min("_sec"), F.count(F.lit(1)) - 1) / 60)
                  .alias("mean_headway_min"))
             .where(F.col("n_departures") >= 2))
 

@@ -42,14 +42,16 @@ def build_session(master: str | None = "local[*]", app: str = "tallyframe",
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for everything the jobs write: the session's
-    checkpoint folder.  When the session has none, a fresh folder is made
-    and registered as its checkpoint folder (local runs only)."""
+    checkpoint folder.  When the session has none, a local run gets a fresh
+    folder as its checkpoint folder; on a cluster that is an error."""
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         current = sc.getCheckpointDir()
         if current:
             return current.rsplit("/", 1)[0]
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="tallyframe-")
         log.warning("spark.checkpoint.dir is unset; using %s", root)
         sc.setCheckpointDir(root)

@@ -15,6 +15,13 @@ def _quote_sep(sep: str) -> str:
     return "\\" + sep if sep in ".|*+?^$()[]{}\\" else sep
 
 
+def typed(text, kind: str):
+    """Text as a Spark SQL type; null where it isn't one, or isn't finite."""
+    value = text.try_cast(kind)
+    finite = F.abs(value) < F.lit(float("inf")) if kind in ("double", "float") else F.lit(True)
+    return F.when(finite, value)
+
+
 def read_delimited(spark: SparkSession, path: str, sep: str, fields: list, quoted: bool = True) -> DataFrame:
     """Typed table from comma, semicolon, pipe or tab separated text.
 
@@ -22,15 +29,21 @@ def read_delimited(spark: SparkSession, path: str, sep: str, fields: list, quote
     read as text and cast with ``try_cast``, so a bad or missing field is
     null and never drops or fails the row; trailing extra fields (a line
     ending in a separator) are ignored.  ``quoted=False`` splits on every
-    separator, quotes included, as a plain string split does."""
+    separator, quotes included, as a plain string split does.
+
+    In quoted text a double quote inside a field is written twice, and a
+    field may hold line breaks.  Text keeps its blanks, and an empty field is
+    an empty string.  NaN and infinities are null."""
     if quoted:
         schema = ", ".join(f"`{name}` string" for name, _ in fields)
         raw = (spark.read.option("sep", sep).option("header", "false").option("mode", "PERMISSIVE")
+               .option("escape", '"').option("multiLine", "true").option("lineSep", "\n")
+               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
                .schema(schema).csv(path))
-        return raw.select(*[F.col(name).try_cast(t).alias(name) for name, t in fields])
+        return raw.select(*[typed(F.coalesce(F.col(name), F.lit("")), t).alias(name) for name, t in fields])
     parts = F.split(F.col("value"), _quote_sep(sep), -1)
     return read_lines(spark, path).select(
-        *[F.get(parts, i).try_cast(t).alias(name) for i, (name, t) in enumerate(fields)])
+        *[typed(F.get(parts, i), t).alias(name) for i, (name, t) in enumerate(fields)])
 
 
 def field_count(line, sep: str):
@@ -52,9 +65,10 @@ def split_by_field_count(lines: DataFrame, line: str, sep: str, kinds: dict) ->
     return lines.withColumn("n_fields", n).withColumn("kind", kind)
 
 
-def project_fields(lines: DataFrame, line: str, sep: str, fields: dict) -> DataFrame:
+def project_fields(lines: DataFrame, line: str, sep: str, fields: dict, keep_line: bool = False) -> DataFrame:
     """Pick fields by 0-based position from delimited lines (empty lines
-    skipped); a missing position gives null."""
+    skipped); a missing position gives null.  ``keep_line`` also returns the
+    whole line, under its own name."""
     parts = F.split(F.col(line), _quote_sep(sep), -1)
     return lines.where(F.length(line) > 0).select(
-        *[F.get(parts, i).alias(name) for name, i in fields.items()])
+        *[F.col(line)] * keep_line, *[F.get(parts, i).alias(name) for name, i in fields.items()])

@@ -41,7 +41,7 @@ def decode(text: str) -> str:
                     continue
                 m = re.fullmatch(r"#([0-9]+)|#[xX]([0-9a-fA-F]+)", body)
                 if m:
-                    digits = m.group(1) or m.group(2)
+                    digits = (m.group(1) or m.group(2)).lstrip("0") or "0"
                     limit = 7 if m.group(1) else 6
                     code = int(digits, 10 if m.group(1) else 16) if len(digits) <= limit else -1
                     ok = 0 < code <= 0x10FFFF and not 0xD800 <= code <= 0xDFFF
@@ -63,10 +63,10 @@ def _tag_name(tag: str) -> str:
     return "".join(name).lower()
 
 
-def strip_markup(text: str, spanning: bool) -> str:
-    """Visible text: comments, scripts and styles removed (closed on the
-    same text, or running to the end when ``spanning``), inline tags
-    removed, other tags made spaces, entities decoded."""
+def strip_markup(text: str) -> str:
+    """Visible text: comments, scripts and styles removed up to their closing
+    mark (without one, the opener is an ordinary tag), inline tags removed,
+    other tags made spaces, entities decoded."""
     out, i, low = [], 0, text.lower()
     while i < len(text):
         ch = text[i]
@@ -75,8 +75,6 @@ def strip_markup(text: str, spanning: bool) -> str:
             if j >= 0:
                 i = j + 3
                 continue
-            if spanning:
-                break
         if ch == "<" and i + 1 < len(text) and (("a" <= text[i + 1].lower() <= "z") or text[i + 1] in "/!"):
             j = text.find(">", i)
             if j >= 0:
@@ -88,8 +86,6 @@ def strip_markup(text: str, spanning: bool) -> str:
                     if m:
                         i = m.end()
                         continue
-                    if spanning:
-                        break
                 out.append("" if name in INLINE else " ")
                 i = j + 1
                 continue
@@ -99,7 +95,7 @@ def strip_markup(text: str, spanning: bool) -> str:
 
 
 def page_text(lines: list[str]) -> str:
-    text = strip_markup("\n".join(lines), spanning=True)
+    text = strip_markup("\n".join(lines))
     return " ".join(split_words(text))
 
 

@@ -155,3 +155,43 @@ def test_pipe_lines_with_trailing_separator_and_positional_fields(spark, out_dir
     picked = project_fields(read_lines(spark, path), "value", "|", {"key": 0, "ninth": 8, "far": 20})
     got = sorted(((r.key, r.ninth, r.far) for r in picked.collect()), key=lambda t: int(t[0]))
     assert got[0] == ("1", "", None) and got[2] == ("10", "first", None) and got[4] == ("12", "", None)
+
+
+def test_parts_of_one_write_keep_their_order(spark, out_dir):
+    from tallyframe.operators.latest import latest_by_key, with_table_order
+    folder = os.path.join(out_dir, "parts")
+    # Made-up versions: eight parts of one write, finished in reverse order.
+    spark.range(0, 80, 1, 8).select(F.lit(1).alias("k"), F.col("id").alias("v")).write.parquet(folder)
+    for age, name in enumerate(sorted(n for n in os.listdir(folder) if n.startswith("part-"))):
+        os.utime(os.path.join(folder, name), (1_700_000_000 - age, 1_700_000_000 - age))
+    assert latest_by_key(with_table_order(spark.read.parquet(folder)), ["k"], ["k", "v"]).first().v == 79
+
+
+def test_quoted_text_keeps_every_field(spark, out_dir):
+    text = '"Frame 13-3/4"" Dia, Oak",2.5,\n" a\nb ",NaN,"x\\"\n"",1e999," "\n'
+    rows = read_delimited(spark, write(out_dir, "quoted", text), ",",
+                          [("name", "string"), ("size", "double"), ("note", "string")])
+    assert same(rows.collect(), [('Frame 13-3/4" Dia, Oak', 2.5, ""), (" a\nb ", None, "x\\"), ("", None, " ")])
+
+
+def test_only_whole_json_objects_count(spark):
+    from tallyframe.functions.json_fields import json_integer, parse_object
+    lines = ['{"a":1}', ' {"a":2} ', '{"a":1}{"b":2}', '{"a":1} junk', '{"a":1},{"b":2}', '{"a":1},0', '{"a":1},0] }',
+             "[1]", "null", "", None, '{"a":']
+    df = spark.createDataFrame([(line,) for line in lines], "v string")
+    got = [r[0] for r in df.select(json_integer(parse_object("v"), "$.a")).collect()]
+    assert got == [1, 2] + [None] * 10
+
+
+def test_unclosed_markup_and_padded_references(spark):
+    from tallyframe.functions.html import visible_page_text
+    page = "<p>one</p><!-- note > two <p>three</p> &#00000065;&#x0000041;&#0;"
+    df = spark.createDataFrame([(page,)], "v string")
+    assert df.select(visible_page_text("v")).first()[0] == "one two three AA�"
+
+
+def test_missing_payment_type_is_a_group(spark):
+    from tallyframe.plans.taxi import tip_percent_by_payment
+    trips = spark.createDataFrame([(None, 1.0, 10.0), (None, 1.0, 0.0), (1, None, 5.0)],
+                                  "payment_type int, tip_amount double, total_amount double")
+    assert same(tip_percent_by_payment(trips).collect(), [(None, 2, 10.0), (1, 1, None)])

@@ -42,7 +42,7 @@ def test_visible_line_text_on_built_lines(spark):
     ]
     df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, value string")
     got = [r[0] for r in df.orderBy("i").select(visible_line_text("value")).collect()]
-    assert got == [strip_markup(s, spanning=False) for s in lines]
+    assert got == [strip_markup(s) for s in lines]
     assert got[3] == "data lake, lake"
     assert got[4] == "a < b and c<d> &lt; \u00e9t\u00e9 \ufffd &bogus;"
 
@@ -50,7 +50,7 @@ def test_visible_line_text_on_built_lines(spark):
 def test_word_frequencies_brute_force(spark, tables_dir):
     counts = collections.Counter()
     for row in _rows(tables_dir, "text_lines"):
-        for w in split_words(strip_markup(row[3], spanning=False)):
+        for w in split_words(strip_markup(row[3])):
             if len(w) > 3:
                 counts[w] += 1
     expected = [(w, n) for w, n in counts.items() if n >= 3]
@@ -62,7 +62,7 @@ def test_word_frequencies_brute_force(spark, tables_dir):
 def test_line_tokens_brute_force(spark, tables_dir):
     expected = []
     for line_id, _, _, value in _rows(tables_dir, "text_lines"):
-        for pos, w in enumerate(split_words(strip_markup(value, spanning=False)), start=1):
+        for pos, w in enumerate(split_words(strip_markup(value)), start=1):
             expected.append((line_id, pos, w))
     got = text.line_tokens_job(spark, tables_dir)
     assert got.columns == ["line_id", "position", "token"]
@@ -87,7 +87,7 @@ def test_page_text_spans_lines(spark):
 def test_heavy_hitters_guarantee(spark, tables_dir):
     counts = collections.Counter()
     for row in _rows(tables_dir, "text_lines"):
-        counts.update(w for w in split_words(strip_markup(row[3], spanning=False)) if len(w) > 3)
+        counts.update(w for w in split_words(strip_markup(row[3])) if len(w) > 3)
     total = sum(counts.values())
     got = dict(text.approx_heavy_hitter_words_job(spark, tables_dir).collect())
     for w, n in counts.items():
@@ -235,5 +235,5 @@ def test_visible_text_matches_scanner_on_generated_markup(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, v string")
     got = df.orderBy("i").select(visible_line_text("v"), visible_page_text("v")).collect()
     for (line_text, page), t in zip(got, texts):
-        assert line_text == strip_markup(t, spanning=False)
+        assert line_text == strip_markup(t)
         assert page == page_text([t])
