@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.ngrams import WordScores, fit_logistic, word_ngrams
-from tallyframe.llm.texts import fold_of, kept_in_worker, read_documents, text_slices
+from tallyframe.llm.texts import fold_of, read_documents, text_slices, words_in_worker
 
 SIZES, BITS = (2, 3), 14
 UNKNOWN = "und"
@@ -122,7 +122,7 @@ def identify_language(documents: DataFrame, model: LanguageModel, text: str = "t
     @F.arrow_udf("struct<lang:string,score:double,ambiguous:boolean>")
     def identify(texts: pa.Array) -> pa.Array:
         names, scores = [], []
-        table = kept_in_worker(("language", model.name),
+        table = words_in_worker(("language", model.name),
                                lambda: WordScores(model.weights.astype(np.float32), SIZES))
         for part in text_slices(texts):
             words = [text.lower().split() for text in part]

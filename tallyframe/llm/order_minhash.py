@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.texts import kept_in_worker, text_slices
+from tallyframe.llm.texts import text_slices, words_in_worker
 
 RUN_WORDS, PICKED, HASHES = 2, 2, 64
 _FACTORS = np.random.default_rng(20).integers(1 << 31, size=HASHES).astype(np.uint32) * np.uint32(2) + np.uint32(1)
@@ -75,10 +75,10 @@ def with_order_minhash(documents: DataFrame, text: str = "text", output: str = "
     empty; all texts without a word share one fingerprint.  A column already
     named ``output`` is replaced."""
     def compute(texts: pa.Array) -> pa.Array:
-        hashes = kept_in_worker("word hashes", _WordHashes)
+        hashes = words_in_worker("word hashes", _WordHashes)
         found = []
         for part in text_slices(texts):
-            if len(hashes) > 800_000:
+            if len(hashes) > 500_000:
                 hashes.clear()
             found += [fingerprint(text, hashes) for text in part]
         return pa.array(found, pa.string())

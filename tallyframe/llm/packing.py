@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.texts import kept_in_worker, read_documents, text_slices
+from tallyframe.llm.texts import read_documents, text_slices, words_in_worker
 from tallyframe.llm.word_cache import PieceIds, pieces_before_blanks
 from tallyframe.session import shared_root
 
@@ -172,7 +172,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = WIND
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(texts: pa.Array) -> pa.Array:
-        known = kept_in_worker(("byte pieces", name), make)
+        known = words_in_worker(("byte pieces", name), make)
         rows = []
         for part in text_slices(texts):
             pieces = [pieces_before_blanks(text) for text in part]

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.texts import kept_in_worker, read_documents, text_slices
+from tallyframe.llm.texts import kept_in_worker, read_documents, text_slices, words_in_worker
 from tallyframe.llm.word_cache import PieceIds, pieces_before_blanks
 
 BLANK = "▁"
@@ -172,7 +172,7 @@ def encode_pieces(documents: DataFrame, vocabulary: PieceVocabulary, text: str =
     end ids.  A null or empty text has no ids.  A column already named
     ``output`` is replaced."""
     def encode(texts: pa.Array) -> pa.Array:
-        known = kept_in_worker(("pieces", vocabulary.name), lambda: PieceIds(PieceMerger(vocabulary).encode))
+        known = words_in_worker(("pieces", vocabulary.name), lambda: PieceIds(PieceMerger(vocabulary).encode))
         found = []
         for part in text_slices(texts):
             words = [pieces_before_blanks(text) if text else [] for text in part]

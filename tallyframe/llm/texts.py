@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 4_000_000
 
 _KEPT: dict[Any, Any] = {}
+_WORDS: dict[Any, Any] = {}
 
 
 def read_documents(spark: SparkSession, tables_dir: str, table: str = "documents") -> DataFrame:
@@ -49,6 +50,15 @@ def kept_in_worker(key: Any, make: Callable[[], Any], most: int = 4) -> Any:
     return _KEPT[key]
 
 
+def words_in_worker(key: Any, make: Callable[[], Any]) -> Any:
+    """The same for what remembers many words: a worker holds one of these at
+    a time, so that a job's steps do not add up."""
+    if key not in _WORDS:
+        _WORDS.clear()
+        _WORDS[key] = make()
+    return _WORDS[key]
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: int = 0) -> Iterator[list[np.ndarray]]:
     """The columns of sorted batches, cut so that all rows of a key come
     together.  Only one key's rows, and one batch, are held at a time."""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.ngrams import fit_logistic, word_ngrams
-from tallyframe.llm.texts import fold_of, kept_in_worker, read_documents, text_slices
+from tallyframe.llm.texts import fold_of, read_documents, text_slices, words_in_worker
 
 SIZES, BITS = (3, 4, 5), 18
 THRESHOLD = 0.7
@@ -36,7 +36,7 @@ class ToxicityModel:
 class _Scorer:
     """Scores texts; remembers which telling n-grams a word holds."""
 
-    def __init__(self, model: ToxicityModel, most: int = 600_000):
+    def __init__(self, model: ToxicityModel, most: int = 500_000):
         self.weight_of = np.zeros(1 << BITS)
         self.weight_of[model.buckets] = model.weights
         self.telling = self.weight_of != 0
@@ -45,7 +45,7 @@ class _Scorer:
 
     def learn(self, words: set[str]) -> None:
         if len(self.held) + len(words) > self.most:
-            self.held.clear()
+            self.held = {word: self.held[word] for word in words if word in self.held}
         new = [w for w in words if w not in self.held]
         self.held.update(dict.fromkeys(new, ()))
         for at in range(0, len(new), 50_000):
@@ -113,7 +113,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
     replaced."""
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        scorer = kept_in_worker(("toxicity", model.name), lambda: _Scorer(model))
+        scorer = words_in_worker(("toxicity", model.name), lambda: _Scorer(model))
         parts = [scorer.scores(part) for part in text_slices(texts)]
         return pa.array(np.concatenate(parts) if parts else np.empty(0), pa.float64())
     return documents.withColumn(output, score(text))

@@ -24,18 +24,17 @@ def pieces_before_blanks(text: str) -> list[str]:
 
 class PieceIds:
     """Token ids of pieces as little-endian unsigned 32-bit numbers, kept up
-    to ``most`` pieces.  ``encode`` returns the ids of many pieces in one
+    to ``most`` pieces; beyond it, only those in present use stay.  ``encode`` returns the ids of many pieces in one
     array, and where each piece's ids end."""
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 800_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 500_000):
         self.encode, self.most = encode, most
         self.known: dict[str, bytes] = {}
 
     def learn(self, pieces: list[str]) -> None:
         new = set(pieces).difference(self.known)
         if len(self.known) + len(new) > self.most:
-            self.known.clear()
-            new = set(pieces)
+            self.known = {piece: self.known[piece] for piece in set(pieces).difference(new)}
         ordered = list(new)
         for at in range(0, len(ordered), 10_000):
             part = ordered[at:at + 10_000]
