@@ -10,6 +10,7 @@ telling n-grams; a logistic regression then weighs them.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -69,6 +70,18 @@ def _present_ngrams(texts: pa.Array) -> pa.Array:
     return pa.array(found, pa.list_(pa.int32()))
 
 
+def _feature_blocks(found: pa.ChunkedArray, rows: int = 500) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Features and the rows they belong to, some rows at a time, so that
+    the driver holds little beside the features themselves."""
+    done = 0
+    for chunk in found.chunks:
+        for at in range(0, len(chunk), rows):
+            part = chunk.slice(at, rows)
+            counts = part.value_lengths().to_numpy(zero_copy_only=False)
+            yield part.flatten().to_numpy(), np.repeat(np.arange(done, done + len(part)), counts)
+            done += len(part)
+
+
 def train_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
                    label: str = "toxic", max_rows: int = 8_000, min_z: float = 4.0) -> ToxicityModel:
     """Learn from the texts of labelled documents.
@@ -88,19 +101,20 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
     if not 0 < toxic < len(target):
         share = min(max(toxic / max(len(target), 1), 1e-6), 1 - 1e-6)
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), float(np.log(share / (1 - share))))
-    found = rows["_found"].combine_chunks()
-    counts = found.value_lengths().to_numpy(zero_copy_only=False)
-    features, owners = found.flatten().to_numpy(), np.repeat(np.arange(len(target)), counts)
     size = 1 << BITS
-    with_toxic = np.bincount(features, target[owners], size) + 0.5
-    with_other = np.bincount(features, 1 - target[owners], size) + 0.5
+    with_toxic, with_other = np.full(size, 0.5), np.full(size, 0.5)
+    for features, owners in _feature_blocks(rows["_found"]):
+        ill = target[owners] > 0
+        with_toxic += np.bincount(features[ill], minlength=size)
+        with_other += np.bincount(features[~ill], minlength=size)
     ratio = np.log(with_toxic / (toxic + 1)) - np.log(with_other / (len(target) - toxic + 1))
     telling = np.flatnonzero(np.abs(ratio) > min_z * np.sqrt(1 / with_toxic + 1 / with_other))
     place = np.full(size, -1)
     place[telling] = np.arange(len(telling))
-    used = place[features] >= 0
-    weights, bias = fit_logistic(place[features[used]], ratio[features[used]], owners[used], target,
-                                 len(telling), penalty=1e-3)
+    used = [(place[features[place[features] >= 0]], owners[place[features] >= 0])
+            for features, owners in _feature_blocks(rows["_found"])]
+    features, owners = (np.concatenate(side) for side in zip(*used))
+    weights, bias = fit_logistic(features, ratio[telling][features], owners, target, len(telling), penalty=1e-3)
     return ToxicityModel(telling, weights * ratio[telling], bias)
 
 
