@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 _KEPT: dict[Any, Any] = {}
 _WORDS: dict[Any, Any] = {}
