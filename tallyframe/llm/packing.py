@@ -143,6 +143,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = WINDOW, length: str = "length
             .select(*columns, "_place.*"))
 
 
+def _cut_rows(rows: list[list[bytes]]) -> pa.Array:
+    """The pieces of each text, and its number of tokens."""
+    return pa.StructArray.from_arrays([pa.array([sum(map(len, parts)) // 4 for parts in rows], pa.int64()),
+                                       pa.array(rows, pa.list_(pa.binary()))], ["tokens", "parts"])
+
+
 def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = WINDOW, end_id: int = END_ID,
                  key: str = "doc_id", text: str = "text") -> DataFrame:
     """Tokenize whole texts and cut them into pieces of at most ``capacity``
@@ -173,16 +179,17 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = WIND
 
     def cut(texts: pa.Array) -> pa.Array:
         known = words_in_worker(("byte pieces", name), make)
-        rows = []
+        done = [_cut_rows([])]
         for part in text_slices(texts):
             pieces = [pieces_before_blanks(text) for text in part]
             pieces = [own[:1] + [" " + piece for piece in own[1:]] for own in pieces]
             known.learn([piece for own in pieces for piece in own])
+            rows = []
             for own in pieces:
                 ids = known.join(own) + end
                 rows.append([ids[at:at + 4 * capacity] for at in range(0, len(ids), 4 * capacity)])
-        return pa.StructArray.from_arrays([pa.array([sum(map(len, parts)) // 4 for parts in rows], pa.int64()),
-                                           pa.array(rows, pa.list_(pa.binary()))], ["tokens", "parts"])
+            done.append(_cut_rows(rows))
+        return pa.concat_arrays(done)
 
     tokenized = documents.select(F.col(key), F.arrow_udf(cut, "struct<tokens:bigint,parts:array<binary>>")(
         text).alias("_cut"))

@@ -30,12 +30,16 @@ def fold_of(key: Column) -> Column:
 
 def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[list[str]]:
     """The texts of a batch in order, as lists of at most ``most_bytes``
-    bytes each (a longer text is a list of its own).  Null reads as empty."""
+    bytes each (a longer text is a list of its own).  Null reads as empty.
+
+    Before each list, Arrow gives back memory that it no longer uses.  Python
+    workers live through many tasks and would otherwise keep it."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64)
     ends, start = np.cumsum(sizes), 0
     while start < len(texts):
         done = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, done + most_bytes, "right")))
+        pa.default_memory_pool().release_unused()
         yield pc.fill_null(texts.slice(start, stop - start), "").to_pylist()
         start = stop
 

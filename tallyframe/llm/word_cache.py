@@ -27,7 +27,7 @@ class PieceIds:
     to ``most`` pieces; beyond it, only those in present use stay.  ``encode`` returns the ids of many pieces in one
     array, and where each piece's ids end."""
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 500_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 150_000):
         self.encode, self.most = encode, most
         self.known: dict[str, bytes] = {}
 
