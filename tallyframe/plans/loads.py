@@ -1,6 +1,6 @@
 """Loaders: raw tables into typed, cleaned tables plus quarantine tables.
 
-Every load writes a new run folder under the shared output root with
+Most loads write a new run folder under the shared output root with
 ``errorifexists``: ``<run>/table``, ``<run>/quarantine`` and, where
 there is one, ``<run>/report``.  Spark's commit protocol publishes each
 folder whole (with ``_SUCCESS``) or not at all, so a load stopped part way
@@ -19,7 +19,8 @@ from tallyframe.functions.parsing import (
     hms_parts, is_digits, parse_int, parse_mdy_date, parse_number)
 from tallyframe.operators.latest import merge_versions, with_table_order
 from tallyframe.operators.joins import with_one_row
-from tallyframe.session import new_run_dir, shared_path
+from tallyframe.session import new_run_dir, shared_path, stable_key
+from tallyframe.sources.standing import files_key, newest_complete
 from tallyframe.sources.reviews import REVIEW_COLUMNS, parse_review_lines, rejected_review_lines
 from tallyframe.sources.tables import (
     ACCOUNT_COLUMNS, ACCOUNT_SCHEMA, ACCOUNTS, RETAIL_COLUMNS, RETAIL_ROWS, REVIEW_LINES,
@@ -45,23 +46,30 @@ def load_trips(trips: DataFrame, output_root: str | None = None) -> str:
     """Write distinct trips partitioned by pickup date, and rows without a
     pickup time to quarantine.  The distinct step shuffles on the record's
     columns; rows are then rebalanced by date, so that a large date is written
-    by as many tasks as its size asks for and small dates share one."""
+    by as many tasks as its size asks for and small dates share one.
+
+    The trips of one ``output_root`` are loaded once: a run after a stop
+    writes only the parts that are missing, and returns the same folder."""
     spark = trips.sparkSession
-    run = _run_dir(spark, "taxi_trips", output_root)
-    typed = typed_trips(trips)
-    (typed.hint("rebalance", "pickup_date").write.mode("errorifexists")
-     .partitionBy("pickup_date").parquet(f"{run}/table"))
-    trips.where(F.col("pickup_ts").isNull()).write.mode("errorifexists").parquet(f"{run}/quarantine")
-    return run
+    root = output_root or _run_dir(spark, "taxi_trips", None)
+    if newest_complete(spark, f"{root}/quarantine/*") is None:
+        bad = trips.where(F.col("pickup_ts").isNull())
+        bad.write.mode("errorifexists").parquet(new_run_dir(spark, "try", f"{root}/quarantine"))
+    if newest_complete(spark, f"{root}/table/*") is None:
+        (typed_trips(trips).hint("rebalance", "pickup_date").write.mode("errorifexists")
+         .partitionBy("pickup_date").parquet(new_run_dir(spark, "try", f"{root}/table")))
+    return root
 
 
 def read_trip_table(spark: SparkSession, run: str) -> DataFrame:
-    return spark.read.schema(TRIP_TABLE_SCHEMA).parquet(f"{run}/table").select(
+    return spark.read.schema(TRIP_TABLE_SCHEMA).parquet(newest_complete(spark, f"{run}/table/*")).select(
         *TRIP_COLUMNS, "pickup_date")
 
 
 def taxi_trips_load_job(spark, tables_dir):
-    run = load_trips(read_table(spark, tables_dir, TAXI_TRIPS))
+    """The trip table of the folder's present files, loaded once."""
+    trips = read_table(spark, tables_dir, TAXI_TRIPS)
+    run = load_trips(trips, shared_path(spark, "tables", f"taxi_trips-{files_key(trips)}"))
     return read_trip_table(spark, run)
 
 
@@ -187,6 +195,10 @@ def upsert_accounts(updates: DataFrame, table_dir: str | None, output_root: str
 
 
 def accounts_latest_job(spark, tables_dir):
+    """Merge the folder's account rows into its standing account table, a
+    new version of which is written; returns that version."""
     updates = with_table_order(read_table(spark, tables_dir, ACCOUNTS))
-    run = upsert_accounts(updates, None)
+    versions = shared_path(spark, "tables", f"accounts-{stable_key(tables_dir)}")
+    current = newest_complete(spark, f"{versions}/*/table")
+    run = upsert_accounts(updates, current and current.removesuffix("/table"), versions)
     return spark.read.schema(ACCOUNT_SCHEMA).parquet(f"{run}/table")

@@ -8,11 +8,11 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.plans import retail, reviews, taxi, transit
+from tallyframe.plans import accounts, retail, reviews, taxi, transit
 from tallyframe.sources.reports import write_report
 from tallyframe.sources.reviews import parse_review_lines
 from tallyframe.sources.tables import (
-    RETAIL_ROWS, REVIEW_LINES, STOP_TIMES, TAXI_TRIPS, read_table)
+    ACCOUNTS, PURCHASE_ORDERS, RETAIL_ROWS, REVIEW_LINES, STOP_TIMES, TAXI_TRIPS, read_table)
 
 # Report sentences per analysis, as (key template, value template); a
 # {name} is filled from the result column of that name, {name:.2f} with
@@ -24,11 +24,13 @@ SENTENCES = {
     "common_party_size_expected": ("2 Passenger is the most frequent", ""),
     "common_party_size_other": ("2 Passenger is not the most frequent, it is : {passenger_count} with {n_trips} times", ""),
     "peak_hours": ("From {hour} h during one hour ", "{n_trips} Taxis in activity"),
+    "top_pickup_zones": ("{n_trips}", "Demandes de taxis au départ de la zone : {zone}"),
     "busiest_days": ("{n_trips}", "Taxis à la date : {pickup_date}"),
     "top_payment_by_day": ("The {day} / Most used payment Method is : ", "{payment_method}"),
     "busiest_stops": ("The station : {stop_name} is served ", "{n} Times"),
     "stop_mode_counts": ("Stop : {stop_name} : ", "Nb Bus : {n_bus} Nb Trams : {n_tram}"),
-    "stop_traffic_levels": ("Pour la station : {stop_name}", "{hour}H{tram_part}{bus_part}"),
+    "stop_traffic_levels": ("Pour la station : {stop_name}:{hour_text}H", "{traffic}"),
+    "stop_hourly_profile": ("<Ligne{route},{hour}h,{n}>", ""),
     "most_active_reviewers": ("{reviewer_name} with ", "{n_reviews} Comments"),
     "reviews_per_month": ("In {month_name} : ", "{n_reviews} comments written"),
     "most_helpful_reviewers": ("AVG_Help_Rate : {score_out_of_10:.0f}/10", "{reviewer_name}"),
@@ -36,6 +38,7 @@ SENTENCES = {
     "unhappiest_reviewers": ("AVG rate : {avg_rating:.2f}", "{reviewer_name}"),
     "order_quantities": ("{order_id}", "Somme : {total_quantity} Nb Exemplaires Distincts : {n_lines}"),
     "top_customers_by_profit": ("{customer_name}", "{total_profit:.2f}"),
+    "customer_order_comments": ("{name}", "[{comment_list}]"),
 }
 
 _FIELD = re.compile(r"\{(\w+)(?::\.(\d+)f)?\}")
@@ -72,6 +75,7 @@ def render_trip_reports(trips: DataFrame) -> DataFrame:
             .unionByName(sentences("common_party_size", party.where(~F.col("is_expected")),
                                    "common_party_size_other"))
             .unionByName(sentences("peak_hours", taxi.peak_hours(trips)))
+            .unionByName(sentences("top_pickup_zones", taxi.top_pickup_zones(trips)))
             .unionByName(sentences("busiest_days", taxi.busiest_days(trips)))
             .unionByName(sentences("top_payment_by_day", taxi.top_payment_by_day(trips))))
 
@@ -79,12 +83,13 @@ def render_trip_reports(trips: DataFrame) -> DataFrame:
 def render_transit_reports(stop_times: DataFrame) -> DataFrame:
     """Sentences for the timetable analyses; a traffic level that is null
     (no departures) leaves its part out."""
-    optional = lambda label, level: F.when(level.isNotNull(), F.concat(F.lit(label), level)).otherwise(F.lit(""))
     levels = transit.stop_traffic_levels(stop_times).select(
-        "stop_name", "hour", optional(" Tram : ", F.col("tram_level")).alias("tram_part"),
-        optional(" Bus : ", F.col("bus_level")).alias("bus_part"))
+        "stop_name", F.lpad(F.col("hour").cast("string"), 2, "0").alias("hour_text"),
+        F.concat_ws("||", F.concat(F.lit("Tram traffic : "), "tram_level"),
+                    F.concat(F.lit("Bus traffic : "), "bus_level")).alias("traffic"))
     return (sentences("busiest_stops", transit.busiest_stops(stop_times))
             .unionByName(sentences("stop_mode_counts", transit.stop_mode_counts(stop_times)))
+            .unionByName(sentences("stop_hourly_profile", transit.stop_hourly_profile(stop_times)))
             .unionByName(sentences("stop_traffic_levels", levels)))
 
 
@@ -106,12 +111,21 @@ def render_retail_reports(rows: DataFrame) -> DataFrame:
             .unionByName(sentences("top_customers_by_profit", retail.top_customers_by_profit(rows))))
 
 
+def render_order_reports(accounts_table: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each customer's order comments as a bracketed list."""
+    listed = accounts.customer_order_comments(accounts_table, orders)
+    return sentences("customer_order_comments", listed.select(
+        "name", F.concat_ws(", ", "comments").alias("comment_list")))
+
+
 def render_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rendered report: (report, key, value) sentences."""
     return (render_trip_reports(read_table(spark, tables_dir, TAXI_TRIPS))
             .unionByName(render_transit_reports(read_table(spark, tables_dir, STOP_TIMES)))
             .unionByName(render_review_reports(parse_review_lines(read_table(spark, tables_dir, REVIEW_LINES))))
-            .unionByName(render_retail_reports(read_table(spark, tables_dir, RETAIL_ROWS))))
+            .unionByName(render_retail_reports(read_table(spark, tables_dir, RETAIL_ROWS)))
+            .unionByName(render_order_reports(read_table(spark, tables_dir, ACCOUNTS),
+                                              read_table(spark, tables_dir, PURCHASE_ORDERS))))
 
 
 def report_writer_job(spark: SparkSession, tables_dir: str) -> DataFrame:

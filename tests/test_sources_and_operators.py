@@ -128,6 +128,50 @@ def test_rendered_sentences(spark):
     assert tuple(got.first()) == ("Median 9.20 / mean null", "Ada with 3 Comments")
 
 
+def test_timetable_and_comment_sentences(spark):
+    from tallyframe.plans import reports
+    # Made-up departures and orders.
+    stops = spark.createDataFrame(
+        [("PÔLE CENTRAL", "1", 0, "07:10:00"), ("PÔLE CENTRAL", "9", 0, "07:20:00"), ("GARE", "9", 0, "18:00:00")],
+        "stop_name string, route_short_name string, direction_id int, departure_time string")
+    lines = {(r.report, r.key, r.value) for r in reports.render_transit_reports(stops).collect()}
+    assert {("stop_traffic_levels", "Pour la station : PÔLE CENTRAL:07H", "Tram traffic : Faible||Bus traffic : Faible"),
+            ("stop_traffic_levels", "Pour la station : GARE:18H", "Bus traffic : Faible"),
+            ("stop_hourly_profile", "<Ligne1,07h,1>", "")} <= lines
+    people = spark.createDataFrame([(1, "Ada")], "custkey long, name string")
+    orders = spark.createDataFrame([(1, "late"), (1, "blue")], "custkey long, comment string")
+    assert tuple(reports.render_order_reports(people, orders).first())[1:] == ("Ada", "[blue, late]")
+
+
+def test_trip_load_resumes_and_runs_once(spark, out_dir):
+    from tallyframe.plans.loads import load_trips, read_trip_table
+    from tallyframe.sources.standing import newest_complete
+    from tallyframe.sources.tables import TRIP_SCHEMA
+    import datetime
+    # Made-up trips: one twice, one without a pickup time.
+    trip = (1, datetime.datetime(2015, 1, 2, 3), *[None] * (len(TRIP_SCHEMA) - 2))
+    trips = spark.createDataFrame([trip, trip, (2, None, *trip[2:])], TRIP_SCHEMA)
+    # A stopped attempt: files without the mark of a completed write.
+    os.makedirs(f"{out_dir}/table/try-stopped/pickup_date=2015-01-02")
+    load_trips(trips, out_dir)
+    first = newest_complete(spark, f"{out_dir}/table/*")
+    load_trips(trips, out_dir)
+    assert newest_complete(spark, f"{out_dir}/table/*") == first
+    assert [r.vendor_id for r in read_trip_table(spark, out_dir).collect()] == [1]
+    assert spark.read.parquet(newest_complete(spark, f"{out_dir}/quarantine/*")).count() == 1
+
+
+def test_accounts_merge_into_the_standing_table(spark, out_dir):
+    from tallyframe.plans.loads import accounts_latest_job
+    from tallyframe.sources.tables import ACCOUNT_SCHEMA
+    # Made-up accounts: the second delivery replaces the first one's file.
+    for rows, want in (([(1, "old"), (2, "only")], {1: "old", 2: "only"}), ([(1, "new")], {1: "new", 2: "only"})):
+        full = [(*row, *[None] * (len(ACCOUNT_SCHEMA) - 2)) for row in rows]
+        spark.createDataFrame(full, ACCOUNT_SCHEMA).write.mode("overwrite").parquet(f"{out_dir}/accounts.parquet")
+        for _ in range(2):
+            assert {r.custkey: r.name for r in accounts_latest_job(spark, out_dir).collect()} == want
+
+
 def test_latest_version_follows_arrival_across_files(spark, out_dir):
     import time
     from tallyframe.operators.latest import latest_by_key, with_table_order
