@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.texts import read_documents, text_slices, words_in_worker
+from tallyframe.llm.texts import batches_of, read_documents, text_slices, words_in_worker
 from tallyframe.llm.word_cache import PieceIds, pieces_before_blanks
 from tallyframe.session import shared_root
 
@@ -205,7 +205,9 @@ def packed_documents(documents: DataFrame, tokenizer_dir: str | None = None) ->
     offset."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     pieces = token_pieces(documents, os.path.join(folder, "byte_bpe_50k.json"))
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    with batches_of(documents.sparkSession, "8m"):
+        return pack_pieces(pieces)
 
 
 def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ bounded size."""
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1_000_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _KEPT: dict[Any, Any] = {}
 _WORDS: dict[Any, Any] = {}
@@ -28,6 +30,19 @@ def fold_of(key: Column) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % 3
 
 
+@contextmanager
+def batches_of(spark: SparkSession, most: str) -> Iterator[None]:
+    """Jobs started inside send Python workers Arrow batches of about ``most``
+    bytes.  A worker and its executor each hold a whole batch and its result,
+    so long texts ask for less than the default."""
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+
+
 def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[list[str]]:
     """The texts of a batch in order, as lists of at most ``most_bytes``
     bytes each (a longer text is a list of its own).  Null reads as empty.
