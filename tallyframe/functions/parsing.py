@@ -16,6 +16,8 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^-?[0-9]+$"
 # Month/day/year with 1-2 digit month and day and a 2 or 4 digit year.
 MDY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})$"
+# yyyy-MM-dd HH:mm:ss.
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 # Hours, minutes and seconds of 1 or 2 digits each.
 HMS_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
 
@@ -57,6 +59,13 @@ def parse_mdy_date(c) -> Column:
     return F.when(t.rlike(MDY_PATTERN), F.try_to_date(text, "y-M-d"))
 
 
+def parse_timestamp(c) -> Column:
+    """Wall-clock timestamp (no zone) from yyyy-MM-dd HH:mm:ss text, blanks
+    trimmed; null unless it names a real day and time."""
+    t = F.trim(_col(c))
+    return F.when(t.rlike(TIMESTAMP_PATTERN), t.try_cast("timestamp_ntz"))
+
+
 def hms_parts(c, max_hour: int = 23):
     """(hour, minute, second) integer columns of h:m:s text with 1-2 digit
     parts, blanks trimmed; all null when the text is not such a time or

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.html import visible_line_text, visible_page_text
 from tallyframe.functions.words import words
+from tallyframe.operators.joins import with_one_row
 from tallyframe.sources.reports import write_report
 from tallyframe.sources.tables import TEXT_LINES, read_table
 
@@ -42,6 +43,20 @@ def word_frequencies(lines: DataFrame, min_length: int = 4, min_count: int = 3)
             .where(F.col("n") >= min_count))
 
 
+def page_word_index(lines: DataFrame, min_length: int = 4) -> DataFrame:
+    """Search index: a row per word and page that holds it, with how often,
+    the first line, the number of pages with the word, and its weight there
+    (the count times the log of all pages over those with the word)."""
+    found = lines.select("doc_name", "line_no", F.explode(words(visible_line_text("value"))).alias("word"))
+    postings = (found.where(F.length("word") >= min_length).groupBy("word", "doc_name")
+                .agg(F.count("*").alias("n"), F.min("line_no").alias("first_line_no")))
+    spread = postings.groupBy("word").agg(F.count("*").alias("n_pages"))
+    pages = lines.agg(F.count_distinct("doc_name").alias("_pages"))
+    return with_one_row(postings.join(spread, "word"), pages).select(
+        "word", "doc_name", "n", "first_line_no", "n_pages",
+        (F.col("n") * F.log(F.col("_pages") / F.col("n_pages"))).alias("weight"))
+
+
 def page_visible_text(lines: DataFrame) -> DataFrame:
     """Visible text of each page: its lines joined by newlines in line
     order, then stripped of markup with comments, scripts and styles
@@ -78,6 +93,10 @@ def line_tokens_job(spark, tables_dir):
     return line_tokens(_lines(spark, tables_dir))
 
 
+def page_word_index_job(spark, tables_dir):
+    return page_word_index(_lines(spark, tables_dir))
+
+
 def word_frequencies_job(spark, tables_dir):
     """Word frequencies, also written as word-tab-count lines to a new
     run-stamped folder."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -22,6 +22,24 @@ def typed(text, kind: str):
     return F.when(finite, value)
 
 
+def _quoted_text(spark: SparkSession, sep: str) -> DataFrameReader:
+    return (spark.read.option("sep", sep).option("header", "false").option("mode", "PERMISSIVE")
+            .option("escape", '"').option("multiLine", "true").option("lineSep", "\n")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
+
+
+def read_quoted_records(spark: SparkSession, path: str, columns: list[str], record: str, sep: str = ",") -> DataFrame:
+    """The fields of quoted text as text columns, and in column ``record``
+    each record as it stands in the file.  A missing field is null.
+
+    Spark keeps the source of a record that has too few fields, so one field
+    more than ``columns`` is asked for.  A file is read by one task, since a
+    quoted field may hold line breaks: large feeds come as many files."""
+    schema = ", ".join(f"`{name}` string" for name in [*columns, "_beyond", record])
+    return (_quoted_text(spark, sep).option("columnNameOfCorruptRecord", record).option("columnPruning", "false")
+            .schema(schema).csv(path).select(*columns, record))
+
+
 def read_delimited(spark: SparkSession, path: str, sep: str, fields: list, quoted: bool = True) -> DataFrame:
     """Typed table from comma, semicolon, pipe or tab separated text.
 
@@ -35,11 +53,7 @@ def read_delimited(spark: SparkSession, path: str, sep: str, fields: list, quote
     field may hold line breaks.  Text keeps its blanks, and an empty field is
     an empty string.  NaN and infinities are null."""
     if quoted:
-        schema = ", ".join(f"`{name}` string" for name, _ in fields)
-        raw = (spark.read.option("sep", sep).option("header", "false").option("mode", "PERMISSIVE")
-               .option("escape", '"').option("multiLine", "true").option("lineSep", "\n")
-               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-               .schema(schema).csv(path))
+        raw = _quoted_text(spark, sep).schema(", ".join(f"`{name}` string" for name, _ in fields)).csv(path)
         return raw.select(*[typed(F.coalesce(F.col(name), F.lit("")), t).alias(name) for name, t in fields])
     parts = F.split(F.col("value"), _quote_sep(sep), -1)
     return read_lines(spark, path).select(
