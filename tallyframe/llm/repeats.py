@@ -171,6 +171,10 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, content, ids, place = key[some], content[some], ids[some], place[some]
         order = np.lexsort((place, ids, content, key))
         key, content, ids, place = key[order], content[order], ids[order], place[order]
+        # Rows with equal id and text are one document: its runs count once.
+        new = np.append(True, (key[1:] != key[:-1]) | (content[1:] != content[:-1]) | (ids[1:] != ids[:-1])
+                        | (place[1:] != place[:-1]))[:len(key)]
+        key, content, ids, place = key[new], content[new], ids[new], place[new]
         new_key = np.append(True, key[1:] != key[:-1])[:len(key)]
         first = new_key | np.append(True, content[1:] != content[:-1])[:len(key)]
         group = np.cumsum(new_key) - 1
@@ -232,8 +236,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begins = np.cumsum(counts + STRING - 1) - (counts + STRING - 1)
         text = np.frombuffer(b"".join(windows), np.uint8)
         order, group = sort_suffixes(text, begins[owner] + inside, STRING)
-        age = np.empty(len(ids), np.int64)
-        age[np.lexsort((starts, marks, ids))] = np.arange(len(ids))
+        # Runs at the same place of equal rows are equally old.
+        by_age, age = np.lexsort((starts, marks, ids)), np.empty(len(ids), np.int64)
+        age[by_age] = np.cumsum(np.append(False, np.any([np.diff(x[by_age]) != 0 for x in (ids, marks, starts)], axis=0)))
         age = (age[owner] << 7 | inside)[order]
         heads = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
         repeated = np.zeros(len(owner), bool)

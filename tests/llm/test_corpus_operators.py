@@ -99,6 +99,22 @@ def test_repeats_match_brute_force(odd_documents, no_documents, monkeypatch, com
     assert repeats.remove_repeats(no_documents).count() == 0
 
 
+def assert_like_brute_force(spark, rows):
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeats.remove_repeats(df).collect()
+    expected = brute_repeats({-1 if key is None else key: text for key, text in rows})
+    assert len(found) == len(rows)
+    assert all(bytes(row.repeats.kept) == expected[-1 if row.doc_id is None else row.doc_id] for row in found)
+
+
+def test_a_repeated_row_keeps_text_found_nowhere_else(spark):
+    from tests.llm.conftest import prose
+
+    own, lone = prose(20, 80), prose(21, 80)
+    part = prose(22, 30) + own[50:300] + prose(23, 30)
+    assert_like_brute_force(spark, [(1, own), (1, own), (None, lone), (None, lone), (2, part), (2, part), (3, own)])
+
+
 def test_suffixes_are_sorted_and_grouped():
     draw = random.Random(1)
     for depth in (1, 8, 41, 100):
