@@ -163,8 +163,13 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_per_group(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of every near-duplicate group;
-    columns stay as they are.  Documents without a doc_id stay too."""
-    groups = near_duplicate_groups(documents)
-    repeated = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(repeated, "doc_id", "left_anti").select(documents.columns)
+    """One document of every near-duplicate group: that with the smallest
+    doc_id, or one without if the group has no other; columns stay as they
+    are.  Among rows with that doc_id, a hash of the row decides."""
+    columns = [F.col(f"`{c}`") for c in documents.columns]
+    # The hash passes over nulls, so where they stand is hashed as well.
+    content = F.xxhash64(*columns, *[column.isNull() for column in columns])
+    rows = documents.withColumn("_row", F.struct(F.col("doc_id").isNull(), "doc_id", content))
+    others = near_duplicate_groups(rows, "_row").where("_row != component_id").select("_row").distinct()
+    # Equal rows are dropped where they are read, before they come together.
+    return rows.dropDuplicates(["_row"]).join(others, "_row", "left_anti").select(columns)

@@ -207,6 +207,20 @@ def test_near_duplicates_match_all_pairs(spark, odd_documents, no_documents):
     assert simhash.near_duplicate_groups(no_documents).count() == 0
 
 
+def test_one_document_stays_of_every_group(spark, no_documents):
+    from tests.llm.conftest import prose
+
+    a, b, c, d = (prose(50 + i, 60) for i in range(4))
+    rows = [(5, a, "x"), (5, a, "x"), (5, a, "y"), (7, a, "x"), (None, a, "x"), (None, b, "x"), (None, b, "x"),
+            (None, c, "x"), (None, c, None), (9, d, "x"), (None, None, "x"), (None, None, "x")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = simhash.one_per_group(spark, df, "")
+    assert kept.columns == df.columns
+    found = [(row.doc_id, row.text) for row in kept.collect()]
+    assert len(found) == 5 and set(found) == {(5, a), (None, b), (None, c), (9, d), (None, None)}
+    assert simhash.one_per_group(spark, no_documents, "").count() == 0
+
+
 def test_toxicity_on_held_out_texts(spark, odd_documents, no_documents):
     from tests.llm.conftest import prose
 
