@@ -37,6 +37,8 @@ WIDTH = STRING - GRAM + 1
 SAMPLE_ROWS, COMMON_ROWS = 1_000, 15
 SLOT_BITS = 22
 COMMON = np.uint64(1) << np.uint64(63)
+# Stands in place of a run's smallest hash, which is never negative.
+COVERED = -1
 _A, _B = np.uint64(0x9FB21C651E98DF25), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -163,7 +165,7 @@ def _firsts(found: list[np.ndarray]) -> np.ndarray:
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare runs that share their smallest hash.  A run whose text was
-    there before is covered (hash 0); of the others, those that don't have
+    there before is ``COVERED``; of the others, those that don't have
     the hash to themselves keep it, for their text to be compared."""
     for key, content, ids, place in whole_groups(batches):
         same = key[1:] == key[:-1]
@@ -181,7 +183,7 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = np.bincount(group, first) if len(group) else np.empty(0)
         wanted = ~first | (texts[group] > 1)
         yield _batch(id=ids[wanted], mark=place[wanted] >> 39, place=place[wanted],
-                     key=np.where(first, key, 0)[wanted])
+                     key=np.where(first, key, COVERED)[wanted])
 
 
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,12 +196,12 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             raw = text.as_py().encode("utf-8", "surrogatepass")
             place, key = places.values.to_numpy(), hashes.values.to_numpy()
             first, length = place >> 7 & 0xFFFFFFFF, place & 127
-            for start, stop in _merged(first[key == 0], (first + length)[key == 0]):
+            for start, stop in _merged(first[key == COVERED], (first + length)[key == COVERED]):
                 keys.append(own.as_py() ^ start)
                 starts.append(start)
                 stops.append(stop)
                 windows.append(None)
-            for value, start, size in zip(*(x[key != 0].tolist() for x in (key, first, length))):
+            for value, start, size in zip(*(x[key != COVERED].tolist() for x in (key, first, length))):
                 keys.append(value)
                 starts.append(start)
                 stops.append(start + size)

@@ -115,6 +115,14 @@ def test_a_repeated_row_keeps_text_found_nowhere_else(spark):
     assert_like_brute_force(spark, [(1, own), (1, own), (None, lone), (None, lone), (2, part), (2, part), (3, own)])
 
 
+def test_text_around_nul_bytes_is_kept(spark):
+    from tests.llm.conftest import prose
+
+    # Made-up padding, as damaged files have it.
+    rows = [(i, prose(30 + i, 40) + "\0" * size + prose(40 + i, 40)) for i, size in enumerate((32, 32, 45, 300))]
+    assert_like_brute_force(spark, rows)
+
+
 def test_suffixes_are_sorted_and_grouped():
     draw = random.Random(1)
     for depth in (1, 8, 41, 100):
