@@ -11,7 +11,9 @@ all of them and not in one place:
 2. Runs with the same text are settled by their order alone.  Of runs that
    share the hash but not all of their text, Spark fetches the text and
    deals it out by hash, and the suffixes in each part are ordered by
-   deep-shallow sorting, which shows which strings are equal.
+   deep-shallow sorting, which shows which strings are equal.  Where more than
+   ``MOST_RUNS`` such runs share a hash, their strings are dealt out one by one,
+   by a hash of the whole string.
 3. Passages that a large share of documents hold would give a few hashes to
    too many runs.  Their 32-byte windows are found on a bounded sample and
    avoided as smallest hashes, so runs around such a passage spread by what
@@ -22,6 +24,7 @@ all of them and not in one place:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +40,9 @@ WIDTH = STRING - GRAM + 1
 SAMPLE_ROWS, COMMON_ROWS = 1_000, 15
 SLOT_BITS = 22
 COMMON = np.uint64(1) << np.uint64(63)
-# Stands in place of a run's smallest hash, which is never negative.
-COVERED = -1
+# These stand in place of a run's smallest hash, which is never negative.
+COVERED, DEALT = -1, -2
+MOST_RUNS = 10_000
 _A, _B = np.uint64(0x9FB21C651E98DF25), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -163,54 +167,57 @@ def _firsts(found: list[np.ndarray]) -> np.ndarray:
     return every[:, np.append(True, every[0][1:] != every[0][:-1])] if every.shape[1] else every
 
 
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _settle(most: int):
     """Compare runs that share their smallest hash.  A run whose text was
-    there before is ``COVERED``; of the others, those that don't have
-    the hash to themselves keep it, for their text to be compared."""
-    for key, content, ids, place in whole_groups(batches):
-        same = key[1:] == key[:-1]
-        some = np.append(False, same) | np.append(same, False)
-        key, content, ids, place = key[some], content[some], ids[some], place[some]
-        order = np.lexsort((place, ids, content, key))
-        key, content, ids, place = key[order], content[order], ids[order], place[order]
-        # Rows with equal id and text are one document: its runs count once.
-        new = np.append(True, (key[1:] != key[:-1]) | (content[1:] != content[:-1]) | (ids[1:] != ids[:-1])
-                        | (place[1:] != place[:-1]))[:len(key)]
-        key, content, ids, place = key[new], content[new], ids[new], place[new]
-        new_key = np.append(True, key[1:] != key[:-1])[:len(key)]
-        first = new_key | np.append(True, content[1:] != content[:-1])[:len(key)]
-        group = np.cumsum(new_key) - 1
-        texts = np.bincount(group, first) if len(group) else np.empty(0)
-        wanted = ~first | (texts[group] > 1)
-        yield _batch(id=ids[wanted], mark=place[wanted] >> 39, place=place[wanted],
-                     key=np.where(first, key, COVERED)[wanted])
+    there before is ``COVERED``; of the others, those that don't have the hash
+    to themselves keep it, for their text to be compared, or are ``DEALT``
+    where they are more than ``most``."""
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, content, ids, place in whole_groups(batches):
+            same = key[1:] == key[:-1]
+            some = np.append(False, same) | np.append(same, False)
+            key, content, ids, place = key[some], content[some], ids[some], place[some]
+            order = np.lexsort((place, ids, content, key))
+            key, content, ids, place = key[order], content[order], ids[order], place[order]
+            # Rows with equal id and text are one document: its runs count once.
+            new = np.append(True, (key[1:] != key[:-1]) | (content[1:] != content[:-1]) | (ids[1:] != ids[:-1])
+                            | (place[1:] != place[:-1]))[:len(key)]
+            key, content, ids, place = key[new], content[new], ids[new], place[new]
+            new_key = np.append(True, key[1:] != key[:-1])[:len(key)]
+            first = new_key | np.append(True, content[1:] != content[:-1])[:len(key)]
+            group = np.cumsum(new_key) - 1
+            texts = (np.bincount(group, first) if len(group) else np.empty(0))[group]
+            wanted = ~first | (texts > 1)
+            yield _batch(id=ids[wanted], mark=place[wanted] >> 39, place=place[wanted],
+                         key=np.where(first, np.where(texts > most, DEALT, key), COVERED)[wanted])
+    return settle
 
 
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text of the runs to compare, and the covered runs of each document
     joined to ranges."""
-    for batch in batches:
-        keys, ids, marks, starts, stops, windows = [], [], [], [], [], []
-        for own, mark, text, places, hashes in zip(*(batch.column(i) for i in range(3)), batch.column("places"),
-                                                   batch.column("keys")):
-            raw = text.as_py().encode("utf-8", "surrogatepass")
-            place, key = places.values.to_numpy(), hashes.values.to_numpy()
-            first, length = place >> 7 & 0xFFFFFFFF, place & 127
-            for start, stop in _merged(first[key == COVERED], (first + length)[key == COVERED]):
-                keys.append(own.as_py() ^ start)
-                starts.append(start)
-                stops.append(stop)
-                windows.append(None)
-            for value, start, size in zip(*(x[key != COVERED].tolist() for x in (key, first, length))):
-                keys.append(value)
-                starts.append(start)
-                stops.append(start + size)
-                windows.append(raw[start:start + size + STRING - 1])
-            ids += [own.as_py()] * (len(keys) - len(ids))
-            marks += [mark.as_py()] * (len(keys) - len(marks))
-        yield pa.RecordBatch.from_arrays(
-            [*(pa.array(values, pa.int64()) for values in (keys, ids, marks, starts, stops)),
-             pa.array(windows, pa.binary())], ["key", "id", "mark", "start", "stop", "window"])
+    rows = (row for batch in batches for row in _to_compare(batch))
+    types = [*[pa.int64()] * 5, pa.binary()]
+    while part := list(islice(rows, 20_000)):
+        yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*part), types)],
+                                         ["key", "id", "mark", "start", "stop", "window"])
+
+
+def _to_compare(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, int, int, bytes | None]]:
+    for own, mark, text, places, hashes in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2),
+                                               batch.column("places"), batch.column("keys")):
+        raw = text.as_py().encode("utf-8", "surrogatepass")
+        place, key = places.values.to_numpy(), hashes.values.to_numpy()
+        first, length = place >> 7 & 0xFFFFFFFF, place & 127
+        for start, stop in _merged(first[key == COVERED], (first + length)[key == COVERED]):
+            yield own ^ start, own, mark, start, stop, None
+        for value, start, size in zip(*(x[key != COVERED].tolist() for x in (key, first, length))):
+            if value != DEALT:
+                yield value, own, mark, start, start + size, raw[start:start + size + STRING - 1]
+                continue
+            for at in range(start, start + size):
+                string = raw[at:at + STRING]
+                yield xxhash.xxh3_64_intdigest(string) >> 1, own, mark, at, at + 1, string
 
 
 def _merged(starts: np.ndarray, stops: np.ndarray, gap: int = 0) -> list[tuple[int, int]]:
@@ -300,7 +307,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
         places = np.array([firsts[name].to_numpy() for name in ("string", "id", "place")])
     settled = (slim.mapInArrow(_runs(common), "key bigint, content bigint, id bigint, place bigint")
                .repartition("key").sortWithinPartitions("key")
-               .mapInArrow(_settle, "_id bigint, _mark bigint, place bigint, key bigint"))
+               .mapInArrow(_settle(MOST_RUNS), "_id bigint, _mark bigint, place bigint, key bigint"))
     by_document = settled.groupBy("_id", "_mark").agg(F.collect_list("place").alias("places"),
                                                       F.collect_list("key").alias("keys"))
     ranges = (base.join(by_document.hint("shuffle_hash"), ["_id", "_mark"])

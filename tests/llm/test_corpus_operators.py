@@ -123,6 +123,24 @@ def test_text_around_nul_bytes_is_kept(spark):
     assert_like_brute_force(spark, rows)
 
 
+def test_a_widespread_passage_is_dealt_out(spark, monkeypatch):
+    from tests.llm.conftest import prose
+
+    compare, shared = repeats._compare, prose(60, 40)
+    rows = [(i, prose(70 + i, 30) + shared + prose(90 + i, 30)) for i in range(12)]
+
+    def watched(batches):
+        batches, strings = list(batches), {}
+        for row in (row for batch in batches for row in batch.to_pylist() if row["window"] is not None):
+            strings[row["key"]] = strings.get(row["key"], 0) + row["stop"] - row["start"]
+        assert max(strings.values(), default=0) <= len(rows)
+        yield from compare(iter(batches))
+
+    monkeypatch.setattr(repeats, "MOST_RUNS", 1, raising=False)
+    monkeypatch.setattr(repeats, "_compare", watched)
+    assert_like_brute_force(spark, rows)
+
+
 def test_suffixes_are_sorted_and_grouped():
     draw = random.Random(1)
     for depth in (1, 8, 41, 100):
