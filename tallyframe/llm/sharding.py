@@ -14,11 +14,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from tallyframe.llm.texts import read_documents
-from tallyframe.session import shared_root
+from tallyframe.session import new_run_dir, shared_root
 
 SHARD_BYTES = 1 << 26
+SHARD_FILES = 8
 STEP_BITS = 12
 HASH_BITS = 60
 
@@ -100,9 +102,37 @@ def assign_shards(documents: DataFrame, keys: tuple[str, ...] = ("doc_id",), siz
         {name: F.col(f"_shard.{name}") for name in ("shard_id", "shard_depth", "shard_bytes")}).drop("_hash", "_shard")
 
 
+def row_size(rows: DataFrame) -> Column:
+    """Bytes of whole rows: strings and binary by their length, nested values
+    by their JSON text, others as 8."""
+    def size(field: StructField) -> Column:
+        column = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            return F.coalesce(F.octet_length(column), F.lit(0)).cast("bigint")
+        if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            return F.coalesce(F.octet_length(F.to_json(F.struct(column))), F.lit(0)).cast("bigint")
+        return F.lit(8).cast("bigint")
+    return sum((size(field) for field in rows.schema), F.lit(0).cast("bigint"))
+
+
+def write_shards(documents: DataFrame, keys: tuple[str, ...] = ("doc_id",), limit: int = SHARD_BYTES,
+                 output_root: str | None = None) -> DataFrame:
+    """Write whole rows as Parquet to a new folder, one subfolder
+    ``shard_id=N`` per shard, and return them as read from there.
+
+    Rows carry n_bytes (their own size), shard_depth and shard_bytes; columns
+    of these names are replaced.  A shard comes as up to ``SHARD_FILES``
+    files, so that several tasks write it."""
+    folder = new_run_dir(documents.sparkSession, "shards", output_root)
+    sized = documents.withColumn("n_bytes", row_size(documents.drop("n_bytes")))
+    shards = assign_shards(sized, keys, F.col("n_bytes"), limit)
+    part = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in documents.columns]), F.lit(SHARD_FILES))
+    shards.repartition("shard_id", part).write.partitionBy("shard_id").parquet(folder)
+    return documents.sparkSession.read.schema(shards.schema).parquet(folder)
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents dealt to shards of at most 64 MiB of text: doc_id,
-    n_bytes, shard_id, shard_depth, shard_bytes."""
-    documents = read_documents(spark, tables_dir).select("doc_id", F.coalesce(
-        F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"))
-    return assign_shards(documents, size=F.col("n_bytes"))
+    """All documents written to shards of at most 64 MiB: doc_id, n_bytes (of
+    the whole row), shard_id, shard_depth, shard_bytes."""
+    return write_shards(read_documents(spark, tables_dir)).select(
+        "doc_id", "n_bytes", "shard_id", "shard_depth", "shard_bytes")

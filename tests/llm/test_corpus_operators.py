@@ -211,6 +211,19 @@ def test_shards_keep_their_limit(spark, odd_documents, no_documents):
     assert sharding.assign_shards(no_documents).count() == 0
 
 
+def test_written_shards_hold_whole_rows(spark, no_documents, tmp_path):
+    # One key and one length: only the texts tell these rows apart.
+    rows = [(7, f"{i:050d}", "xx") for i in range(300)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    df.write.parquet(f"{tmp_path}/documents.parquet")
+    written = sharding.write_shards(df, limit=2000, output_root=f"{tmp_path}/out")
+    assert sorted(map(tuple, written.select(df.columns).collect())) == rows
+    sizes = written.groupBy("shard_id", "shard_bytes").agg(F.sum("n_bytes").alias("own")).collect()
+    assert len(sizes) > 8 and all(row.own == row.shard_bytes <= 2000 for row in sizes)
+    assert sharding.document_shards(spark, str(tmp_path)).agg(F.sum("n_bytes")).first()[0] == 300 * 60
+    assert sharding.write_shards(no_documents, output_root=f"{tmp_path}/out").count() == 0
+
+
 def test_near_duplicates_match_all_pairs(spark, odd_documents, no_documents):
     draw = random.Random(4)
     values = [draw.getrandbits(64) for _ in range(150)]
