@@ -18,14 +18,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.texts import kept_in_worker, read_documents, text_slices, words_in_worker
-from tallyframe.llm.word_cache import PieceIds, pieces_before_blanks
+from tallyframe.llm.word_cache import PieceIds
 
 BLANK = "▁"
 NO_PAIR = np.int64(1) << np.int64(31)
+DECODED_ROWS = 200
 
 codecs.register_error("replace_each_byte", lambda error: ("�" * (error.end - error.start), error.end))
 
@@ -79,7 +81,7 @@ class PieceMerger:
         np.minimum.at(best, keys // self.size, self.ranks[:-1])
         np.minimum.at(best, keys % self.size, self.ranks[:-1])
         ties = np.array([pairs[k][2] for k in keys.tolist()] + [True], bool)
-        self.at_once = (best[self.merged] > self.ranks) & ~ties
+        self.at_once = (best[self.merged] > self.ranks) & ~ties & (self.ranks < NO_PAIR)
         self._index(np.append(keys, -1))
         self.chars = np.full(0x110000, -1, np.int32)
         for piece, i in symbols.items():
@@ -113,17 +115,18 @@ class PieceMerger:
         return found
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words in one array, and where each word's ids end.
-        Each word stands for itself with a blank in front."""
-        text = "".join([BLANK + word.replace(" ", BLANK) for word in words])
+        """Ids of all words in one array, and where each word's ids end.  A
+        word has its blank in front."""
+        text = "".join(words).replace(" ", BLANK)
         codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-        owner = np.repeat(np.arange(len(words)), [len(word) + 1 for word in words])
+        owner = np.repeat(np.arange(len(words)), list(map(len, words)))
         symbols = self.chars[codes].astype(np.int64)
         unknown = symbols < 0
         symbols[unknown] = -1 - codes[unknown].astype(np.int64)
         done_symbols, done_owner = [], []
+        rank, pair = np.full(len(symbols), NO_PAIR), np.full(len(symbols), len(self.keys) - 1)
+        self._look_up(symbols, owner, rank, pair, np.arange(len(symbols)))
         while len(symbols):
-            rank, pair = self._pairs(symbols, owner)
             starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
             lengths = np.diff(np.append(starts, len(symbols)))
             first = np.minimum.reduceat((rank << 31) | np.arange(len(rank)), starts)
@@ -131,38 +134,43 @@ class PieceMerger:
             over = np.repeat(best == NO_PAIR, lengths)
             done_symbols.append(symbols[over])
             done_owner.append(owner[over])
-            take = np.zeros(len(symbols), bool)
+            take = (rank == np.repeat(best, lengths)) & self.at_once[pair]
             take[(first & (NO_PAIR - 1))[best < NO_PAIR]] = True
-            take |= (rank == np.repeat(best, lengths)) & self.at_once[pair] & (rank < NO_PAIR)
             places = np.flatnonzero(take)
             run = np.append(True, places[1:] != places[:-1] + 1) if len(places) else np.empty(0, bool)
             places = places[(places - places[run][np.cumsum(run) - 1]) % 2 == 0] if len(places) else places
             symbols[places] = self.merged[pair[places]]
             keep = ~over
             keep[places + 1] = False
-            symbols, owner = symbols[keep], owner[keep]
+            places = np.cumsum(keep)[places] - 1
+            symbols, owner, rank, pair = symbols[keep], owner[keep], rank[keep], pair[keep]
+            # Only pairs that hold a new symbol have changed.
+            self._look_up(symbols, owner, rank, pair, np.concatenate([places, places[places > 0] - 1]))
         return self._ids(np.concatenate(done_symbols), np.concatenate(done_owner), len(words))
 
-    def _pairs(self, symbols: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rank of the pair that starts at every symbol, and its place in the
-        pair table."""
-        rank, pair = np.full(len(symbols), NO_PAIR), np.zeros(len(symbols), np.int64)
-        if len(symbols) > 1:
-            same = (owner[1:] == owner[:-1]) & (symbols[1:] >= 0) & (symbols[:-1] >= 0)
-            at = np.flatnonzero(same)
-            keys = symbols[at] * self.size + symbols[at + 1]
-            rank[at] = self.ranks[place := self._find(keys)]
-            pair[at] = place
-        return rank, pair
+    def _look_up(self, symbols: np.ndarray, owner: np.ndarray, rank: np.ndarray, pair: np.ndarray,
+                 at: np.ndarray) -> None:
+        """Set the rank of the pairs that start at the places ``at``, and
+        where they stand in the pair table."""
+        rank[at], pair[at] = NO_PAIR, len(self.keys) - 1
+        at = at[at < len(symbols) - 1]
+        left, right = symbols[at], symbols[at + 1]
+        same = (owner[at] == owner[at + 1]) & (left >= 0) & (right >= 0)
+        at = at[same]
+        pair[at] = place = self._find(left[same] * self.size + right[same])
+        rank[at] = self.ranks[place]
 
     def _ids(self, symbols: np.ndarray, owner: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
         order = np.argsort(owner, kind="stable")
         symbols, owner = symbols[order], owner[order]
-        if (symbols < 0).any():
-            parts = [self.bytes[list(chr(-1 - s).encode("utf-8", "surrogatepass"))] if s < 0 else np.array([s])
-                     for s in symbols.tolist()]
-            owner = np.repeat(owner, list(map(len, parts)))
-            symbols = np.concatenate(parts)
+        unknown = symbols < 0
+        if unknown.any():
+            codes = -1 - symbols[unknown]
+            sizes = np.ones(len(symbols), np.int64)
+            sizes[unknown] = 1 + (codes[:, None] >= [0x80, 0x800, 0x10000]).sum(axis=1)
+            octets = codes.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass").encode("utf-8", "surrogatepass")
+            symbols, owner, unknown = (np.repeat(column, sizes) for column in (symbols, owner, unknown))
+            symbols[unknown] = self.bytes[np.frombuffer(octets, np.uint8)]
         return symbols, np.searchsorted(owner, np.arange(words), "right")
 
 
@@ -173,14 +181,13 @@ def encode_pieces(documents: DataFrame, vocabulary: PieceVocabulary, text: str =
     ``output`` is replaced."""
     def encode(texts: pa.Array) -> pa.Array:
         known = words_in_worker(("pieces", vocabulary.name), lambda: PieceIds(PieceMerger(vocabulary).encode))
-        found = []
-        for part in text_slices(texts):
-            words = [pieces_before_blanks(text) if text else [] for text in part]
-            known.learn([word for own in words for word in own])
-            found += map(known.join, words)
-        ends = np.cumsum([0] + [len(ids) // 4 for ids in found])
-        values = np.frombuffer(b"".join(found), "<i4")
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))
+        ids, sizes = [np.empty(0, np.uint32)], [np.zeros(1, np.int64)]
+        for part in text_slices(texts, 500_000):
+            values, ends = known.encode_texts(part, " ")
+            ids.append(values)
+            sizes.append(np.diff(ends, prepend=0))
+        ends = np.cumsum(np.concatenate(sizes))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).view(np.int32)))
     return documents.withColumn(output, F.arrow_udf(encode, "array<int>")(text))
 
 
@@ -190,22 +197,36 @@ def decode_pieces(encoded: DataFrame, vocabulary: PieceVocabulary, ids: str = "i
     unknown id gives " ⁇ ", bytes that form no character give U+FFFD each.  Null
     ids give an empty text; an id outside the vocabulary raises an error.  A
     column already named ``output`` is replaced."""
+    def table() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        kinds = zip(vocabulary.pieces, vocabulary.kinds)
+        raws = [bytes([int(piece[3:5], 16)]) if kind == "b" else b"" if kind == "c" else
+                " ⁇ ".encode() if kind == "u" else piece.replace(BLANK, " ").encode() for piece, kind in kinds]
+        sizes = np.array(list(map(len, raws)))
+        return np.frombuffer(b"".join(raws), np.uint8), np.cumsum(sizes) - sizes, sizes
+
+    blank = np.array([kind == "n" and piece.startswith(BLANK) for piece, kind in zip(vocabulary.pieces, vocabulary.kinds)])
+    control = np.array([kind == "c" for kind in vocabulary.kinds])
+
     def decode(batch: pa.Array) -> pa.Array:
-        def table() -> list[bytes]:
-            kinds = zip(vocabulary.pieces, vocabulary.kinds)
-            return [bytes([int(piece[3:5], 16)]) if kind == "b" else b"" if kind == "c" else
-                    " ⁇ ".encode() if kind == "u" else piece.replace(BLANK, " ").encode()
-                    for piece, kind in kinds]
-        raw = kept_in_worker(("piece bytes", vocabulary.name), table)
+        octets, first, size = kept_in_worker(("piece bytes", vocabulary.name), table)
         texts = []
-        for row in range(len(batch)):
-            own = batch[row].values
-            own = [] if own is None else own.to_numpy(zero_copy_only=False).tolist()
-            if own and min(own) < 0:
+        for at in range(0, len(batch), DECODED_ROWS):
+            part = batch.slice(at, DECODED_ROWS)
+            own = part.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+            if len(own) and own.min() < 0:
                 raise ValueError("a token id is negative")
-            joined = b"".join(map(raw.__getitem__, own))
-            first = next((vocabulary.pieces[i] for i in own if vocabulary.kinds[i] != "c"), "")
-            texts.append(joined[first.startswith(BLANK):].decode("utf-8", "replace_each_byte"))
+            sizes = size[own]
+            ends = np.cumsum(sizes)
+            joined = octets[np.repeat(first[own] - ends + sizes, sizes) + np.arange(sizes.sum())].tobytes()
+            stops = np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy().astype(np.int64))
+            starts = np.append(0, stops[:-1])
+            # The blank that was put in front goes, behind control ids too.
+            said = np.append(np.flatnonzero(~control[own]), len(own))
+            begins = said[np.searchsorted(said, starts)]
+            drop = (begins < stops) & blank[own[np.minimum(begins, len(own) - 1)]] if len(own) else starts < 0
+            cuts = np.append(0, ends)
+            texts += [joined[a:b].decode("utf-8", "replace_each_byte")
+                      for a, b in zip((cuts[starts] + drop).tolist(), cuts[stops].tolist())]
         return pa.array(texts, pa.string())
     return encoded.withColumn(output, F.arrow_udf(decode, "string")(ids))
 
