@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyframe.llm.byte_pairs import byte_encoder
 from tallyframe.llm.texts import batches_of, read_documents, text_slices, words_in_worker
-from tallyframe.llm.word_cache import PieceIds, pieces_before_blanks
+from tallyframe.llm.word_cache import PieceIds
 from tallyframe.session import shared_root
 
 WINDOW = 2048
@@ -154,40 +155,26 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = WIND
     """Tokenize whole texts and cut them into pieces of at most ``capacity``
     tokens.
 
-    A text's ids are those of the byte-level BPE in ``tokenizer_file``
-    (strings of its special tokens count as text), then ``end_id``.  A null
+    A text's ids are those that the tokenizers library gives for the
+    byte-level BPE in ``tokenizer_file``, then ``end_id``.  A null
     text reads as empty and gives one piece with ``end_id`` alone.  Returns
     ``key``, start, length, ids (little-endian unsigned 32-bit numbers) and
     doc_tokens."""
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     name = zlib.crc32(definition.encode())
-
-    def make():
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
-
-        def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            found = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-            return np.array([i for ids in found for i in ids], np.int64), np.cumsum(list(map(len, found)))
-        return PieceIds(encode)
-
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(texts: pa.Array) -> pa.Array:
-        known = words_in_worker(("byte pieces", name), make)
+        known = words_in_worker(("byte pieces", name), lambda: PieceIds(byte_encoder(definition)))
         done = [_cut_rows([])]
-        for part in text_slices(texts):
-            pieces = [pieces_before_blanks(text) for text in part]
-            pieces = [own[:1] + [" " + piece for piece in own[1:]] for own in pieces]
-            known.learn([piece for own in pieces for piece in own])
+        for part in text_slices(texts, 500_000):
+            ids, ends = known.encode_texts(part)
+            raw, stops = ids.astype("<u4").tobytes(), (4 * ends).tolist()
             rows = []
-            for own in pieces:
-                ids = known.join(own) + end
-                rows.append([ids[at:at + 4 * capacity] for at in range(0, len(ids), 4 * capacity)])
+            for start, stop in zip([0, *stops], stops):
+                own = raw[start:stop] + end
+                rows.append([own[at:at + 4 * capacity] for at in range(0, len(own), 4 * capacity)])
             done.append(_cut_rows(rows))
         return pa.concat_arrays(done)
 

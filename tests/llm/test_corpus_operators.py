@@ -14,12 +14,22 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm import (language, order_minhash, packing, piece_codec, quality, repeats, sharding, simhash,
                             toxicity, url_filter)
+from tallyframe.llm.byte_pairs import byte_encoder
 from tallyframe.llm.deep_shallow import sort_suffixes
+from tallyframe.llm.word_cache import PieceIds
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR")
 with_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
 
 
+def odd_texts(seed):
+    """Made-up texts of odd characters, blanks and special tokens."""
+    draw = random.Random(seed)
+    parts = ["a", "the", "ing", " ", "   ", "\n", "\t", "é", "漢", "🎉", "▁", "<s>", "\0", "aaaa", "==", "\xa0", "12",
+             "<|endoftext|>", "'s", "\u3000"]
+    return ["".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(1500)]
+
+
 def distinct_texts(df):
     return {row.doc_id: row.text or "" for row in df.collect()}
 
@@ -62,6 +72,22 @@ def test_packing_places_every_token_once(spark, odd_documents, no_documents):
     assert packing.pack_pieces(packing.token_pieces(no_documents, file)).count() == 0
 
 
+@with_tokenizers
+def test_byte_pairs_match_the_library():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
+    with open(file, encoding="utf-8") as lines:
+        definition = lines.read()
+    library, known = Tokenizer.from_str(definition), PieceIds(byte_encoder(definition), most=300)
+    texts = [*odd_texts(6), "a" + " " * 120_000 + "b" + "\n" * 60_000, "long" * 20_000]
+    for at in range(0, len(texts), 100):
+        part = texts[at:at + 100]
+        ids, ends = known.encode_texts(part)
+        for text, start, end in zip(part, [0, *ends], ends):
+            assert ids[start:end].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_quality_ledger_and_ablation(spark, odd_documents):
     text = "a b c a b c\n\nsame line\nsame line\n#x"
     df = spark.createDataFrame([(1, text, "old"), (2, None, "old")], "doc_id long, text string, quality string")
@@ -280,11 +306,11 @@ def test_pieces_match_the_library(spark, odd_documents, no_documents):
 
     file = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     library, vocabulary = sentencepiece.SentencePieceProcessor(model_file=file), piece_codec.load_vocabulary(file)
-    merger, draw = piece_codec.PieceMerger(vocabulary), random.Random(5)
-    parts = ["a", "the", "ing", " ", "   ", "\n", "\t", "é", "漢", "🎉", "▁", "<s>", "\0", "aaaa", "==", "\xa0", "12"]
-    for _ in range(1500):
-        text = "".join(draw.choices(parts, k=draw.randint(1, 14)))
-        assert merger.encode(piece_codec.pieces_before_blanks(text))[0].tolist() == library.encode(text)
+    texts = odd_texts(5)
+    # So few kept pieces that most are forgotten again.
+    ids, ends = PieceIds(piece_codec.PieceMerger(vocabulary).encode, most=300).encode_texts(texts, " ")
+    for text, start, end in zip(texts, [0, *ends], ends):
+        assert ids[start:end].tolist() == library.encode(text)
     rows = piece_codec.decode_pieces(piece_codec.encode_pieces(odd_documents, vocabulary), vocabulary).collect()
     for row in rows:
         assert row.ids == library.encode(row.text or "") and row.decoded == library.decode(row.ids)
