@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tallyframe.llm import (language, order_minhash, packing, piece_codec, quality, repeats, sharding, simhash,
+from tallyframe.llm import (language, lattice, order_minhash, packing, piece_codec, quality, repeats, sharding, simhash,
                             toxicity, url_filter)
 from tallyframe.llm.byte_pairs import byte_encoder
 from tallyframe.llm.deep_shallow import sort_suffixes
@@ -315,3 +315,48 @@ def test_pieces_match_the_library(spark, odd_documents, no_documents):
     for row in rows:
         assert row.ids == library.encode(row.text or "") and row.decoded == library.decode(row.ids)
     assert piece_codec.encode_pieces(no_documents, vocabulary).count() == 0
+
+
+def made_up_vectors():
+    """Pairs at a known cosine, exact copies, a tight and a loose group."""
+    draw, rows = np.random.default_rng(1), []
+    for cosine in (0.9301, 0.95, 0.97, 0.99):
+        for _ in range(50):
+            a, b = np.linalg.qr(draw.normal(size=(24, 2)))[0].T
+            rows += [a, 3 * (cosine * a + (1 - cosine ** 2) ** 0.5 * b)]
+    for wide in (0, 0.02, 0.07):
+        rows += [rows[0] + wide * draw.normal(size=24) for _ in range(150)]
+    return np.array(rows)
+
+
+def test_embedding_links_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(lattice, "BLOCK_ROWS", 60)
+    vectors = made_up_vectors()
+    odd = [(9000, None, 0), (9001, [0.0] * 24, 0), (9002, [float("nan")] * 24, 0), (9003, [None] * 24, 0),
+           (9004, [1.0], 0), (9005, vectors[0].tolist(), None), (9006, [], 0), (9007, vectors[0].tolist(), 1)]
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)] + odd,
+                               "vec_id long, embedding array<double>, label int")
+    rows = {row.vec_id: row for row in lattice.near_embeddings(df).collect()}
+    assert len(rows) == len(vectors) + len(odd)
+    assert all(tuple(rows[key]) == (key, 0, key, True) for key, _, _ in odd)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    found = np.array([rows[i].n_links for i in range(len(vectors))])
+    assert (found <= true).all() and found.sum() >= 0.95 * true.sum()
+    assert found[:400].sum() >= 0.9 * true[:400].sum()
+    groups = {}
+    for row in rows.values():
+        groups.setdefault(row.component_id, []).append(row)
+        assert row.kept == (row.vec_id == row.component_id)
+    assert all(min(row.vec_id for row in own) == key for key, own in groups.items())
+    assert lattice.near_embeddings(df.limit(0)).count() == 0
+
+
+def test_lattice_points_are_the_nearest():
+    steps = lattice.minimal_vectors()
+    x = np.random.default_rng(2).normal(size=(500, 8)) * 3
+    point = lattice.nearest_lattice_point(x)
+    assert len(steps) == 240 and np.allclose((steps ** 2).sum(axis=1), 2)
+    assert (np.allclose(2 * point, np.rint(2 * point)) and (point.sum(axis=1) % 2 == 0).all())
+    best = ((x - point) ** 2).sum(axis=1)
+    assert (((x[:, None] - point[:, None] - steps) ** 2).sum(axis=2).min(axis=1) >= best - 1e-9).all()
