@@ -6,14 +6,16 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tallyframe.llm import (language, lattice, order_minhash, packing, piece_codec, quality, repeats, sharding, simhash,
-                            toxicity, url_filter)
+from tallyframe.llm import (language, lattice, order_minhash, packing, phrases, piece_codec, quality, repeats, sharding,
+                            simhash, toxicity, url_filter)
 from tallyframe.llm.byte_pairs import byte_encoder
 from tallyframe.llm.deep_shallow import sort_suffixes
 from tallyframe.llm.word_cache import PieceIds
@@ -360,3 +362,43 @@ def test_lattice_points_are_the_nearest():
     assert (np.allclose(2 * point, np.rint(2 * point)) and (point.sum(axis=1) % 2 == 0).all())
     best = ((x - point) ** 2).sum(axis=1)
     assert (((x[:, None] - point[:, None] - steps) ** 2).sum(axis=2).min(axis=1) >= best - 1e-9).all()
+
+
+def brute_collocations(rows, least):
+    """Counts every phrase of every text in plain Python."""
+    found, texts = [], {}
+    for text, language in rows:
+        texts.setdefault(language or "und", []).append(text or "")
+    for language, own in texts.items():
+        counts, total = Counter(), 0
+        for text in own:
+            lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in text)
+            for piece in re.split(r"[.,;:!?\n-\r]", lower):
+                words = tuple(re.findall(r"[^ \t]+", piece))
+                total += len(words)
+                counts.update(words[i:i + k] for k in range(1, 6) for i in range(len(words) - k + 1))
+        frequent = {phrase: n for phrase, n in counts.items() if len(phrase) > 1 and n >= least}
+        inside = {phrase[i:j] for phrase, n in frequent.items() for i in range(len(phrase))
+                  for j in range(i + 2, len(phrase) + 1) if j - i < len(phrase) and n >= frequent[phrase[i:j]]}
+        scored = []
+        for phrase in frequent.keys() - inside:
+            a = frequent[phrase]
+            score, cut = min((1000 * a * total // (counts[phrase[:k]] * counts[phrase[k:]]), k)
+                             for k in range(1, len(phrase)))
+            scored.append((-score, -a, " ".join(phrase).encode(), counts[phrase[:cut]], counts[phrase[cut:]]))
+        found += [(language, rank, phrase.decode(), -a, left, right, total, -score)
+                  for rank, (score, a, phrase, left, right) in enumerate(sorted(scored), 1)]
+    return sorted(found)
+
+
+@pytest.mark.parametrize("trie_phrases", [1_000_000, 20])
+def test_collocations_match_brute_force(spark, odd_documents, monkeypatch, trie_phrases):
+    monkeypatch.setattr(phrases, "TRIE_PHRASES", trie_phrases)
+    draw = random.Random(8)
+    words = ["New", "york", "city", "de", "la", "os", "x.y", "é", "a\tb", "漢\xa0字", "end!\n", "en", "es", "w" * 70]
+    rows = [(" ".join(draw.choices(words, [9, 8, 7, 6, 5, 4, 3, 2, 2, 2, 2, 2, 2, 1], k=draw.randint(0, 80))),
+             draw.choice(["en", "es", None])) for _ in range(200)]
+    rows += [("one two three four five six " * 3, "en")] * 10 + [(None, "en"), (" ", None), ("...", "xx")]
+    df = spark.createDataFrame([(*row, "x") for row in rows], "text string, lang string, word string")
+    assert sorted(map(tuple, phrases.collocations(df, least=15).collect())) == brute_collocations(rows, 15)
+    assert phrases.collocations(odd_documents.limit(0)).count() == 0
