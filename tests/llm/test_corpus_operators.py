@@ -4,6 +4,7 @@ or held-out accuracy, on rows that the tests make up."""
 from __future__ import annotations
 
 import itertools
+import math
 import os
 import random
 import re
@@ -14,8 +15,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tallyframe.llm import (language, lattice, order_minhash, packing, phrases, piece_codec, quality, repeats, sharding,
-                            simhash, toxicity, url_filter)
+from tallyframe.llm import (language, lattice, lexical_search, order_minhash, packing, phrases, piece_codec, quality,
+                            repeats, sharding, simhash, toxicity, url_filter)
 from tallyframe.llm.byte_pairs import byte_encoder
 from tallyframe.llm.deep_shallow import sort_suffixes
 from tallyframe.llm.word_cache import PieceIds
@@ -402,3 +403,40 @@ def test_collocations_match_brute_force(spark, odd_documents, monkeypatch, trie_
     df = spark.createDataFrame([(*row, "x") for row in rows], "text string, lang string, word string")
     assert sorted(map(tuple, phrases.collocations(df, least=15).collect())) == brute_collocations(rows, 15)
     assert phrases.collocations(odd_documents.limit(0)).count() == 0
+
+
+def brute_ranking(documents, items):
+    """Scores every document for every item in plain Python."""
+    counts = {key: Counter(re.findall(r"[0-9a-z\x80-\U0010ffff]+", "".join(
+        c.lower() if "A" <= c <= "Z" else c for c in text or ""))) for key, text in [*documents, *items]}
+    held = {key: counts[key] for key, _ in documents if counts[key]}
+    total, length = len(held), sum(map(Counter.total, held.values()))
+    holders = Counter(term for terms in held.values() for term in terms)
+    rows = []
+    for item, _ in items:
+        scored = []
+        for key, terms in held.items():
+            m = 75 + 25 * terms.total() * total // length
+            score = sum(times * math.floor(1000 * math.log((2 * total + 2) / (2 * holders[term] + 1)))
+                        * (10 ** 9 * terms[term] // (1000 * terms[term] + 12 * m))
+                        for term, times in counts[item].items() if terms[term])
+            scored.append((-score, key))
+        rows += [(item, rank, key, -score) for rank, (score, key) in enumerate(sorted(scored)[:20], 1) if score]
+    return sorted(rows)
+
+
+def test_search_matches_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(lexical_search, "ITEMS_AT_ONCE", 7)
+    monkeypatch.setattr(lexical_search, "BLOCK_ROWS", 50)
+    draw = random.Random(9)
+    words = [f"w{i}" for i in range(150)] + ["É", "x-y", "THE", "a_b", "漢\xa0字", "7"] * 4
+    documents = [(i, " ".join(draw.choices(words, k=draw.randint(0, 60)))) for i in range(600)]
+    documents += [(i + 600, documents[0][1]) for i in range(40)] + [(700, None), (701, "..."), (702, "the " * 5000)]
+    items = [(-1 - i, " ".join(draw.choices(words, k=n))) for i, n in enumerate([3, 0, 1, 30, 90, 10, 20, 5, 8, 2])]
+    items += [(-20, None), (-21, documents[0][1]), (-22, "unseen words")]
+    df = spark.createDataFrame([(*row, 1) for row in documents], "doc_id long, text string, score int").repartition(3)
+    asked = spark.createDataFrame([*items, items[0]], "item_id long, text string")
+    found = sorted(map(tuple, lexical_search.rank_documents(df, asked).collect()))
+    assert found == brute_ranking(documents, items)
+    assert lexical_search.rank_documents(df.limit(0), asked).count() == 0
+    assert lexical_search.rank_documents(df, asked.limit(0)).count() == 0
