@@ -1,10 +1,10 @@
 """Phrases whose words occur together more often than chance.
 
 Phrases grow by a word at a time.  A phrase can only reach the least count if
-its beginning and its last word do, so the frequent phrases of one length are
-put into double-array tries and sent to all tasks.  There numpy walks the
+it does without its last word and without its first, so the frequent phrases of
+one length are put into double-array tries and sent to all tasks.  There numpy walks the
 tries from every position of the texts at once, a level at a time; where a walk
-ends in an accepting state, the phrase and the next word are a candidate.  Tasks
+ends in an accepting state, the phrase and the next word may be a candidate.  Tasks
 count their candidates and Spark adds the counts up.
 
 Texts are encoded once, as arrays of 64-bit word hashes in which rare words and
@@ -103,6 +103,23 @@ def encode_texts(documents: DataFrame, frequent: np.ndarray, text: str = "text",
     return rows.mapInArrow(encode, "words binary")
 
 
+def _phrase_hashes(words: np.ndarray) -> np.ndarray:
+    """A number for each row of word hashes."""
+    hashes = np.zeros(len(words), np.uint64)
+    for place in range(words.shape[1]):
+        hashes = (hashes ^ words[:, place]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(31)
+    return hashes
+
+
+def phrase_filter(phrases: np.ndarray, bits: np.ndarray | None = None) -> np.ndarray:
+    """The same filter for phrases; adds to ``bits`` if given."""
+    bits = np.zeros(1 << FILTER_BITS - 6, np.uint64) if bits is None else bits
+    slots = _phrase_hashes(phrases) >> np.uint64(64 - FILTER_BITS)
+    np.bitwise_or.at(bits, slots >> np.uint64(6), np.uint64(1) << (slots & np.uint64(63)))
+    return bits
+
+
 def _passes(words: np.ndarray, bits: np.ndarray) -> np.ndarray:
     slots = words >> np.uint64(64 - FILTER_BITS)
     return (bits[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
@@ -174,15 +191,17 @@ def _counted(phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return phrases[starts], np.diff(np.append(starts, len(phrases)))
 
 
-def extended_phrases(encoded: DataFrame, length: int, trie: DoubleArrayTrie | None, least: int = LEAST) -> DataFrame:
-    """Phrases of ``length`` words that occur at least ``least`` times and
-    begin with a phrase of the trie (none: with any frequent word).  Returns
-    words, an array of hashes, and n."""
+def extended_phrases(encoded: DataFrame, length: int, least: int = LEAST, trie: DoubleArrayTrie | None = None,
+                     endings: np.ndarray | None = None) -> DataFrame:
+    """Phrases of ``length`` words that occur at least ``least`` times, begin
+    with a phrase of the trie and pass the filter ``endings`` without their
+    first word.  Returns words, an array of hashes, and n."""
     names = [f"w{place}" for place in range(length)]
-    sent = encoded.sparkSession.sparkContext.broadcast(trie)
+    sent = encoded.sparkSession.sparkContext.broadcast((trie, endings))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
+        trie, endings = sent.value
 
         def flush() -> pa.RecordBatch:
             phrases, times = _counted(np.concatenate(held))
@@ -192,11 +211,14 @@ def extended_phrases(encoded: DataFrame, length: int, trie: DoubleArrayTrie | No
         for batch in batches:
             for raw in batch.column(0):
                 words = np.frombuffer(raw.as_buffer(), np.uint64)
-                at = np.arange(len(words)) if sent.value is None else sent.value.accepted(words, length - 1)
+                at = np.arange(len(words)) if trie is None else trie.accepted(words, length - 1)
                 at = at[at + length <= len(words)]
                 at = at[(words[at] != 0) & (words[at + length - 1] != 0)]
-                if len(at):
-                    held.append(words[at[:, None] + np.arange(length)])
+                phrases = words[at[:, None] + np.arange(length)]
+                if endings is not None:
+                    phrases = phrases[_passes(_phrase_hashes(phrases[:, 1:]), endings)]
+                if len(phrases):
+                    held.append(phrases)
                 if sum(map(len, held)) > COUNTED_AT_ONCE:
                     yield flush()
         if held:
@@ -209,16 +231,18 @@ def extended_phrases(encoded: DataFrame, length: int, trie: DoubleArrayTrie | No
 def frequent_phrases(encoded: DataFrame, least: int = LEAST, longest: int = LONGEST) -> DataFrame:
     """All phrases of 2 to ``longest`` words that occur at least ``least``
     times: words, n."""
-    found = [extended_phrases(encoded, 2, None, least).checkpoint()]
+    found = [extended_phrases(encoded, 2, least).checkpoint()]
     for length in range(3, longest + 1):
         before = found[-1]
         tries = max(1, -(-before.count() // TRIE_PHRASES))
-        parts = []
-        for number in range(tries):
+
+        def part(number: int) -> np.ndarray:
             own = before.where(F.pmod(F.xxhash64("words"), F.lit(tries)) == number).select("words").toArrow()["words"]
-            if len(own):
-                phrases = own.combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, length - 1)
-                parts.append(extended_phrases(encoded, length, DoubleArrayTrie(phrases), least).checkpoint())
+            return own.combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, length - 1)
+
+        endings = reduce(lambda bits, number: phrase_filter(part(number), bits), range(tries), None)
+        parts = [extended_phrases(encoded, length, least, DoubleArrayTrie(phrases), endings).checkpoint()
+                 for phrases in map(part, range(tries)) if len(phrases)]
         if not parts:
             break
         found.append(reduce(DataFrame.union, parts))
