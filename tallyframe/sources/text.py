@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -22,22 +22,51 @@ def typed(text, kind: str):
     return F.when(finite, value)
 
 
-def _quoted_text(spark: SparkSession, sep: str) -> DataFrameReader:
-    return (spark.read.option("sep", sep).option("header", "false").option("mode", "PERMISSIVE")
-            .option("escape", '"').option("multiLine", "true").option("lineSep", "\n")
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
+def quoted_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records (``record``) of text in which a quoted field may hold line
+    breaks, each as it stands in its file, read by as many tasks as the files
+    have blocks.
+
+    A record ends at a line end with an even number of double quotes before it
+    in the file.  The quotes of each block are counted first, so every block
+    knows whether it begins inside a field; lines that go on with a record of
+    an earlier block are joined to it.  Double quotes must therefore only stand
+    around fields and, doubled, inside them.  Empty records are left out."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        quotes.alias("quotes"))
+    earlier_blocks = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file", "block").agg(F.sum("quotes").alias("own")).select(
+        "file", "block", F.coalesce(F.sum("own").over(earlier_blocks), F.lit(0)).alias("before"))
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    earlier_lines = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    placed = (lines.withColumn("line", F.monotonically_increasing_id()).join(blocks, ["file", "block"])
+              .withColumn("begins", (F.col("before") + F.coalesce(F.sum("quotes").over(earlier_lines), F.lit(0))) % 2 == 0)
+              .withColumn("number", F.count_if("begins").over(in_block)))
+    whole = F.col("begins") & (F.col("quotes") % 2 == 0)
+    last = placed.groupBy("file", "block").agg(F.max("number").alias("number"))
+    open_record = F.last(F.when(F.col("number") > 0, F.struct("block", "number")), ignorenulls=True).over(earlier_blocks)
+    carried = last.select("file", "block", open_record.alias("carried"))
+    parts = placed.where(~whole).join(carried, ["file", "block"]).withColumn(
+        "record_id", F.when(F.col("number") > 0, F.struct("block", "number")).otherwise(F.col("carried")))
+    joined = parts.groupBy("file", "record_id").agg(
+        F.array_sort(F.collect_list(F.struct("block", "line", "value"))).alias("lines")).select(
+        F.array_join(F.transform("lines", lambda line: line["value"]), "\n").alias("record"))
+    return placed.where(whole).select(F.col("value").alias("record")).union(joined).where("record != ''")
+
+
+def _quoted_fields(columns: list[str], sep: str) -> Column:
+    options = {"sep": sep, "escape": '"', "multiLine": "true", "lineSep": "\n", "maxCharsPerColumn": "-1",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    return F.from_csv("record", ", ".join(f"`{name}` string" for name in columns), options)
 
 
 def read_quoted_records(spark: SparkSession, path: str, columns: list[str], record: str, sep: str = ",") -> DataFrame:
     """The fields of quoted text as text columns, and in column ``record``
-    each record as it stands in the file.  A missing field is null.
-
-    Spark keeps the source of a record that has too few fields, so one field
-    more than ``columns`` is asked for.  A file is read by one task, since a
-    quoted field may hold line breaks: large feeds come as many files."""
-    schema = ", ".join(f"`{name}` string" for name in [*columns, "_beyond", record])
-    return (_quoted_text(spark, sep).option("columnNameOfCorruptRecord", record).option("columnPruning", "false")
-            .schema(schema).csv(path).select(*columns, record))
+    each record as it stands in the file.  A missing field is null."""
+    fields = quoted_records(spark, path).select(_quoted_fields(columns, sep).alias("fields"), F.col("record").alias(record))
+    return fields.select("fields.*", record)
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str, fields: list, quoted: bool = True) -> DataFrame:
@@ -53,7 +82,7 @@ def read_delimited(spark: SparkSession, path: str, sep: str, fields: list, quote
     field may hold line breaks.  Text keeps its blanks, and an empty field is
     an empty string.  NaN and infinities are null."""
     if quoted:
-        raw = _quoted_text(spark, sep).schema(", ".join(f"`{name}` string" for name, _ in fields)).csv(path)
+        raw = read_quoted_records(spark, path, [name for name, _ in fields], "_record", sep)
         return raw.select(*[typed(F.coalesce(F.col(name), F.lit("")), t).alias(name) for name, t in fields])
     parts = F.split(F.col("value"), _quote_sep(sep), -1)
     return read_lines(spark, path).select(

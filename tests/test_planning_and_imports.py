@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyframe.plans import fleet, journeys, recommendations, text, text_imports
 from tallyframe.sources.reviews import parse_review_lines
 from tallyframe.sources.tables import RETAIL_COLUMNS, TRIP_COLUMNS
+from tallyframe.sources.text import read_delimited
 
 CALLS = "course string, stop_id string, stop_name string, departure_time string"
 
@@ -105,3 +107,22 @@ def test_trip_text_sets_bad_records_aside_whole(spark, out_dir):
     expected = (1, start, start + dt.timedelta(minutes=10), None, 1.5, 1, 'N,"\n', 7, None, 1, None, 0.5, 0.5, 10.0, 0.0, 0.3, 12.0)
     assert [tuple(r) for r in trips.collect()] == [expected] * 2
     assert sorted(r.record for r in rejected.collect()) == sorted(bad)
+
+
+def test_one_quoted_file_is_read_by_many_tasks(spark, out_dir):
+    draw = random.Random(3)
+    # Made-up fields; some span many lines, so that whole blocks lie inside one.
+    parts = ["a", ",", '"', "\n", "\r\n", "é", " ", "longer text ", ""]
+    rows = [(str(i), "".join(draw.choices(parts, k=draw.choice([0, 3, 12, 400]))), "end") for i in range(400)]
+    quoted = lambda field: '"' + field.replace('"', '""') + '"' if re.search('[,"\n\r]', field) else field
+    with open(f"{out_dir}/one.csv", "w", newline="", encoding="utf-8") as file:
+        file.write("\n".join(",".join(map(quoted, row)) for row in rows))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        assert spark.read.text(out_dir).rdd.getNumPartitions() > 20
+        fields = [(name, "string") for name in ("id", "text", "last")]
+        found = read_delimited(spark, out_dir, ",", fields).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(tuple, found)) == sorted(rows)
