@@ -7,6 +7,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.operators.joins import with_one_row
+from tallyframe.operators.numbering import running_total
+from tallyframe.session import shared_root
 
 
 def mode_by(df: DataFrame, keys, value: str, prefer: str = "smallest",
@@ -57,7 +60,8 @@ def values_at_ranks(df: DataFrame, value: str, keys=(), ranks=median_ranks,
 
     Scales without a single-task sort of any group:
 
-    1. count rows per distinct (keys, value) (partial aggregation);
+    1. count rows per distinct (keys, value) (partial aggregation) and keep
+       these counts, so that the table is read once;
     2. cut each group's distinct values into about ``buckets`` slices at
        approximate quantiles of those values (a bounded-size sketch per
        group), so no slice holds more than about 1/``buckets`` of them;
@@ -72,7 +76,8 @@ def values_at_ranks(df: DataFrame, value: str, keys=(), ranks=median_ranks,
     gkeys = keys or ["_all"]
     base = df.where(F.col(value).isNotNull()).select(
         *keys, *([] if keys else [F.lit(0).alias("_all")]), F.col(value).cast("double").alias("_v"))
-    distinct_values = base.groupBy(*gkeys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    shared_root(df.sparkSession)
+    distinct_values = base.groupBy(*gkeys, "_v").agg(F.count(F.lit(1)).alias("_c")).checkpoint()
     grid = [i / buckets for i in range(1, buckets)]
     lo, hi = ranks(F.col("_n"))
     stats = (distinct_values.groupBy(*gkeys)
@@ -99,3 +104,24 @@ def values_at_ranks(df: DataFrame, value: str, keys=(), ranks=median_ranks,
               .select(*keys, F.col("_n").cast("long").alias(count_col),
                       ((F.col("_vlo") + F.col("_vhi")) / 2).alias(out)))
     return result
+
+
+def summary_at_ranks(df: DataFrame, value: str, ranks=median_ranks, out: str = "ranked_value",
+                     mean: str = "mean", count_col: str = "n") -> DataFrame:
+    """One row for a whole table: the number of non-null values, their mean,
+    and the mean of the values at the two 1-based ranks ``ranks(n)`` of all
+    values sorted (nulls where there are none).
+
+    The table is read once, into a count for each distinct value.  Running
+    totals of these counts, taken range by range, tell which values hold the
+    ranks."""
+    counts = df.where(F.col(value).isNotNull()).groupBy(F.col(value).cast("double").alias("_v")).agg(
+        F.count("*").alias("_c"))
+    reached = running_total(counts, ["_v"], "_c", "_upto")
+    size = reached.agg(F.coalesce(F.max("_upto"), F.lit(0)).alias("_n"))
+    low, high = ranks(F.col("_n"))
+    holds = lambda rank: (F.col("_upto") - F.col("_c") < rank) & (rank <= F.col("_upto"))
+    at = lambda rank: F.min(F.when(holds(rank), F.col("_v")))
+    return with_one_row(reached, size).withColumns({"_low": low, "_high": high}).agg(
+        F.coalesce(F.max("_n"), F.lit(0)).alias(count_col), (F.sum(F.col("_v") * F.col("_c")) / F.sum("_c")).alias(mean),
+        ((at(F.col("_low")) + at(F.col("_high"))) / 2).alias(out))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.joins import with_one_row
+from tallyframe.operators.numbering import row_number
 from tallyframe.session import new_run_dir, shared_path
 from tallyframe.sources.reviews import parse_review_lines
 from tallyframe.sources.tables import REVIEW_LINES, read_table
@@ -54,8 +55,8 @@ def reviewer_recommendations(records: DataFrame, k: int = 10, holdout_mod: int =
 
     deepest = (reviewers.agg(F.max("_own_n")).first()[0] or 0) + k
     best = [F.col("_item").desc(), F.col("asin")]
-    order = (products.orderBy(*best).limit(deepest)
-             .withColumn("place", F.row_number().over(Window.orderBy(*best))).select("place", "asin", "_item"))
+    order = row_number(products, best, "place").where(F.col("place") <= deepest).select(
+        F.col("place").cast("int").alias("place"), "asin", "_item")
     offered = reviewers.withColumn("place", F.explode(F.sequence(F.lit(1), (F.col("_own_n") + k).cast("int"))))
     fresh = offered.join(order, "place").join(train.select("reviewer_id", "asin"), ["reviewer_id", "asin"], "left_anti")
     ranked = fresh.withColumn("rank", F.row_number().over(Window.partitionBy("reviewer_id").orderBy("place")))

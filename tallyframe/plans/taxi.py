@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.labels import payment_method
 from tallyframe.operators.aggregates import (
-    median_ranks, mode_by, shifted_median_ranks, values_at_ranks)
+    median_ranks, mode_by, shifted_median_ranks, summary_at_ranks, values_at_ranks)
 from tallyframe.operators.ranking import top_k, top_k_by, with_rank_column
 from tallyframe.operators.relational import global_mean, global_mode, ratio
 from tallyframe.sources.tables import TAXI_TRIPS, TRIP_COLUMNS, read_table
@@ -74,23 +74,13 @@ def tip_percent_by_payment(trips: DataFrame) -> DataFrame:
                  F.avg(tip_percent()).alias("avg_tip_percent")))
 
 
-def _one_row(spark: SparkSession, df: DataFrame, cols) -> DataFrame:
-    """``df`` (at most one row) as exactly one row: nulls when it is empty."""
-    anchor = spark.range(1).select(F.lit(0).alias("_all"))
-    return anchor.join(df.withColumn("_all", F.lit(0)), "_all", "left").select(*cols)
-
-
 def fare_summary(trips: DataFrame, compat: bool = False) -> DataFrame:
     """Median and mean of the trip total.  The median is exact; with
     ``compat`` it is taken one rank too high: the sorted value at 0-based
     position n/2+1 for odd n, the mean of positions n/2 and n/2+1 for even
     n (null for two values or fewer)."""
-    spark = trips.sparkSession
     ranks = shifted_median_ranks if compat else median_ranks
-    median = values_at_ranks(trips, "total_amount", ranks=ranks, out="median_total")
-    mean = trips.agg(F.avg("total_amount").alias("avg_total"))
-    both = median.withColumn("_all", F.lit(0)).join(mean.withColumn("_all", F.lit(0)), "_all")
-    return _one_row(spark, both.drop("_all"), ["median_total", "avg_total"])
+    return summary_at_ranks(trips, "total_amount", ranks, "median_total", "avg_total").select("median_total", "avg_total")
 
 
 def common_party_size(trips: DataFrame, expected: int = 2, compat: bool = False) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,8 @@ from pyspark.sql import functions as F
 from tallyframe.functions.labels import band, month_name, payment_method
 from tallyframe.functions.parsing import hms_parts, is_digits, parse_int, parse_mdy_date, parse_number
 from tallyframe.functions.words import word_count, word_count_compat, words
-from tallyframe.operators.aggregates import median_ranks, shifted_median_ranks, values_at_ranks
+from tallyframe.operators.aggregates import median_ranks, shifted_median_ranks, summary_at_ranks, values_at_ranks
+from tallyframe.operators.numbering import row_number, running_total
 from tallyframe.operators.ranking import normalize_k
 from tallyframe.plans import retail, taxi, transit
 from tallyframe.sources.tables import RETAIL_COLUMNS, STOP_TIME_SCHEMA, TRIP_SCHEMA
@@ -160,3 +163,30 @@ def test_retail_fixture(spark):
         ("Cy", 100.0), ("Ben", 49.5)]
     assert [tuple(r) for r in retail.top_customers_by_profit(rows, k=2, lowest=True).collect()] == [
         ("Ada", 35.0), ("Ben", 49.5)]
+
+
+def test_rows_are_numbered_across_ranges(spark):
+    draw = random.Random(5)
+    rows = [(draw.randint(0, 30), i, draw.randint(0, 9)) for i in range(700)]
+    df = spark.createDataFrame(rows, "a int, b int, n int").repartition(7)
+    order = ["a", F.desc("b")]
+    ordered = sorted(rows, key=lambda row: (row[0], -row[1]))
+    numbered = row_number(df, order).collect()
+    assert [tuple(row)[:3] for row in sorted(numbered, key=lambda row: row.row_number)] == ordered
+    assert sorted(row.row_number for row in numbered) == list(range(1, 701))
+    totals = {row.b: row.running_total for row in running_total(df, order, "n").collect()}
+    assert totals == {b: sum(n for _, _, n in ordered[:place]) for place, (_, b, _) in enumerate(ordered, 1)}
+    assert row_number(df.limit(0), order).count() == 0
+
+
+def test_summary_reads_its_table_once(spark, out_dir):
+    draw = random.Random(6)
+    for size in (0, 1, 2, 3, 100, 501):
+        values = [draw.choice([1.5, 8.0, 8.0, draw.random() * 50]) for _ in range(size)]
+        df = spark.createDataFrame([(v,) for v in [*values, None]], "v double")
+        row = summary_at_ranks(df, "v").first()
+        assert row.n == size and row.ranked_value == (statistics.median(values) if values else None)
+        assert row.mean == (pytest.approx(sum(values) / size) if values else None)
+    df.write.parquet(f"{out_dir}/values")
+    plan = summary_at_ranks(spark.read.parquet(f"{out_dir}/values"), "v")._jdf.queryExecution().toString()
+    assert "FileScan" not in plan
