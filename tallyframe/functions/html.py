@@ -33,9 +33,10 @@ _HIDDEN = (
     r"|<style(?=[\s>/])[^>]*>.*?</style\s*>"
 )
 _TAG = r"<[A-Za-z/!][^>]*>"
-# Private-use characters that bracket each construct between the passes
-# (text that itself holds them can be misread around them).
-_OPEN, _CLOSE = "\ue000", "\ue001"
+# Private-use characters that bracket each construct between the passes.  In
+# text that holds them itself they are written as the third and a digit.
+_OPEN, _CLOSE, _OWN = "\ue000", "\ue001", "\ue002"
+_OWN_MARKS = {_OWN: _OWN + "2", _OPEN: _OWN + "0", _CLOSE: _OWN + "1"}
 _INLINE = _OPEN + r"</?(?:" + "|".join(INLINE_TAGS) + r")(?=[\s/>])[^>]*>" + _CLOSE
 _ENTITY = r"&(?:amp|lt|gt|quot|apos|nbsp|copy|middot|eacute|#[0-9]+|#[xX][0-9a-fA-F]+);"
 
@@ -72,16 +73,30 @@ def decode_entities(c: Column) -> Column:
     return F.when(F.instr(c, "&") == 0, c).otherwise(joined)
 
 
+def _guarded(c: Column) -> Column:
+    safe = c
+    for char, mark in _OWN_MARKS.items():
+        safe = F.replace(safe, F.lit(char), F.lit(mark))
+    return F.when(c.rlike(f"[{_OPEN}-{_OWN}]"), safe).otherwise(c)
+
+
+def _unguarded(c: Column) -> Column:
+    own = c
+    for char, mark in reversed(_OWN_MARKS.items()):
+        own = F.replace(own, F.lit(mark), F.lit(char))
+    return F.when(F.instr(c, _OWN) > 0, own).otherwise(c)
+
+
 def _strip_markup(c: Column, hidden: str, flags: str) -> Column:
     """One left-to-right pass brackets every comment, script or style (as an
     empty bracket) and every tag (bracketing its text); then inline tags
     and empty brackets are deleted and every other bracketed tag becomes a
     space, and entities are decoded."""
-    marked = F.regexp_replace(c, f"{flags}({hidden})|({_TAG})", f"{_OPEN}$2{_CLOSE}")
+    marked = F.regexp_replace(_guarded(c), f"{flags}({hidden})|({_TAG})", f"{_OPEN}$2{_CLOSE}")
     no_inline = F.regexp_replace(marked, "(?i)" + _INLINE, "")
     no_hidden = F.regexp_replace(no_inline, _OPEN + _CLOSE, "")
     spaced = F.regexp_replace(no_hidden, f"{_OPEN}[^{_CLOSE}]*{_CLOSE}", " ")
-    return decode_entities(spaced)
+    return decode_entities(_unguarded(spaced))
 
 
 def visible_line_text(c) -> Column:

@@ -7,7 +7,7 @@ asked for, and a number is never taken for a string.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.parsing import parse_number
@@ -15,21 +15,25 @@ from tallyframe.functions.parsing import parse_number
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
-def parse_object(c) -> Column:
-    """VARIANT of a text that is one JSON object; null for broken JSON,
-    non-objects (arrays, scalars, ``null``), empty lines, and an object that
-    anything but white space follows.
+def with_parsed_object(lines: DataFrame, text: str, output: str) -> DataFrame:
+    """Add the VARIANT of a text that is one JSON object; null for broken
+    JSON, non-objects (arrays, scalars, ``null``), empty lines, and an object
+    that anything but white space follows.
 
     The parser stops after the first value it can read.  The text is
     therefore parsed as the first element of an array whose second and last
     element is a hash of the text: what follows an object would break the
-    array or move the hash."""
-    c = F.col(c) if isinstance(c, str) else c
-    mark = F.xxhash64(c)
-    pair = F.try_parse_json(F.concat(F.lit("["), c, F.lit(","), mark.cast("string"), F.lit("]")))
-    alone = (F.try_variant_get(pair, "$[1]", "bigint") == mark) & F.try_variant_get(pair, "$[2]", "variant").isNull()
-    starts = F.regexp_extract(c, r"^\s*(.)", 1) == "{"
-    return F.when(starts & alone, F.try_variant_get(pair, "$[0]", "variant"))
+    array or move the hash.
+
+    Both steps are generated columns of one value.  Spark would copy plain
+    expressions into every filter and column that uses them, and parse as often."""
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    parsed = lines.select("*", F.explode(F.array(pair)).alias("_pair"))
+    alone = (F.try_variant_get("_pair", "$[1]", "bigint") == mark) & F.try_variant_get("_pair", "$[2]", "variant").isNull()
+    starts = F.regexp_extract(text, r"^\s*(.)", 1) == "{"
+    found = F.when(starts & alone, F.try_variant_get("_pair", "$[0]", "variant"))
+    return parsed.select("*", F.explode(F.array(found)).alias(output)).drop("_pair")
 
 
 def _field(v: Column, path: str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.html import visible_line_text, visible_page_text
 from tallyframe.functions.words import words
 from tallyframe.operators.joins import with_one_row
-from tallyframe.sources.reports import write_report
+from tallyframe.sources.reports import read_report, write_report
 from tallyframe.sources.tables import TEXT_LINES, read_table
 
 
@@ -98,11 +98,10 @@ def page_word_index_job(spark, tables_dir):
 
 
 def word_frequencies_job(spark, tables_dir):
-    """Word frequencies, also written as word-tab-count lines to a new
-    run-stamped folder."""
-    result = word_frequencies(_lines(spark, tables_dir))
-    write_report(result, "word_frequencies", "word", "n")
-    return result
+    """Word frequencies, written as word-tab-count lines to a new run-stamped
+    folder and returned as read from there."""
+    return read_report(spark, write_report(word_frequencies(_lines(spark, tables_dir)), "word_frequencies", "word", "n"),
+                       "word", "n").select("word", F.col("n").cast("bigint").alias("n"))
 
 
 def page_visible_text_job(spark, tables_dir):

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.session import new_run_dir
+from tallyframe.sources.text import unescaped
 
 
 def escape_field(c: Column) -> Column:
@@ -28,3 +29,11 @@ def write_report(df: DataFrame, name: str, key: str, value: str, root: str | Non
     path = new_run_dir(df.sparkSession, name, root)
     report_lines(df, key, value).write.mode("errorifexists").text(path)
     return path
+
+
+def read_report(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
+    """The keys and values of a written report, as text."""
+    parts = F.split("line", "\t")
+    marks = {"t": "\t", "n": "\n"}
+    lines = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+    return lines.select(unescaped(F.get(parts, 0), marks).alias(key), unescaped(F.get(parts, 1), marks).alias(value))

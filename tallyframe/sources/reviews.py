@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.json_fields import (
-    json_integer, json_number_or_numeric_string, json_string, parse_object)
+    json_integer, json_number_or_numeric_string, json_string, with_parsed_object)
 
 REVIEW_COLUMNS = [
     "line_id", "reviewer_id", "asin", "reviewer_name", "helpful_yes", "helpful_total",
@@ -25,7 +25,7 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
     kept under their own line ids).  ``helpful_yes`` and ``helpful_total``
     are the first and second elements of ``helpful``, each when it is an
     integer."""
-    parsed = lines.select("line_id", parse_object("value").alias("_v")).where(F.col("_v").isNotNull())
+    parsed = with_parsed_object(lines, "value", "_v").where(F.col("_v").isNotNull())
     v = F.col("_v")
     return parsed.select(
         "line_id",
@@ -51,7 +51,7 @@ def utc_date(seconds):
 
 def rejected_review_lines(lines: DataFrame) -> DataFrame:
     """Lines that are not one JSON object, with their raw text."""
-    return lines.where(parse_object("value").isNull()).select("line_id", "value")
+    return with_parsed_object(lines, "value", "_v").where(F.col("_v").isNull()).select("line_id", "value")
 
 
 def read_json_records(spark, path: str, fields: dict) -> DataFrame:
@@ -60,7 +60,6 @@ def read_json_records(spark, path: str, fields: dict) -> DataFrame:
     ``fields``: name -> (JSON path, kind), kind being "string", "integer"
     or "number" (a JSON number or a string holding a finite number)."""
     getters = {"string": json_string, "integer": json_integer, "number": json_number_or_numeric_string}
-    lines = spark.read.text(path)
-    parsed = lines.select(parse_object("value").alias("_v")).where(F.col("_v").isNotNull())
+    parsed = with_parsed_object(spark.read.text(path), "value", "_v").where(F.col("_v").isNotNull())
     return parsed.select(*[getters[kind](F.col("_v"), jpath).alias(name)
                            for name, (jpath, kind) in fields.items()])

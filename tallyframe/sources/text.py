@@ -108,10 +108,31 @@ def split_by_field_count(lines: DataFrame, line: str, sep: str, kinds: dict) ->
     return lines.withColumn("n_fields", n).withColumn("kind", kind)
 
 
-def project_fields(lines: DataFrame, line: str, sep: str, fields: dict, keep_line: bool = False) -> DataFrame:
+def unescaped(text: Column, marks: dict[str, str]) -> Column:
+    """Text in which a backslash and a letter stand for a character: ``marks``
+    maps letters to characters, and two backslashes are one."""
+    def part(piece: Column) -> Column:
+        for letter, char in marks.items():
+            piece = F.replace(piece, F.lit("\\" + letter), F.lit(char))
+        return piece
+    whole = F.array_join(F.transform(F.split(text, r"\\\\", -1), part), "\\")
+    return F.when(F.instr(text, "\\") == 0, text).otherwise(whole)
+
+
+def escaped_fields(line: Column, sep: str) -> Column:
+    """The fields of a line in which separators, backslashes, line feeds and
+    carriage returns inside fields follow a backslash."""
+    quoted = _quote_sep(sep)
+    found = F.regexp_extract_all(F.concat(line, F.lit(sep)), F.lit(rf"((?:[^\\{quoted}]++|\\.)*+){quoted}"), 1)
+    return F.transform(found, lambda field: unescaped(field, {sep: sep, "n": "\n", "r": "\r"}))
+
+
+def project_fields(lines: DataFrame, line: str, sep: str, fields: dict, keep_line: bool = False,
+                   escaped: bool = False) -> DataFrame:
     """Pick fields by 0-based position from delimited lines (empty lines
     skipped); a missing position gives null.  ``keep_line`` also returns the
-    whole line, under its own name."""
-    parts = F.split(F.col(line), _quote_sep(sep), -1)
+    whole line, under its own name.  With ``escaped``, a backslash keeps the
+    character after it from separating fields."""
+    parts = escaped_fields(F.col(line), sep) if escaped else F.split(F.col(line), _quote_sep(sep), -1)
     return lines.where(F.length(line) > 0).select(
         *[F.col(line)] * keep_line, *[F.get(parts, i).alias(name) for name, i in fields.items()])

@@ -126,3 +126,19 @@ def test_one_quoted_file_is_read_by_many_tasks(spark, out_dir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted(map(tuple, found)) == sorted(rows)
+
+
+def test_mixed_dump_comes_back_typed(spark, out_dir):
+    texts = ["plain", r"back\slash\\", "a|b", "two\nlines\r", r"\n isn't a break", " ", "x" * 50_000 + "\\" * 3000]
+    escaped = lambda text: text.replace("\\", "\\\\").replace("|", "\\|").replace("\n", "\\n").replace("\r", "\\r")
+    lines = [f"{i}|{escaped(text)}|addr|3||-1.5e3|AUTO|" for i, text in enumerate(texts)]
+    lines += [f"{i}|7|O|2.25|1996-02-29|5-LOW|clerk|0|{escaped(text)}" for i, text in enumerate(texts)]
+    lines += ["1||O|x|1996-02-30|||0|", "", "too|short", "|".join("0123456789")]
+    with open(f"{out_dir}/mixed.txt", "w", encoding="utf-8") as file:
+        file.write("\n".join(lines))
+    rows = text_imports.import_mixed_dump(spark, out_dir).collect()
+    customers = {r.custkey: (r.name, r.phone, r.acctbal, r.comment, r.orderkey) for r in rows if r.kind == "customer"}
+    assert customers == {i: (text, None, -1500.0, None, None) for i, text in enumerate(texts)}
+    orders = [(r.orderkey, r.custkey, r.totalprice, r.orderdate, r.comment, r.name) for r in rows if r.kind == "order"]
+    assert len(rows) == 2 * len(texts) + 1 and (1, None, None, None, None, None) in orders
+    assert {(i, 7, 2.25, dt.date(1996, 2, 29), text, None) for i, text in enumerate(texts)} <= set(orders)

@@ -4,13 +4,14 @@ operators against small hand-built tables."""
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.operators import relational as R
 from tallyframe.plans import retail
-from tallyframe.sources.reports import write_report
+from tallyframe.sources.reports import read_report, write_report
 from tallyframe.sources.reviews import read_json_records
 from tallyframe.sources.text import read_delimited, read_lines, split_by_field_count
 
@@ -79,6 +80,7 @@ def test_write_report_escapes_and_never_reuses(spark, out_dir):
     assert first != second
     lines = sorted(r.value for r in spark.read.text(first).collect())
     assert lines == ["a\\tb\t1", "c\\\\d\t2", "e\\nf\t3"]
+    assert same(read_report(spark, first, "k", "v").collect(), [("a\tb", "1"), ("c\\d", "2"), ("e\nf", "3")])
 
 
 def same(rows, expected):
@@ -219,11 +221,11 @@ def test_quoted_text_keeps_every_field(spark, out_dir):
 
 
 def test_only_whole_json_objects_count(spark):
-    from tallyframe.functions.json_fields import json_integer, parse_object
+    from tallyframe.functions.json_fields import json_integer, with_parsed_object
     lines = ['{"a":1}', ' {"a":2} ', '{"a":1}{"b":2}', '{"a":1} junk', '{"a":1},{"b":2}', '{"a":1},0', '{"a":1},0] }',
              "[1]", "null", "", None, '{"a":']
     df = spark.createDataFrame([(line,) for line in lines], "v string")
-    got = [r[0] for r in df.select(json_integer(parse_object("v"), "$.a")).collect()]
+    got = [r[0] for r in with_parsed_object(df, "v", "o").select(json_integer(F.col("o"), "$.a")).collect()]
     assert got == [1, 2] + [None] * 10
 
 
@@ -239,3 +241,19 @@ def test_missing_payment_type_is_a_group(spark):
     trips = spark.createDataFrame([(None, 1.0, 10.0), (None, 1.0, 0.0), (1, None, 5.0)],
                                   "payment_type int, tip_amount double, total_amount double")
     assert same(tip_percent_by_payment(trips).collect(), [(None, 2, 10.0), (1, 1, None)])
+
+
+def test_review_lines_are_parsed_once(spark):
+    from tallyframe.plans import reviews
+    from tallyframe.sources.reviews import parse_review_lines
+
+    lines = spark.createDataFrame([(1, "{}")], "line_id long, value string")
+    plan = reviews.most_helpful_reviewers(parse_review_lines(lines))._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall("parseJson|parse_json", plan)) == 1
+
+
+def test_private_characters_pass_through_markup(spark):
+    from tallyframe.functions.html import visible_line_text
+    texts = ["\ue000a\ue001", "\ue0020 \ue002", "1 < 2 \ue001"]
+    df = spark.createDataFrame([(f"<p>{text}</p><b>{text}</b>",) for text in texts], "v string")
+    assert [row[0] for row in df.select(visible_line_text("v")).collect()] == [f" {text} {text}" for text in texts]
