@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.byte_pairs import byte_encoder
-from tallyframe.llm.texts import batches_of, read_documents, text_slices, words_in_worker
+from tallyframe.llm.texts import batches_of, read_documents, text_slices, unused_name, words_in_worker
 from tallyframe.llm.word_cache import PieceIds
 from tallyframe.session import shared_root
 
@@ -118,13 +118,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = WINDOW, length: str = "length
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     pieces = pieces.select(columns).checkpoint()
     blocks = max(1, pieces.count() // ROWS_PER_BLOCK)
-    pieces = pieces.withColumn("_block", F.pmod(F.xxhash64(*order), F.lit(blocks)))
-    sizes = pieces.groupBy(length, "_block").agg(F.count("*").alias("_n"))
+    block = unused_name(pieces, "_block")
+    pieces = pieces.withColumn(block, F.pmod(F.xxhash64(*order), F.lit(blocks)))
+    sizes = pieces.groupBy(length, block).agg(F.count("*").alias("_n"))
     counts = {row[0]: row[1] for row in sizes.groupBy(length).agg(F.sum("_n")).collect()}
     plan = plan_windows(counts, capacity)
-    before = sizes.select(length, "_block", (F.sum("_n").over(
-        Window.partitionBy(length).orderBy("_block")) - F.col("_n")).alias("_before"))
-    number = F.row_number().over(Window.partitionBy(length, "_block").orderBy(*order)) - 1
+    before = sizes.select(length, block, (F.sum("_n").over(
+        Window.partitionBy(length).orderBy(block)) - F.col("_n")).alias("_before"))
+    number = F.row_number().over(Window.partitionBy(length, block).orderBy(*order)) - 1
 
     begins = (plan.length << 48) + plan.first
 
@@ -139,7 +140,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = WINDOW, length: str = "length
         return pa.StructArray.from_arrays([pa.array(window), pa.array(offset)], ["sequence_id", "offset"])
 
     placed = F.arrow_udf(place, "struct<sequence_id:bigint,offset:bigint>")
-    return (pieces.withColumn("_number", number).join(before, [length, "_block"])
+    return (pieces.withColumn("_number", number).join(before, [length, block])
             .withColumn("_place", placed(F.col(length), F.col("_number") + F.col("_before")))
             .select(*columns, "_place.*"))
 

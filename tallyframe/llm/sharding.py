@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from tallyframe.llm.texts import read_documents
+from tallyframe.llm.texts import read_documents, unused_name
+from tallyframe.operators.numbering import row_number
 from tallyframe.session import new_run_dir, shared_root
 
 SHARD_BYTES = 1 << 26
@@ -78,8 +79,9 @@ def assign_shards(documents: DataFrame, keys: tuple[str, ...] = ("doc_id",), siz
     counts as 0).  Rows with equal keys, nulls included, share a shard while
     that fits its limit.  A key too large for one shard cannot be split by
     hash bits: its rows go on to further shards of that key by the hash of
-    their contents.  A row larger than ``limit`` is alone or with rows of
-    size 0.  Columns of these names are replaced."""
+    their contents, and rows that are equal throughout by their number.  A row
+    larger than ``limit`` is alone or with rows of size 0.  Columns of these
+    names are replaced."""
     shared_root(documents.sparkSession)
     size = F.octet_length("text") if size is None else size
     whole = F.xxhash64(*[F.col(f"`{c}`") for c in documents.columns if c not in keys])
@@ -87,8 +89,10 @@ def assign_shards(documents: DataFrame, keys: tuple[str, ...] = ("doc_id",), siz
     # The upper half of the bits comes from the key, the lower from the rest.
     upper = F.shiftrightunsigned(F.xxhash64(*keys), 64 - half)
     hashed = F.shiftleft(upper, half) + F.shiftrightunsigned(whole, 64 - half)
-    rows = documents.withColumn("_hash", hashed)
-    sizes = rows.select("_hash", F.coalesce(size, F.lit(0)).cast("bigint").alias("_size")).checkpoint()
+    hash_name, shard_name = unused_name(documents, "_hash"), unused_name(documents, "_shard")
+    rows = documents.withColumn(hash_name, hashed)
+    bytes_of_row = F.coalesce(size, F.lit(0)).cast("bigint")
+    sizes = rows.select(F.col(hash_name).alias("_hash"), bytes_of_row.alias("_size")).checkpoint()
     directory = build_directory(sizes, limit)
 
     def place(values: pa.Array) -> pa.Array:
@@ -97,9 +101,39 @@ def assign_shards(documents: DataFrame, keys: tuple[str, ...] = ("doc_id",), siz
             [pa.array(shard), pa.array(directory.depth[shard]), pa.array(directory.size[shard])],
             ["shard_id", "shard_depth", "shard_bytes"])
 
-    found = F.arrow_udf(place, "struct<shard_id:bigint,shard_depth:bigint,shard_bytes:bigint>")("_hash")
-    return rows.withColumn("_shard", found).withColumns(
-        {name: F.col(f"_shard.{name}") for name in ("shard_id", "shard_depth", "shard_bytes")}).drop("_hash", "_shard")
+    found = F.arrow_udf(place, "struct<shard_id:bigint,shard_depth:bigint,shard_bytes:bigint>")(hash_name)
+    full = directory.begin[(directory.depth == HASH_BITS) & (directory.size > limit)]
+    if len(full):
+        equal = documents.sparkSession.createDataFrame([(int(value),) for value in full], f"`{hash_name}` bigint")
+        own = _number_equal_rows(rows.withColumn(shard_name, bytes_of_row).join(F.broadcast(equal), hash_name),
+                                 hash_name, shard_name, limit, len(directory.begin))
+        rest = rows.join(F.broadcast(equal), hash_name, "left_anti").withColumn(shard_name, found)
+        placed = rest.unionByName(own)
+    else:
+        placed = rows.withColumn(shard_name, found)
+    return placed.withColumns({name: F.col(f"`{shard_name}`.{name}") for name in (
+        "shard_id", "shard_depth", "shard_bytes")}).drop(hash_name, shard_name)
+
+
+def _number_equal_rows(rows: DataFrame, hashed: str, shard: str, limit: int, next_shard: int) -> DataFrame:
+    """Deal rows with equal hashes to shards numbered from ``next_shard``, as
+    many to each as fit.  Column ``shard`` holds their size, then the shard."""
+    place, number = unused_name(rows, "_place"), unused_name(rows, "_number")
+    rows = rows.withColumn(place, F.monotonically_increasing_id()).checkpoint()
+    numbered = row_number(rows, [hashed, place], number)
+    groups, first = [], 1
+    for value, count, most in sorted(rows.groupBy(hashed).agg(F.count("*"), F.max(shard)).collect()):
+        fit = max(1, limit // max(most, 1))
+        groups.append((value, first, fit, count, most, next_shard))
+        first, next_shard = first + count, next_shard + -(-count // fit)
+    table = rows.sparkSession.createDataFrame(
+        groups, f"`{hashed}` bigint, _first bigint, _fit bigint, _count bigint, _most bigint, _shards bigint")
+    part = F.floor((F.col(number) - F.col("_first")) / F.col("_fit"))
+    own = F.least(F.col("_fit"), F.col("_count") - part * F.col("_fit")) * F.col("_most")
+    dealt = F.struct((F.col("_shards") + part).alias("shard_id"), F.lit(HASH_BITS).cast("bigint").alias("shard_depth"),
+                     own.alias("shard_bytes"))
+    return numbered.join(F.broadcast(table), hashed).withColumn(shard, dealt).drop(
+        place, number, "_first", "_fit", "_count", "_most", "_shards")
 
 
 def row_size(rows: DataFrame) -> Column:

@@ -30,6 +30,13 @@ def fold_of(key: Column) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % 3
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it as long as a column has it."""
+    while name in rows.columns:
+        name += "_"
+    return name
+
+
 @contextmanager
 def batches_of(spark: SparkSession, most: str) -> Iterator[None]:
     """Jobs started inside send Python workers Arrow batches of about ``most``

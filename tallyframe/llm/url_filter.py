@@ -22,7 +22,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.texts import kept_in_worker, read_documents
+from tallyframe.llm.texts import kept_in_worker, read_documents, unused_name
 from tallyframe.session import shared_path
 
 #: (verdict, rule) of the crawl's list of hosts and language folders.
@@ -141,8 +141,9 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]], url: str = "u
 
     parts = pages.withColumns({"host": url_host(url), "path": url_path(url)})
     found = F.arrow_udf(look_up, "struct<rule:string,verdict:string>")("host", "path")
-    return parts.withColumn("_found", found).withColumns(
-        {"rule": F.col("_found.rule"), "verdict": F.col("_found.verdict")}).drop("_found")
+    judged = unused_name(parts, "_found")
+    return parts.withColumn(judged, found).withColumns(
+        {"rule": F.col(f"{judged}.rule"), "verdict": F.col(f"{judged}.verdict")}).drop(judged)
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -236,6 +236,11 @@ def test_shards_keep_their_limit(spark, odd_documents, no_documents):
         sizes[row.shard_id] = sizes.get(row.shard_id, 0) + 50
         assert row.shard_bytes <= 2000
     assert len(rows) == 3000 and all(sizes[row.shard_id] == row.shard_bytes for row in rows)
+    equal = spark.range(3000).select(F.lit(1).alias("doc_id"), F.lit("x" * 50).alias("text"), F.lit("own").alias("_hash"))
+    rows = sharding.assign_shards(equal.union(equal.limit(7).withColumn("doc_id", F.lit(2))), limit=2000).collect()
+    sizes = Counter(row.shard_id for row in rows)
+    assert len(rows) == 3007 and {row._hash for row in rows} == {"own"}
+    assert all(50 * sizes[row.shard_id] == row.shard_bytes <= 2000 for row in rows)
     assert sharding.assign_shards(odd_documents).count() == 15
     assert sharding.assign_shards(no_documents).count() == 0
 
