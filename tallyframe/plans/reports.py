@@ -8,11 +8,12 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.plans import accounts, retail, reviews, taxi, transit
+from tallyframe.plans import accounts, retail, reviews, taxi, text, transit
 from tallyframe.sources.reports import write_report
 from tallyframe.sources.reviews import parse_review_lines
 from tallyframe.sources.tables import (
-    ACCOUNTS, PURCHASE_ORDERS, RETAIL_ROWS, REVIEW_LINES, STOP_TIMES, TAXI_TRIPS, read_table)
+    ACCOUNTS, PURCHASE_ORDERS, RETAIL_COLUMNS, RETAIL_ROWS, REVIEW_LINES, STOP_TIMES, TAXI_TRIPS, TEXT_LINES,
+    read_table)
 
 # Report sentences per analysis, as (key template, value template); a
 # {name} is filled from the result column of that name, {name:.2f} with
@@ -25,9 +26,12 @@ SENTENCES = {
     "common_party_size_other": ("2 Passenger is not the most frequent, it is : {passenger_count} with {n_trips} times", ""),
     "peak_hours": ("From {hour} h during one hour ", "{n_trips} Taxis in activity"),
     "top_pickup_zones": ("{n_trips}", "Demandes de taxis au départ de la zone : {zone}"),
+    "top_dropoff_zones": ("{n_trips}", "Demandes de taxis au départ de la zone : {zone}"),
     "busiest_days": ("{n_trips}", "Taxis à la date : {pickup_date}"),
     "top_payment_by_day": ("The {day} / Most used payment Method is : ", "{payment_method}"),
     "busiest_stops": ("The station : {stop_name} is served ", "{n} Times"),
+    "busiest_bus_stops": ("The station : {stop_name} is served ", "{n} Times"),
+    "busiest_tram_stops": ("The station : {stop_name} is served ", "{n} Times"),
     "stop_mode_counts": ("Stop : {stop_name} : ", "Nb Bus : {n_bus} Nb Trams : {n_tram}"),
     "stop_traffic_levels": ("Pour la station : {stop_name}:{hour_text}H", "{traffic}"),
     "stop_hourly_profile": ("<Ligne{route},{hour}h,{n}>", ""),
@@ -38,7 +42,10 @@ SENTENCES = {
     "unhappiest_reviewers": ("AVG rate : {avg_rating:.2f}", "{reviewer_name}"),
     "order_quantities": ("{order_id}", "Somme : {total_quantity} Nb Exemplaires Distincts : {n_lines}"),
     "top_customers_by_profit": ("{customer_name}", "{total_profit:.2f}"),
+    "sales_by_ship_date": ("{year_day_month}", "{line}"),
+    "top_profit_lines": ("{line}", "{profit_value}"),
     "customer_order_comments": ("{name}", "[{comment_list}]"),
+    "word_frequencies": ("{word}", "{n}"),
 }
 
 _FIELD = re.compile(r"\{(\w+)(?::\.(\d+)f)?\}")
@@ -52,8 +59,8 @@ def fill(template: str) -> Column:
     for m in _FIELD.finditer(template):
         parts.append(F.lit(template[pos:m.start()]))
         c = F.col(m.group(1))
-        text = c.cast("string") if m.group(2) is None else F.format_string(f"%.{m.group(2)}f", c)
-        parts.append(F.when(c.isNull(), F.lit("null")).otherwise(text))
+        shown = c.cast("string") if m.group(2) is None else F.format_string(f"%.{m.group(2)}f", c)
+        parts.append(F.when(c.isNull(), F.lit("null")).otherwise(shown))
         pos = m.end()
     parts.append(F.lit(template[pos:]))
     return F.concat(*parts)
@@ -76,6 +83,7 @@ def render_trip_reports(trips: DataFrame) -> DataFrame:
                                    "common_party_size_other"))
             .unionByName(sentences("peak_hours", taxi.peak_hours(trips)))
             .unionByName(sentences("top_pickup_zones", taxi.top_pickup_zones(trips)))
+            .unionByName(sentences("top_dropoff_zones", taxi.top_dropoff_zones(trips)))
             .unionByName(sentences("busiest_days", taxi.busiest_days(trips)))
             .unionByName(sentences("top_payment_by_day", taxi.top_payment_by_day(trips))))
 
@@ -88,6 +96,8 @@ def render_transit_reports(stop_times: DataFrame) -> DataFrame:
         F.concat_ws("||", F.concat(F.lit("Tram traffic : "), "tram_level"),
                     F.concat(F.lit("Bus traffic : "), "bus_level")).alias("traffic"))
     return (sentences("busiest_stops", transit.busiest_stops(stop_times))
+            .unionByName(sentences("busiest_bus_stops", transit.busiest_bus_stops(stop_times)))
+            .unionByName(sentences("busiest_tram_stops", transit.busiest_tram_stops(stop_times)))
             .unionByName(sentences("stop_mode_counts", transit.stop_mode_counts(stop_times)))
             .unionByName(sentences("stop_hourly_profile", transit.stop_hourly_profile(stop_times)))
             .unionByName(sentences("stop_traffic_levels", levels)))
@@ -106,9 +116,15 @@ def render_review_reports(records: DataFrame) -> DataFrame:
 
 
 def render_retail_reports(rows: DataFrame) -> DataFrame:
-    """Sentences for the retail analyses."""
+    """Sentences for the retail analyses.  Whole lines read as in the export,
+    their fields joined by commas."""
+    line = F.concat_ws(",", *RETAIL_COLUMNS).alias("line")
+    dated = retail.sales_by_ship_date(rows).select(
+        F.array_join(F.reverse(F.split(F.trim("ship_date"), "/")), "/").alias("year_day_month"), line)
     return (sentences("order_quantities", retail.order_quantities(rows))
-            .unionByName(sentences("top_customers_by_profit", retail.top_customers_by_profit(rows))))
+            .unionByName(sentences("top_customers_by_profit", retail.top_customers_by_profit(rows)))
+            .unionByName(sentences("sales_by_ship_date", dated))
+            .unionByName(sentences("top_profit_lines", retail.top_profit_lines(rows).select(line, "profit_value"))))
 
 
 def render_order_reports(accounts_table: DataFrame, orders: DataFrame) -> DataFrame:
@@ -118,6 +134,11 @@ def render_order_reports(accounts_table: DataFrame, orders: DataFrame) -> DataFr
         "name", F.concat_ws(", ", "comments").alias("comment_list")))
 
 
+def render_text_reports(lines: DataFrame) -> DataFrame:
+    """The frequent words and their counts."""
+    return sentences("word_frequencies", text.word_frequencies(lines))
+
+
 def render_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rendered report: (report, key, value) sentences."""
     return (render_trip_reports(read_table(spark, tables_dir, TAXI_TRIPS))
@@ -125,7 +146,8 @@ def render_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
             .unionByName(render_review_reports(parse_review_lines(read_table(spark, tables_dir, REVIEW_LINES))))
             .unionByName(render_retail_reports(read_table(spark, tables_dir, RETAIL_ROWS)))
             .unionByName(render_order_reports(read_table(spark, tables_dir, ACCOUNTS),
-                                              read_table(spark, tables_dir, PURCHASE_ORDERS))))
+                                              read_table(spark, tables_dir, PURCHASE_ORDERS)))
+            .unionByName(render_text_reports(read_table(spark, tables_dir, TEXT_LINES))))
 
 
 def report_writer_job(spark: SparkSession, tables_dir: str) -> DataFrame:

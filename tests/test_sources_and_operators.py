@@ -3,6 +3,7 @@ operators against small hand-built tables."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
 
@@ -139,7 +140,11 @@ def test_timetable_and_comment_sentences(spark):
     lines = {(r.report, r.key, r.value) for r in reports.render_transit_reports(stops).collect()}
     assert {("stop_traffic_levels", "Pour la station : PÔLE CENTRAL:07H", "Tram traffic : Faible||Bus traffic : Faible"),
             ("stop_traffic_levels", "Pour la station : GARE:18H", "Bus traffic : Faible"),
-            ("stop_hourly_profile", "<Ligne1,07h,1>", "")} <= lines
+            ("stop_hourly_profile", "<Ligne1,07h,1>", ""),
+            ("busiest_stops", "The station : PÔLE CENTRAL is served ", "2 Times"),
+            ("busiest_bus_stops", "The station : GARE is served ", "1 Times"),
+            ("busiest_tram_stops", "The station : PÔLE CENTRAL is served ", "1 Times"),
+            ("stop_mode_counts", "Stop : PÔLE CENTRAL : ", "Nb Bus : 1 Nb Trams : 1")} <= lines
     people = spark.createDataFrame([(1, "Ada")], "custkey long, name string")
     orders = spark.createDataFrame([(1, "late"), (1, "blue")], "custkey long, comment string")
     assert tuple(reports.render_order_reports(people, orders).first())[1:] == ("Ada", "[blue, late]")
@@ -257,3 +262,45 @@ def test_private_characters_pass_through_markup(spark):
     texts = ["\ue000a\ue001", "\ue0020 \ue002", "1 < 2 \ue001"]
     df = spark.createDataFrame([(f"<p>{text}</p><b>{text}</b>",) for text in texts], "v string")
     assert [row[0] for row in df.select(visible_line_text("v")).collect()] == [f" {text} {text}" for text in texts]
+
+
+def test_every_other_analysis_has_its_sentence(spark):
+    from tallyframe.plans import reports
+    from tallyframe.sources.tables import RETAIL_COLUMNS, TRIP_SCHEMA
+
+    # Made-up trips, an order line, reviews and a page, with lines written by hand.
+    trip = dict.fromkeys(TRIP_SCHEMA.names) | {
+        "pickup_ts": dt.datetime(2018, 3, 5, 7, 30), "passenger_count": 2, "trip_distance": 1.5, "pickup_zone": 132,
+        "dropoff_zone": 7, "payment_type": 1, "tip_amount": 2.0, "total_amount": 10.0}
+    trips = spark.createDataFrame([tuple(trip[name] for name in TRIP_SCHEMA.names)] * 2, TRIP_SCHEMA)
+    row = dict.fromkeys(RETAIL_COLUMNS, "x") | {"order_id": "A-1", "ship_date": "11/2/2016", "quantity": "3",
+                                                "customer_name": "Ada", "profit": "40.5"}
+    sales = spark.createDataFrame([tuple(row.values())], RETAIL_COLUMNS)
+    line = ",".join(row.values())
+    reviewed = spark.createDataFrame(
+        [("Ada", 3, 4, "one two three", 4.0, "03 5, 2012")] * 4,
+        "reviewer_name string, helpful_yes int, helpful_total int, review_text string, rating double, review_time string")
+    pages = spark.createDataFrame([("<p>ships ships</p> ships sea",)], "value string")
+    found = {tuple(r) for rendered in (reports.render_trip_reports(trips), reports.render_retail_reports(sales),
+                                       reports.render_review_reports(reviewed), reports.render_text_reports(pages))
+             for r in rendered.collect()}
+    assert found == {
+        ("fare_summary", " Median Price : 10.00 Dollars", " Average Price : 10.00 Dollars"),
+        ("average_distance", "Average trip distance = ", "1.50 Miles"),
+        ("average_tip_percent", "Average tips ratio = ", "20.00%"),
+        ("common_party_size", "2 Passenger is the most frequent", ""),
+        ("peak_hours", "From 7 h during one hour ", "2 Taxis in activity"),
+        ("top_pickup_zones", "2", "Demandes de taxis au départ de la zone : 132"),
+        ("top_dropoff_zones", "2", "Demandes de taxis au départ de la zone : 7"),
+        ("busiest_days", "2", "Taxis à la date : 2018-03-05"),
+        ("top_payment_by_day", "The 5 / Most used payment Method is : ", "Credit Card"),
+        ("order_quantities", "A-1", "Somme : 3.0 Nb Exemplaires Distincts : 1"),
+        ("top_customers_by_profit", "Ada", "40.50"),
+        ("sales_by_ship_date", "2016/2/11", line),
+        ("top_profit_lines", line, "40.5"),
+        ("most_active_reviewers", "Ada with ", "4 Comments"),
+        ("reviews_per_month", "In March : ", "4 comments written"),
+        ("most_helpful_reviewers", "AVG_Help_Rate : 8/10", "Ada"),
+        ("most_verbose_reviewers", "AVG comment size : 3words per comment ", "Ada"),
+        ("unhappiest_reviewers", "AVG rate : 4.00", "Ada"),
+        ("word_frequencies", "ships", "3")}
