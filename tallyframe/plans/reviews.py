@@ -7,7 +7,7 @@ of the per-name rankings.  Repeated lines count each time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.labels import MONTH_NAMES, month_name
@@ -86,6 +86,35 @@ def unhappiest_reviewers(records: DataFrame, k=30, rating_sum_above: float = 10)
     return top_k(means, "avg_rating", k, ["reviewer_name"], ascending=True)
 
 
+def rating_turning_points(records: DataFrame) -> DataFrame:
+    """The day from which each product's ratings changed most.
+
+    Every day on which a product was rated, but the first, splits its ratings
+    in those before and those from then on.  The strength of a split is the
+    difference of their means squared, times the product of their numbers over
+    the sum.  The strongest split counts, the earliest of equals (to a
+    billionth); products whose mean never changes are left out.  Ratings are
+    summed per product and day first."""
+    days = records.where(F.col("asin").isNotNull() & F.col("rating").between(1, 5)
+                         & F.col("review_unix_ts").between(0, 9_999_999_999)).groupBy(
+        "asin", utc_date(F.col("review_unix_ts")).alias("change_date")).agg(F.sum("rating").alias("_sum"), F.count("*").alias("_n"))
+    product = Window.partitionBy("asin")
+    earlier = product.orderBy("change_date").rowsBetween(Window.unboundedPreceding, -1)
+    split = days.select("asin", "change_date", F.sum("_n").over(product).alias("n_ratings"),
+                        F.sum("_sum").over(product).alias("_all"), F.sum("_n").over(earlier).alias("_b"),
+                        F.sum("_sum").over(earlier).alias("_before")).where("_b IS NOT NULL")
+    after = F.col("n_ratings") - F.col("_b")
+    means = split.withColumns({"mean_before": F.col("_before") / F.col("_b"),
+                               "mean_after": (F.col("_all") - F.col("_before")) / after})
+    change = F.col("mean_after") - F.col("mean_before")
+    strengths = means.withColumn("strength", F.col("_b") * after / F.col("n_ratings") * change * change)
+    found = F.struct("change_date", "n_ratings", "mean_before", "mean_after", "strength")
+    strong = strengths.withColumn("_most", F.max("strength").over(product)).where(
+        (F.col("_most") > 1e-12) & (F.col("strength") >= F.col("_most") * (1 - 1e-9)))
+    return strong.groupBy("asin").agg(F.min(found).alias("_found")).select(
+        "asin", "_found.n_ratings", "_found.change_date", "_found.mean_before", "_found.mean_after", "_found.strength")
+
+
 def monthly_review_trend(records: DataFrame) -> DataFrame:
     """Reviews, rated reviews and mean rating per calendar month ('yyyy-MM',
     UTC) of the review's unix time."""
@@ -192,6 +221,10 @@ def approx_distinct_reviewers_job(spark, tables_dir):
     return approx_distinct_reviewers(_records(spark, tables_dir))
 
 
+def rating_turning_points_job(spark, tables_dir):
+    return rating_turning_points(_records(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) stating what each analysis returns.
 
 _RECORDS = f"WITH r AS ({sql_review_records()})"
@@ -228,3 +261,15 @@ MOST_REVIEWED_PRODUCTS_SQL = (
         extra=", (CASE WHEN json_type(value, '$.asin') = 'VARCHAR' THEN value->>'$.asin' END) AS asin") + ") "
     f"SELECT asin, count(*) AS n_reviews, count(rating) AS n_rated, avg(rating) AS avg_rating FROM r "
     f"WHERE asin IS NOT NULL GROUP BY 1 ORDER BY n_reviews DESC, asin LIMIT 10")
+RATING_TURNING_POINTS_SQL = (
+    f"WITH r AS ({sql_review_records(", CASE WHEN json_type(value, '$.asin') = 'VARCHAR' THEN value->>'$.asin' END AS asin")}), "
+    f"d AS (SELECT asin, CAST(to_timestamp(review_unix_ts) AT TIME ZONE 'UTC' AS DATE) AS day, sum(rating) AS s, count(*) AS n "
+    f"FROM r WHERE asin IS NOT NULL AND rating BETWEEN 1 AND 5 AND review_unix_ts BETWEEN 0 AND 9999999999 GROUP BY 1, 2), "
+    f"b AS (SELECT x.asin, x.day, sum(y.n) AS n, sum(y.n) FILTER (WHERE y.day < x.day) AS b, "
+    f"sum(y.s) FILTER (WHERE y.day < x.day) / sum(y.n) FILTER (WHERE y.day < x.day) AS mean_before, "
+    f"sum(y.s) FILTER (WHERE y.day >= x.day) / sum(y.n) FILTER (WHERE y.day >= x.day) AS mean_after "
+    f"FROM d x JOIN d y USING (asin) GROUP BY 1, 2), "
+    f"p AS (SELECT *, b * (n - b) / n * (mean_after - mean_before) ** 2 AS strength FROM b WHERE b IS NOT NULL) "
+    f"SELECT asin, CAST(n AS BIGINT) AS n_ratings, day AS change_date, mean_before, mean_after, strength FROM p "
+    f"WHERE strength > 1e-12 AND strength >= (SELECT max(strength) FROM p q WHERE q.asin = p.asin) * (1 - 1e-9) "
+    f"QUALIFY row_number() OVER (PARTITION BY asin ORDER BY day) = 1")

@@ -121,6 +121,49 @@ def zone_pair_flows(trips: DataFrame) -> DataFrame:
                  F.avg("total_amount").alias("avg_total")))
 
 
+def unusual_fares(trips: DataFrame) -> DataFrame:
+    """Trips whose fare lies far above what the same journey usually costs.
+
+    Like trips share pickup zone, dropoff zone and rate code.  Of their fares
+    sorted, those at a quarter, half and three quarters give the usual fare and
+    a limit: three times the middle half's spread above its upper end.  Returns
+    the trips above it, whole, with n_like_trips, usual_fare and fare_limit.
+    Rows sent twice count once.  Fares are counted per amount before they are
+    ranked, so a journey of many trips is ranked over its distinct fares."""
+    like = ["pickup_zone", "dropoff_zone", "rate_code"]
+    kept = trips.select(*TRIP_COLUMNS).distinct().where(
+        F.col("pickup_zone").isNotNull() & F.col("dropoff_zone").isNotNull()
+        & (F.col("fare_amount") > 0) & (F.col("fare_amount") < float("inf")))
+    counts = kept.groupBy(*like, "fare_amount").agg(F.count("*").alias("_n"))
+    group, upwards = Window.partitionBy(*like), Window.partitionBy(*like).orderBy("fare_amount")
+    ranked = counts.withColumns({"_upto": F.sum("_n").over(upwards), "_all": F.sum("_n").over(group)})
+    fare_at = lambda quarter: F.min(F.when(F.col("_upto") * 4 >= F.col("_all") * quarter, F.col("fare_amount")))
+    usual = ranked.groupBy(*like).agg(F.max("_all").alias("n_like_trips"), fare_at(2).alias("usual_fare"),
+                                      (fare_at(3) + 3 * (fare_at(3) - fare_at(1))).alias("fare_limit"))
+    return kept.join(usual, like).where("fare_amount > fare_limit").select(
+        *TRIP_COLUMNS, "n_like_trips", "usual_fare", "fare_limit")
+
+
+def shared_ride_potential(trips: DataFrame, seconds: int = 300) -> DataFrame:
+    """How many trips between two zones could have been pooled, two by two:
+    per pickup and dropoff zone, the trips and the most pairs of trips whose
+    pickups lie at most ``seconds`` apart.
+
+    Sorted by time, trips fall into runs without a longer gap.  Neighbours in a
+    run can pair up, and no pair joins two runs, so a run of m trips gives half
+    of m.  Rows sent twice count once; trips of one moment are counted first."""
+    zones = ["pickup_zone", "dropoff_zone"]
+    kept = trips.select(*TRIP_COLUMNS).distinct().where(
+        F.col("pickup_ts").isNotNull() & F.col("pickup_zone").isNotNull() & F.col("dropoff_zone").isNotNull())
+    moments = kept.groupBy(*zones, "pickup_ts").agg(F.count("*").alias("_n"))
+    in_time = Window.partitionBy(*zones).orderBy("pickup_ts")
+    gap = F.col("pickup_ts") > F.lag("pickup_ts").over(in_time) + F.expr(f"INTERVAL {int(seconds)} SECONDS")
+    runs = moments.withColumn("_gap", gap).withColumn("_run", F.count_if("_gap").over(in_time)).groupBy(
+        *zones, "_run").agg(F.sum("_n").alias("_n"))
+    return runs.groupBy(*zones).agg(F.sum("_n").alias("n_trips"),
+                                    F.sum(F.floor(F.col("_n") / 2)).cast("bigint").alias("n_pairs"))
+
+
 def fare_median_by_zone(trips: DataFrame) -> DataFrame:
     """Exact median trip total per pickup zone.  A zone holding a large
     share of all trips is split into value slices, never sorted whole."""
@@ -315,6 +358,14 @@ def zone_flow_rank_job(spark, tables_dir):
     return zone_flow_rank(_trips(spark, tables_dir))
 
 
+def unusual_fares_job(spark, tables_dir):
+    return unusual_fares(_trips(spark, tables_dir))
+
+
+def shared_ride_potential_job(spark, tables_dir):
+    return shared_ride_potential(_trips(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) stating what each analysis returns.
 
 def _top_count_sql(expr: str, key: str, k: int) -> str:
@@ -388,3 +439,21 @@ SELECT CAST(pickup_ts AS DATE) AS pickup_date, sum(m) AS n_rows, sum(m) - count(
          AS n_outside
 FROM d GROUP BY 1
 """
+UNUSUAL_FARES_SQL = (
+    f"WITH t AS (SELECT DISTINCT {', '.join(TRIP_COLUMNS)} FROM taxi_trips WHERE pickup_zone IS NOT NULL "
+    f"AND dropoff_zone IS NOT NULL AND fare_amount > 0 AND isfinite(fare_amount)), "
+    f"r AS (SELECT *, row_number() OVER w AS place, count(*) OVER (PARTITION BY pickup_zone, dropoff_zone, rate_code) AS n "
+    f"FROM t WINDOW w AS (PARTITION BY pickup_zone, dropoff_zone, rate_code ORDER BY fare_amount)), "
+    f"q AS (SELECT pickup_zone, dropoff_zone, rate_code, max(n) AS n_like_trips, "
+    f"max(fare_amount) FILTER (WHERE place = (n + 3) // 4) AS q1, max(fare_amount) FILTER (WHERE place = (n + 1) // 2) AS q2, "
+    f"max(fare_amount) FILTER (WHERE place = (3 * n + 3) // 4) AS q3 FROM r GROUP BY 1, 2, 3) "
+    f"SELECT {', '.join('t.' + c for c in TRIP_COLUMNS)}, n_like_trips, q2 AS usual_fare, q3 + 3 * (q3 - q1) AS fare_limit "
+    f"FROM t JOIN q USING (pickup_zone, dropoff_zone, rate_code) WHERE fare_amount > q3 + 3 * (q3 - q1)")
+SHARED_RIDE_POTENTIAL_SQL = (
+    f"WITH t AS (SELECT DISTINCT {', '.join(TRIP_COLUMNS)} FROM taxi_trips WHERE pickup_ts IS NOT NULL "
+    f"AND pickup_zone IS NOT NULL AND dropoff_zone IS NOT NULL), "
+    f"g AS (SELECT *, pickup_ts - lag(pickup_ts) OVER w > INTERVAL 300 SECONDS AS gap FROM t "
+    f"WINDOW w AS (PARTITION BY pickup_zone, dropoff_zone ORDER BY pickup_ts)), "
+    f"r AS (SELECT *, count(*) FILTER (WHERE gap) OVER (PARTITION BY pickup_zone, dropoff_zone ORDER BY pickup_ts) AS run "
+    f"FROM g), m AS (SELECT pickup_zone, dropoff_zone, run, count(*) AS n FROM r GROUP BY 1, 2, 3) "
+    f"SELECT pickup_zone, dropoff_zone, sum(n) AS n_trips, sum(n // 2) AS n_pairs FROM m GROUP BY 1, 2")

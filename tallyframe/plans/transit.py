@@ -9,7 +9,7 @@ count each time unless a function says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.labels import band
@@ -130,6 +130,30 @@ def stop_route_headways(stop_times: DataFrame) -> DataFrame:
             .where(F.col("n_departures") >= 2))
 
 
+def connection_waits(stop_times: DataFrame) -> DataFrame:
+    """How long passengers who change lines wait: per stop, line they arrive
+    on and line and direction they leave with, the number of distinct arrival
+    times, how many of them have a later or equal departure that day, and the
+    mean minutes until the earliest one.
+
+    Each stop's times meet the departures of a line in one sorted pass, so no
+    arrival is paired with more than one departure; a pass is as long as a
+    timetable has distinct seconds."""
+    calls = (with_route(stop_times).withColumn("at", seconds_of_time("departure_time", 47))
+             .where(F.col("at").isNotNull()).select("stop_id", "route", "direction_id", "at").distinct())
+    leaving = calls.select("stop_id", F.col("route").alias("to_route"), F.col("direction_id").alias("to_direction"), "at")
+    lines = leaving.select("stop_id", "to_route", "to_direction").distinct()
+    asked = calls.select("stop_id", F.col("route").alias("from_route"), "at").distinct().join(lines, "stop_id").where(
+        "from_route != to_route")
+    both = asked.withColumn("departs", F.lit(None).cast("int")).unionByName(
+        leaving.select("*", F.lit(None).cast("int").alias("from_route"), F.col("at").alias("departs")))
+    from_here_on = Window.partitionBy("stop_id", "to_route", "to_direction").orderBy(F.desc("at")).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    waits = both.withColumn("wait", F.min("departs").over(from_here_on) - F.col("at")).where("from_route IS NOT NULL")
+    return waits.groupBy("stop_id", "from_route", "to_route", "to_direction").agg(
+        F.count("*").alias("n_arrivals"), F.count("wait").alias("n_connections"), (F.avg("wait") / 60).alias("mean_wait_min"))
+
+
 def stop_network_components(stop_times: DataFrame) -> DataFrame:
     """Connected groups of stops, two stops being linked when one vehicle
     run (course) serves both.  Each stop gets its group's smallest stop id
@@ -199,6 +223,10 @@ def stop_route_headways_job(spark, tables_dir):
     return stop_route_headways(_st(spark, tables_dir))
 
 
+def connection_waits_job(spark, tables_dir):
+    return connection_waits(_st(spark, tables_dir))
+
+
 def stop_delay_by_route_job(spark, tables_dir):
     return stop_delay_by_route(_st(spark, tables_dir))
 
@@ -257,3 +285,13 @@ STOP_DELAY_BY_ROUTE_SQL = (
     f"SELECT {_ROUTE} AS route, direction_id, count(*) AS n_observed, avg(delay_sec) AS avg_delay_sec, "
     f"max(delay_sec) AS max_delay_sec, count(*) FILTER (WHERE delay_sec > 300) / count(*) AS share_late_5min "
     f"FROM stop_times WHERE {_ROUTE} IS NOT NULL AND is_theorical = 0 AND delay_sec IS NOT NULL GROUP BY 1, 2")
+CONNECTION_WAITS_SQL = (
+    f"WITH c AS (SELECT DISTINCT stop_id, {_ROUTE} AS route, direction_id, "
+    f"{_H47[0]} * 3600 + {_H47[1]} * 60 + {_H47[2]} AS sec FROM stop_times "
+    f"WHERE {_ROUTE} IS NOT NULL AND {_H47[0]} IS NOT NULL), "
+    f"a AS (SELECT DISTINCT stop_id, route, sec FROM c), l AS (SELECT DISTINCT stop_id, route, direction_id FROM c) "
+    f"SELECT a.stop_id, a.route AS from_route, l.route AS to_route, l.direction_id AS to_direction, "
+    f"count(*) AS n_arrivals, count(c.sec) AS n_connections, avg(c.sec - a.sec) / 60 AS mean_wait_min "
+    f"FROM a JOIN l ON a.stop_id = l.stop_id AND a.route != l.route "
+    f"ASOF LEFT JOIN c ON c.stop_id = l.stop_id AND c.route = l.route AND c.direction_id = l.direction_id "
+    f"AND a.sec <= c.sec GROUP BY 1, 2, 3, 4")
