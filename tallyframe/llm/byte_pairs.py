@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 
@@ -40,11 +41,12 @@ def byte_encoder(definition: str) -> Callable[[list[str]], tuple[np.ndarray, np.
         raise ValueError("the vocabulary isn't in the order of its merges")
     ranks = {bytes(map(alphabet.__getitem__, word)): number for word, number in vocabulary.items()}
     fast = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
-    exact = Tokenizer.from_str(definition)
+    # Rarely needed, and large.
+    exact = cache(lambda: Tokenizer.from_str(definition))
 
     def ids(piece: str) -> list[int]:
         if len(piece) >= 50_000 and LONG_BLANK.search(piece):
-            return exact.encode(piece, add_special_tokens=False).ids
+            return exact().encode(piece, add_special_tokens=False).ids
         return fast.encode(piece, allowed_special="all")
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -167,7 +167,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = WIND
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(texts: pa.Array) -> pa.Array:
-        known = words_in_worker(("byte pieces", name), lambda: PieceIds(byte_encoder(definition)))
+        known = words_in_worker(("byte pieces", name), lambda: PieceIds(byte_encoder(definition), most=300_000))
         done = [_cut_rows([])]
         for part in text_slices(texts, 500_000):
             ids, ends = known.encode_texts(part)
