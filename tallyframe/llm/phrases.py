@@ -191,11 +191,35 @@ def _counted(phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return phrases[starts], np.diff(np.append(starts, len(phrases)))
 
 
-def extended_phrases(encoded: DataFrame, length: int, least: int = LEAST, trie: DoubleArrayTrie | None = None,
-                     endings: np.ndarray | None = None) -> DataFrame:
+def frequent_pairs(encoded: DataFrame, least: int = LEAST) -> np.ndarray:
+    """A filter that passes every pair of words that occurs at least ``least``
+    times.  Nearly all pairs are rarer, so they are counted by a hash alone."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+
+        def flush() -> pa.RecordBatch:
+            codes, times = np.unique(np.concatenate(held), return_counts=True)
+            held.clear()
+            return pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(times.astype(np.int32))],
+                                              ["hash", "n"])
+        for batch in batches:
+            for raw in batch.column(0):
+                words = np.frombuffer(raw.as_buffer(), np.uint64)
+                at = np.flatnonzero((words[:-1] != 0) & (words[1:] != 0))
+                held.append(_phrase_hashes(words[at[:, None] + np.arange(2)]))
+                if sum(map(len, held)) > 2 * COUNTED_AT_ONCE:
+                    yield flush()
+        if held:
+            yield flush()
+    sums = encoded.mapInArrow(count, "hash bigint, n int").groupBy("hash").agg(F.sum("n").alias("n"))
+    return word_filter(sums.where(F.col("n") >= least))
+
+
+def extended_phrases(encoded: DataFrame, length: int, endings: np.ndarray, least: int = LEAST,
+                     trie: DoubleArrayTrie | None = None) -> DataFrame:
     """Phrases of ``length`` words that occur at least ``least`` times, begin
-    with a phrase of the trie and pass the filter ``endings`` without their
-    first word.  Returns words, an array of hashes, and n."""
+    with a phrase of the trie and whose last words, without the first of more
+    than two, pass the filter ``endings``.  Returns words, an array of hashes, and n."""
     names = [f"w{place}" for place in range(length)]
     sent = encoded.sparkSession.sparkContext.broadcast((trie, endings))
 
@@ -215,8 +239,7 @@ def extended_phrases(encoded: DataFrame, length: int, least: int = LEAST, trie:
                 at = at[at + length <= len(words)]
                 at = at[(words[at] != 0) & (words[at + length - 1] != 0)]
                 phrases = words[at[:, None] + np.arange(length)]
-                if endings is not None:
-                    phrases = phrases[_passes(_phrase_hashes(phrases[:, 1:]), endings)]
+                phrases = phrases[_passes(_phrase_hashes(phrases[:, int(length > 2):]), endings)]
                 if len(phrases):
                     held.append(phrases)
                 if sum(map(len, held)) > COUNTED_AT_ONCE:
@@ -231,7 +254,7 @@ def extended_phrases(encoded: DataFrame, length: int, least: int = LEAST, trie:
 def frequent_phrases(encoded: DataFrame, least: int = LEAST, longest: int = LONGEST) -> DataFrame:
     """All phrases of 2 to ``longest`` words that occur at least ``least``
     times: words, n."""
-    found = [extended_phrases(encoded, 2, least).checkpoint()]
+    found = [extended_phrases(encoded, 2, frequent_pairs(encoded, least), least).checkpoint()]
     for length in range(3, longest + 1):
         before = found[-1]
         tries = max(1, -(-before.count() // TRIE_PHRASES))
@@ -241,7 +264,7 @@ def frequent_phrases(encoded: DataFrame, least: int = LEAST, longest: int = LONG
             return own.combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, length - 1)
 
         endings = reduce(lambda bits, number: phrase_filter(part(number), bits), range(tries), None)
-        parts = [extended_phrases(encoded, length, least, DoubleArrayTrie(phrases), endings).checkpoint()
+        parts = [extended_phrases(encoded, length, endings, least, DoubleArrayTrie(phrases)).checkpoint()
                  for phrases in map(part, range(tries)) if len(phrases)]
         if not parts:
             break
