@@ -71,9 +71,8 @@ def dense_rank_by_counts(df: DataFrame, key: str, rank_col: str = "rank") -> Dat
     """Attach ``1 + number of rows with a smaller key`` to every row.
 
     Counts rows per distinct key, takes running totals over the distinct
-    keys only (a small table), and joins the totals back by key with a
-    salted join (a key may hold a large share of rows); no window ever
-    spans the full table."""
+    keys only (a small table), and joins the totals back by key; no
+    window ever spans the full table."""
     per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     running = per_key.withColumn(
         rank_col,

@@ -103,9 +103,8 @@ def lookup_join(facts: DataFrame, dim: DataFrame, key: str, pick: dict) -> DataF
     """Many-to-one inner join of facts to a dimension on ``key``: facts with
     a null or unknown key are left out, and a repeated dimension key never
     multiplies facts.  The dimension is first reduced to one row per key;
-    the join is salted, so a key holding a large share of the facts is
-    spread over several tasks (the optimizer may still broadcast the
-    reduced dimension when its measured size allows)."""
+    a key holding a large share of the facts is split by adaptive execution,
+    unless the reduced dimension is small enough to be broadcast."""
     return facts.where(F.col(key).isNotNull()).join(unique_per_key(dim, key, pick), [key])
 
 
