@@ -63,7 +63,7 @@ def customer_order_stats(accounts: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def orphan_orders(accounts: DataFrame, orders: DataFrame) -> DataFrame:
-    """Orders whose custkey is null or names no account (salted anti join;
+    """Orders whose custkey is null or names no account (an anti join;
     a null key never matches and is kept)."""
     keys = accounts.select("custkey").distinct()
     return orders.join(keys, ["custkey"], "left_anti").select(
