@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.texts import read_documents, text_slices, words_in_worker
+from tallyframe.llm.texts import read_documents, text_slices, whole_groups, words_in_worker
 from tallyframe.llm.word_cache import PieceIds
 from tallyframe.session import shared_root
 
@@ -33,6 +33,7 @@ LEAST, LONGEST, REPORTED = 100, 5, 2000
 TRIE_PHRASES = 1_000_000
 FILTER_BITS = 26
 COUNTED_AT_ONCE = 4_000_000
+PAIRS_PER_BUCKET = 4_000_000
 
 WORD_OR_END = re.compile(r"[^ \t.,;:!?\n\x0b\x0c\r]+|[.,;:!?\n\x0b\x0c\r]")
 ENDS = frozenset(".,;:!?\n\x0b\x0c\r")
@@ -191,28 +192,53 @@ def _counted(phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return phrases[starts], np.diff(np.append(starts, len(phrases)))
 
 
-def frequent_pairs(encoded: DataFrame, least: int = LEAST) -> np.ndarray:
+def frequent_pairs(encoded: DataFrame, n_words: int, least: int = LEAST) -> np.ndarray:
     """A filter that passes every pair of words that occurs at least ``least``
-    times.  Nearly all pairs are rarer, so they are counted by a hash alone."""
+    times.  Nearly all pairs are rarer, so they are counted by a hash alone.
+
+    The first bits of a hash are its bucket, the next 32 its code.  Tasks send
+    each bucket's codes and counts as two packed arrays.  ``n_words``, about how
+    many words the texts have, sets the number of buckets, so that a bucket fits
+    in memory at any size; a pair adds one number to it per block of text."""
+    bits = max(8, (n_words // PAIRS_PER_BUCKET).bit_length())
+    unused = np.uint64(32 - bits)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
 
         def flush() -> pa.RecordBatch:
-            codes, times = np.unique(np.concatenate(held), return_counts=True)
+            codes, times = np.unique(np.concatenate(held) >> unused, return_counts=True)
             held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(times.astype(np.int32))],
-                                              ["hash", "n"])
+            buckets = codes >> np.uint64(32)
+            starts = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))
+            packed = [pa.array([part.tobytes() for part in np.split(values.astype("<u4"), starts[1:])], pa.binary())
+                      for values in (codes, times)]
+            return pa.RecordBatch.from_arrays([pa.array(buckets[starts].astype(np.int64)), *packed],
+                                              ["bucket", "codes", "times"])
         for batch in batches:
             for raw in batch.column(0):
                 words = np.frombuffer(raw.as_buffer(), np.uint64)
                 at = np.flatnonzero((words[:-1] != 0) & (words[1:] != 0))
-                held.append(_phrase_hashes(words[at[:, None] + np.arange(2)]))
+                if len(at):
+                    held.append(_phrase_hashes(words[at[:, None] + np.arange(2)]))
                 if sum(map(len, held)) > 2 * COUNTED_AT_ONCE:
                     yield flush()
         if held:
             yield flush()
-    sums = encoded.mapInArrow(count, "hash bigint, n int").groupBy("hash").agg(F.sum("n").alias("n"))
-    return word_filter(sums.where(F.col("n") >= least))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for buckets, *packed in whole_groups(batches):
+            ends = np.append(np.flatnonzero(buckets[1:] != buckets[:-1]) + 1, len(buckets))
+            for start, end in zip(np.append(0, ends[:-1]), ends):
+                codes, times = (np.frombuffer(b"".join(parts[start:end]), "<u4") for parts in packed)
+                order = np.argsort(codes, kind="stable")
+                codes = codes[order]
+                new = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+                often = codes[new[np.add.reduceat(times[order].astype(np.int64), new) >= least]].astype(np.uint64)
+                hashes = (np.uint64(buckets[start]) << np.uint64(32) | often) << unused
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["hash"])
+    packed = encoded.mapInArrow(count, "bucket bigint, codes binary, times binary")
+    return word_filter(packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(add_up, "hash bigint"))
 
 
 def extended_phrases(encoded: DataFrame, length: int, endings: np.ndarray, least: int = LEAST,
@@ -251,10 +277,10 @@ def extended_phrases(encoded: DataFrame, length: int, endings: np.ndarray, least
         F.array(*names).alias("words"), "n")
 
 
-def frequent_phrases(encoded: DataFrame, least: int = LEAST, longest: int = LONGEST) -> DataFrame:
+def frequent_phrases(encoded: DataFrame, n_words: int, least: int = LEAST, longest: int = LONGEST) -> DataFrame:
     """All phrases of 2 to ``longest`` words that occur at least ``least``
-    times: words, n."""
-    found = [extended_phrases(encoded, 2, frequent_pairs(encoded, least), least).checkpoint()]
+    times in texts of about ``n_words`` words: words, n."""
+    found = [extended_phrases(encoded, 2, frequent_pairs(encoded, n_words, least), least).checkpoint()]
     for length in range(3, longest + 1):
         before = found[-1]
         tries = max(1, -(-before.count() // TRIE_PHRASES))
@@ -287,7 +313,8 @@ def collocations(documents: DataFrame, least: int = LEAST, longest: int = LONGES
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     words = counts.where(F.col("n") >= least).withColumn("hash", word_hash("word", "lang"))
     encoded = encode_texts(documents, word_filter(words), text, language).checkpoint()
-    phrases = frequent_phrases(encoded, least, longest).checkpoint()
+    n_words = words.agg(F.sum("n")).first()[0] or 0
+    phrases = frequent_phrases(encoded, n_words, least, longest).checkpoint()
     sizes = phrases.union(words.select(F.array("hash"), "n"))
 
     size = F.size("words")
