@@ -12,6 +12,16 @@ from tallyframe.operators.numbering import running_total
 from tallyframe.session import shared_root
 
 
+def row_count(df: DataFrame, condition: Column | None = None) -> Column:
+    """Aggregate: the number of rows, or of those that meet ``condition``.  A
+    table that holds equal rows once says in a column ``n_rows`` how many each
+    stands for."""
+    if "n_rows" not in df.columns:
+        return F.count(F.lit(1)) if condition is None else F.count_if(condition)
+    counted = F.col("n_rows") if condition is None else F.when(condition, F.col("n_rows"))
+    return F.coalesce(F.sum(counted), F.lit(0))
+
+
 def mode_by(df: DataFrame, keys, value: str, prefer: str = "smallest",
             count_col: str = "n") -> DataFrame:
     """Most frequent ``value`` per key group, with its count (no row when
@@ -22,7 +32,7 @@ def mode_by(df: DataFrame, keys, value: str, prefer: str = "smallest",
     is a second aggregate over one row per distinct (keys, value)."""
     keys = list(keys)
     counts = (df.where(F.col(value).isNotNull())
-                .groupBy(*keys, value).agg(F.count(F.lit(1)).alias(count_col)))
+                .groupBy(*keys, value).agg(row_count(df).alias(count_col)))
     if prefer == "smallest":
         best = F.min(F.struct((-F.col(count_col)).alias("neg"), F.col(value).alias("v")))
         out = counts.groupBy(*keys).agg(best.alias("_b")) if keys else counts.agg(best.alias("_b"))
@@ -116,7 +126,7 @@ def summary_at_ranks(df: DataFrame, value: str, ranks=median_ranks, out: str = "
     totals of these counts, taken range by range, tell which values hold the
     ranks."""
     counts = df.where(F.col(value).isNotNull()).groupBy(F.col(value).cast("double").alias("_v")).agg(
-        F.count("*").alias("_c"))
+        row_count(df).alias("_c"))
     reached = running_total(counts, ["_v"], "_c", "_upto")
     size = reached.agg(F.coalesce(F.max("_upto"), F.lit(0)).alias("_n"))
     low, high = ranks(F.col("_n"))

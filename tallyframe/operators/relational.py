@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.operators.aggregates import mode_by
+from tallyframe.operators.aggregates import mode_by, row_count
 
 
 def _c(c) -> Column:
@@ -45,7 +45,7 @@ def mean_by(df: DataFrame, keys, col: str, name: str = "mean", truncate: bool =
 def count_classes_by(df: DataFrame, keys, classes: dict) -> DataFrame:
     """Several conditional counts per key in one pass: ``classes`` maps an
     output name to a condition; a class absent from a key counts 0."""
-    return df.groupBy(*keys).agg(*[F.count_if(cond).alias(name) for name, cond in classes.items()])
+    return df.groupBy(*keys).agg(*[row_count(df, cond).alias(name) for name, cond in classes.items()])
 
 
 def collect_by(df: DataFrame, keys, col: str, name: str = "values") -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.plans import accounts, retail, reviews, taxi, text, transit
+from tallyframe.session import shared_root
 from tallyframe.sources.reports import write_report
 from tallyframe.sources.reviews import parse_review_lines
 from tallyframe.sources.tables import (
@@ -66,17 +67,24 @@ def fill(template: str) -> Column:
     return F.concat(*parts)
 
 
-def sentences(report: str, df: DataFrame, template_name: str | None = None) -> DataFrame:
+def sentence(report: str, template_name: str | None = None) -> Column:
+    """The (report, key, value) of a row."""
     key, value = SENTENCES[template_name or report]
-    return df.select(F.lit(report).alias("report"), fill(key).alias("key"), fill(value).alias("value"))
+    return F.struct(F.lit(report).alias("report"), fill(key).alias("key"), fill(value).alias("value"))
+
+
+def sentences(report: str, df: DataFrame, template_name: str | None = None) -> DataFrame:
+    return df.select(sentence(report, template_name).alias("_s")).select("_s.*")
 
 
 def render_trip_reports(trips: DataFrame) -> DataFrame:
-    """Sentences for the trip analyses."""
+    """Sentences for the trip analyses.  The trips are read twice: for the
+    counts that most analyses share, and for both means."""
+    means = trips.agg(F.avg("trip_distance").alias("avg_distance"), F.avg(taxi.tip_percent()).alias("avg_tip_percent"))
+    trips = taxi.condensed_trips(trips)
     party = taxi.common_party_size(trips)
     return (sentences("fare_summary", taxi.fare_summary(trips))
-            .unionByName(sentences("average_distance", taxi.average_distance(trips)))
-            .unionByName(sentences("average_tip_percent", taxi.average_tip_percent(trips)))
+            .unionByName(means.select(F.inline(F.array(sentence("average_distance"), sentence("average_tip_percent")))))
             .unionByName(sentences("common_party_size", party.where(F.col("is_expected")),
                                    "common_party_size_expected"))
             .unionByName(sentences("common_party_size", party.where(~F.col("is_expected")),
@@ -90,7 +98,8 @@ def render_trip_reports(trips: DataFrame) -> DataFrame:
 
 def render_transit_reports(stop_times: DataFrame) -> DataFrame:
     """Sentences for the timetable analyses; a traffic level that is null
-    (no departures) leaves its part out."""
+    (no departures) leaves its part out.  The timetable is read once."""
+    stop_times = transit.condensed_stop_times(stop_times)
     levels = transit.stop_traffic_levels(stop_times).select(
         "stop_name", F.lpad(F.col("hour").cast("string"), 2, "0").alias("hour_text"),
         F.concat_ws("||", F.concat(F.lit("Tram traffic : "), "tram_level"),
@@ -105,13 +114,18 @@ def render_transit_reports(stop_times: DataFrame) -> DataFrame:
 
 def render_review_reports(records: DataFrame) -> DataFrame:
     """Sentences for the review analyses; helpfulness reads as a whole
-    mark out of 10."""
+    mark out of 10.  The reviews are read twice: for their texts, and for all
+    else."""
+    verbose = reviews.most_verbose_reviewers(records)
+    shared_root(records.sparkSession)
+    records = records.select(
+        "reviewer_name", "helpful_yes", "helpful_total", "rating", "review_time").checkpoint()
     helpful = reviews.most_helpful_reviewers(records).withColumn(
         "score_out_of_10", F.col("avg_helpfulness") * 10)
     return (sentences("most_active_reviewers", reviews.most_active_reviewers(records))
             .unionByName(sentences("reviews_per_month", reviews.reviews_per_month(records)))
             .unionByName(sentences("most_helpful_reviewers", helpful))
-            .unionByName(sentences("most_verbose_reviewers", reviews.most_verbose_reviewers(records)))
+            .unionByName(sentences("most_verbose_reviewers", verbose))
             .unionByName(sentences("unhappiest_reviewers", reviews.unhappiest_reviewers(records))))
 
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.labels import payment_method
 from tallyframe.operators.aggregates import (
-    median_ranks, mode_by, shifted_median_ranks, summary_at_ranks, values_at_ranks)
+    median_ranks, mode_by, row_count, shifted_median_ranks, summary_at_ranks, values_at_ranks)
 from tallyframe.operators.ranking import top_k, top_k_by, with_rank_column
 from tallyframe.operators.relational import global_mean, global_mode, ratio
+from tallyframe.session import shared_root
 from tallyframe.sources.tables import TAXI_TRIPS, TRIP_COLUMNS, read_table
 
 
@@ -23,9 +24,20 @@ def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, TAXI_TRIPS)
 
 
+def condensed_trips(trips: DataFrame) -> DataFrame:
+    """Trips counted once per value, as ``n_rows``, for analyses that count
+    trips by hour, day and payment, by zone, by party size or by total.  Each row
+    holds the values of one of these and null in the other columns, which the
+    analyses skip.  Stored, so that the trips are read once."""
+    shared_root(trips.sparkSession)
+    counted = trips.select(F.date_trunc("hour", "pickup_ts").alias("pickup_ts"), "payment_type", "pickup_zone",
+                           "dropoff_zone", "passenger_count", "total_amount")
+    together = [["pickup_ts", "payment_type"], ["pickup_zone"], ["dropoff_zone"], ["passenger_count"], ["total_amount"]]
+    return counted.groupingSets(together, *counted.columns).agg(F.count(F.lit(1)).alias("n_rows")).checkpoint()
+
+
 def _count_top(trips: DataFrame, key_expr, key: str, k) -> DataFrame:
-    counts = (trips.select(key_expr.alias(key)).where(F.col(key).isNotNull())
-              .groupBy(key).agg(F.count(F.lit(1)).alias("n_trips")))
+    counts = trips.groupBy(key_expr.alias(key)).agg(row_count(trips).alias("n_trips")).where(F.col(key).isNotNull())
     return top_k(counts, "n_trips", k, [key])
 
 
@@ -96,8 +108,7 @@ def top_payment_by_day(trips: DataFrame) -> DataFrame:
     """Most used payment type per day of the month (months pooled; smallest
     code wins a tie), labelled; days whose winner is not a known code 1-6
     are dropped after the winner is chosen."""
-    days = trips.where(F.col("pickup_ts").isNotNull()).select(
-        F.dayofmonth("pickup_ts").alias("day"), "payment_type")
+    days = trips.where(F.col("pickup_ts").isNotNull()).withColumn("day", F.dayofmonth("pickup_ts"))
     winners = mode_by(days, ["day"], "payment_type", prefer="smallest", count_col="n_trips")
     return (winners.withColumn("payment_method", payment_method(F.col("payment_type")))
             .where(F.col("payment_method").isNotNull())

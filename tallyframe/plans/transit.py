@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from tallyframe.functions.labels import band
 from tallyframe.functions.parsing import hour_of_time, parse_int, seconds_of_time
 from tallyframe.functions.sql_text import sql_hms, sql_route
+from tallyframe.operators.aggregates import row_count
 from tallyframe.operators.graph import connected_components
 from tallyframe.operators.ranking import top_k
 from tallyframe.operators.relational import count_classes_by
+from tallyframe.session import shared_root
 from tallyframe.sources.tables import STOP_TIMES, read_table
 
 TRAM_MAX_ROUTE = 4
@@ -34,11 +36,22 @@ def with_route(stop_times: DataFrame) -> DataFrame:
             .where(F.col("route").isNotNull()))
 
 
+def condensed_stop_times(stop_times: DataFrame) -> DataFrame:
+    """Departures counted once per stop, route and hour, as ``n_rows``, for
+    analyses that look no closer.  A valid departure time reads as its hour;
+    others stay as written.  Stored, so that the timetable is read once."""
+    shared_root(stop_times.sparkSession)
+    on_the_hour = F.concat(F.substring_index("departure_time", ":", 1), F.lit(":00:00"))
+    time = F.when(hour_of_time("departure_time", 47).isNotNull(), on_the_hour).otherwise(F.col("departure_time"))
+    return (stop_times.groupBy("stop_name", "route_short_name", time.alias("departure_time"))
+            .agg(F.count(F.lit(1)).alias("n_rows")).checkpoint())
+
+
 def _busiest(stop_times: DataFrame, k, route_filter=None) -> DataFrame:
     rows = with_route(stop_times)
     if route_filter is not None:
         rows = rows.where(route_filter)
-    counts = rows.groupBy("stop_name").agg(F.count(F.lit(1)).alias("n"))
+    counts = rows.groupBy("stop_name").agg(row_count(rows).alias("n"))
     return top_k(counts, "n", k, ["stop_name"])
 
 
@@ -77,7 +90,7 @@ def stop_hourly_profile(stop_times: DataFrame, stop: str = DEFAULT_STOP) -> Data
     return (stop_times.where(F.col("stop_name") == stop)
             .groupBy(F.col("route_short_name").alias("route"),
                      F.substring_index("departure_time", ":", 1).alias("hour"))
-            .agg(F.count(F.lit(1)).alias("n")))
+            .agg(row_count(stop_times).alias("n")))
 
 
 def stop_traffic_levels(stop_times: DataFrame, compat: bool = False,
@@ -91,7 +104,7 @@ def stop_traffic_levels(stop_times: DataFrame, compat: bool = False,
     is_tram = (F.col("route") == 1) if compat else (F.col("route") <= max_tram_route)
     is_bus = (F.col("route") != 1) if compat else (F.col("route") > max_tram_route)
     counts = rows.groupBy("stop_name", "hour").agg(
-        F.count_if(is_tram).alias("n_tram"), F.count_if(is_bus).alias("n_bus"))
+        row_count(rows, is_tram).alias("n_tram"), row_count(rows, is_bus).alias("n_bus"))
     return counts.select("stop_name", F.col("hour").cast("int"), "n_tram", "n_bus",
                          band(F.col("n_tram")).alias("tram_level"),
                          band(F.col("n_bus")).alias("bus_level"))

@@ -65,6 +65,23 @@ def test_trip_results_survive_repartitioning(spark, tables_dir, analysis):
     assert_same_rows(analysis(shuffled).collect(), analysis(trips).collect(), context=analysis.__name__)
 
 
+def test_condensed_rows_give_the_same_results(spark, tables_dir):
+    trips, stops = _read(spark, tables_dir, "taxi_trips"), _read(spark, tables_dir, "stop_times")
+    late = [("S", "12", time) for time in ("7:05:00", "07:10:00", "07:10:00", "25:00:00", "7:61:00", "noon", "", None)]
+    stops = stops.select("stop_name", "route_short_name", "departure_time").union(
+        spark.createDataFrame(late, "stop_name string, route_short_name string, departure_time string"))
+    shared = [(trips, taxi.condensed_trips(trips), [
+        taxi.fare_summary, taxi.common_party_size, taxi.peak_hours, taxi.busiest_days, taxi.top_pickup_zones,
+        taxi.top_dropoff_zones, taxi.top_payment_by_day])]
+    shared += [(stops, transit.condensed_stop_times(stops), [
+        transit.busiest_stops, transit.busiest_bus_stops, transit.busiest_tram_stops, transit.stop_mode_counts,
+        transit.stop_traffic_levels, lambda rows: transit.stop_hourly_profile(rows, "S")])]
+    for rows, condensed, analyses in shared:
+        assert condensed.count() < rows.count()
+        for analysis in analyses:
+            assert_same_rows(analysis(condensed).collect(), analysis(rows).collect(), context=analysis.__name__)
+
+
 def _python_number(text):
     t = text.strip(" ") if text is not None else None
     import re
