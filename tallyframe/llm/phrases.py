@@ -4,10 +4,14 @@ Phrases grow by a word at a time.  A phrase can only reach the least count if
 it does without its last word and without its first, so the frequent phrases of
 one length are put into double-array tries and sent to all tasks.  There numpy walks the
 tries from every position of the texts at once, a level at a time; where a walk
-ends in an accepting state, the phrase and the next word may be a candidate.  Tasks
-count their candidates and Spark adds the counts up.
+ends in an accepting state, the phrase and the next word may be a candidate.
 
-Texts are encoded once, as arrays of 64-bit word hashes in which rare words and
+Frequent words are numbered, and so are the phrases of a trie.  A candidate is
+thus one number, made of the phrase's and the next word's.  Tasks count these
+numbers and Spark adds the counts up; only what is frequent in all is turned
+back into words.
+
+Texts are encoded once, as arrays of word numbers in which rare words and
 the ends of pieces are breaks.  A trie holds a bounded number of phrases; what
 is more goes to further tries, each with its own pass over the arrays.
 """
@@ -32,8 +36,10 @@ from tallyframe.session import shared_root
 LEAST, LONGEST, REPORTED = 100, 5, 2000
 TRIE_PHRASES = 1_000_000
 FILTER_BITS = 26
-COUNTED_AT_ONCE = 4_000_000
-PAIRS_PER_BUCKET = 4_000_000
+COUNTED_AT_ONCE = 8_000_000
+WORDS_PER_BUCKET = 4_000_000
+DIGIT_BITS = 8
+SPREAD = 0x9E3779B97F4A7C15
 
 WORD_OR_END = re.compile(r"[^ \t.,;:!?\n\x0b\x0c\r]+|[.,;:!?\n\x0b\x0c\r]")
 ENDS = frozenset(".,;:!?\n\x0b\x0c\r")
@@ -79,11 +85,14 @@ def _hash_pieces(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(hashes, "<u8").view("<u4"), 2 * np.cumsum(list(map(len, found)))
 
 
-def encode_texts(documents: DataFrame, frequent: np.ndarray, text: str = "text", language: str = "lang") -> DataFrame:
-    """Texts as arrays of word hashes, several texts to a row.  ``frequent`` is
-    a filter of 2**FILTER_BITS bits: words outside it become breaks (0)."""
+def encode_texts(documents: DataFrame, vocabulary: np.ndarray, text: str = "text", language: str = "lang") -> DataFrame:
+    """Texts as arrays of word numbers, several texts to a row.  A word's
+    number is the place of its hash in ``vocabulary``, which is sorted and
+    starts with 0; words that are not there become breaks (0)."""
+    sent = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = words_in_worker("phrase words", lambda: PieceIds(_hash_pieces))
+        known, vocabulary = words_in_worker("phrase words", lambda: PieceIds(_hash_pieces)), sent.value
         for batch in batches:
             names = batch.column(0).to_pylist()
             marks = {name: np.uint64(xxhash.xxh64_intdigest(f" {name}".encode(), 42)) for name in set(names)}
@@ -94,122 +103,175 @@ def encode_texts(documents: DataFrame, frequent: np.ndarray, text: str = "text",
                 own = np.repeat(np.array([marks[name] for name in names[at:at + len(part)]], np.uint64),
                                 np.diff(ends, prepend=0))
                 words = np.where(words == 0, words, words ^ own)
-                words[~_passes(words, frequent)] = 0
+                numbers = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
+                numbers[vocabulary[numbers] != words] = 0
                 # A break follows every text, and one is enough.
-                words = np.insert(words, ends, 0)
-                keep = (words != 0) | np.append(True, words[:-1] != 0)
-                yield pa.RecordBatch.from_arrays([pa.array([words[keep].tobytes()], pa.binary())], ["words"])
+                numbers = np.insert(numbers, ends, 0)
+                keep = (numbers != 0) | np.append(True, numbers[:-1] != 0)
+                yield pa.RecordBatch.from_arrays([pa.array([numbers[keep].astype("<u4").tobytes()], pa.binary())], ["words"])
                 at += len(part)
     rows = documents.select(F.coalesce(language, F.lit("und")), text)
     return rows.mapInArrow(encode, "words binary")
 
 
 def _phrase_hashes(words: np.ndarray) -> np.ndarray:
-    """A number for each row of word hashes."""
+    """A hash for each row of word numbers."""
     hashes = np.zeros(len(words), np.uint64)
     for place in range(words.shape[1]):
-        hashes = (hashes ^ words[:, place]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes = (hashes ^ words[:, place].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(31)
     return hashes
 
 
 def phrase_filter(phrases: np.ndarray, bits: np.ndarray | None = None) -> np.ndarray:
-    """The same filter for phrases; adds to ``bits`` if given."""
+    """A filter of 2**FILTER_BITS bits that passes the given phrases and few
+    others; adds to ``bits`` if given."""
     bits = np.zeros(1 << FILTER_BITS - 6, np.uint64) if bits is None else bits
     slots = _phrase_hashes(phrases) >> np.uint64(64 - FILTER_BITS)
     np.bitwise_or.at(bits, slots >> np.uint64(6), np.uint64(1) << (slots & np.uint64(63)))
     return bits
 
 
-def _passes(words: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    slots = words >> np.uint64(64 - FILTER_BITS)
+def _passes(phrases: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    slots = _phrase_hashes(phrases) >> np.uint64(64 - FILTER_BITS)
     return (bits[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def word_filter(hashes: DataFrame) -> np.ndarray:
-    """The filter for words given as a column ``hash``: 8 MB at any size."""
-    slot = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
-    rows = hashes.groupBy(F.shiftright(slot, 6).alias("place")).agg(
-        F.expr(f"bit_or(shiftleft(1L, cast(shiftrightunsigned(hash, {64 - FILTER_BITS}) & 63 as int)))").alias("bits")).toArrow()
-    bits = np.zeros(1 << FILTER_BITS - 6, np.uint64)
-    bits[rows["place"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
-    return bits
-
-
 class DoubleArrayTrie:
-    """Phrases of one length in two arrays.  From state s, the word with label
-    w leads to state t = base[s] + w if check[t] is s."""
-
-    def __init__(self, phrases: np.ndarray):
-        """``phrases`` has a row of word hashes for each phrase."""
-        self.words, labels = np.unique(phrases, return_inverse=True)
-        labels = np.unique(labels.reshape(phrases.shape), axis=0)
-        size = len(self.words) + 4 * labels.size + 1
-        self.base, self.check = np.zeros(size, np.int64), np.full(size, -1, np.int64)
-        self.check[0] = 0
-        states = np.zeros(len(labels), np.int64)
-        for level in range(labels.shape[1]):
-            states = self._place(states, labels[:, level])
+    """Phrases of one length in two arrays.  From state s, the label w leads to
+    state t = base[s] + w if check[t] is s.
+
+    A word is spelled as a few digits, its labels.  With whole words as labels,
+    families of many scattered children would find no free places in arrays of
+    reasonable size.  ``base`` of a phrase's last state is the phrase's place
+    in ``phrases``."""
+
+    def __init__(self, phrases: np.ndarray, n_words: int):
+        """``phrases`` has a distinct row of word numbers for each phrase, all
+        from 1 to below ``n_words``."""
+        bits = max(1, (n_words - 1).bit_length())
+        self.digits = -(-bits // DIGIT_BITS)
+        self.bits = -(-bits // self.digits)
+        self.phrases = phrases[np.lexsort(phrases.T[::-1])]
+        self.base, self.check = np.zeros((2, 2 << self.bits), np.int32)
+        self.check[1:] = -1
+        states = np.zeros(len(phrases), np.int64)
+        for place in range(phrases.shape[1]):
+            for labels in self._spelled(self.phrases[:, place]):
+                states = self._place(states, labels)
+        self.base[states] = np.arange(len(phrases))
+        # Where every single word leads, so that walks begin with one look.
+        self.first = np.full(n_words, -1, np.int32)
+        at, states = self._step(np.arange(n_words), np.zeros(n_words, np.int64), np.arange(n_words))
+        self.first[at] = states
+
+    def _spelled(self, words: np.ndarray) -> list[np.ndarray]:
+        return [words.astype(np.int64) >> self.bits * digit & (1 << self.bits) - 1 for digit in reversed(range(self.digits))]
+
+    def _grow(self, places: int) -> None:
+        self.base = np.append(self.base, np.zeros(places, np.int32))
+        self.check = np.append(self.check, np.full(places, -1, np.int32))
 
     def _place(self, parents: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """Give every parent a base at which its children find free places;
-        returns the rows' new states."""
+        returns the rows' new states.  Rows of a parent, and of a child, lie
+        together.  The last places, as many as there are labels, stay free."""
+        width = 1 << self.bits
         rows = np.flatnonzero(np.append(True, (parents[1:] != parents[:-1]) | (labels[1:] != labels[:-1])))
         starts = np.flatnonzero(np.append(True, parents[rows][1:] != parents[rows][:-1]))
         counts = np.diff(np.append(starts, len(rows)))
-        draw = np.random.default_rng(1)
-        for place in np.argsort(-counts, kind="stable")[:(counts > 1).sum()]:
-            children = labels[rows[starts[place]:starts[place] + counts[place]]]
-            room, parent = len(self.check) - children[-1], parents[rows[starts[place]]]
-            base = 1
-            while (self.check[base + children] >= 0).any():
-                base = int(draw.integers(1, room))
-            self.base[parent], self.check[base + children] = base, parent
-        single = rows[starts[counts == 1]]
-        free = np.flatnonzero(self.check < 0)[:len(single)]
-        self.base[parents[single]], self.check[free] = free - labels[single], parents[single]
+        owners, children = parents[rows[starts]], labels[rows]
+        # Large families get a stretch of their own.
+        large = np.flatnonzero(counts > width // 16)
+        self.base[owners[large]] = len(self.check) - width + width * np.arange(len(large))
+        self._grow(width * len(large) + len(rows))
+        self._settle(owners[large], starts[large], counts[large], children)
+        draw, least = np.random.default_rng(1), width // 32
+        while least:
+            # The larger of the others come first, while there is room; all of
+            # about one size try places at once, and those that clash again.
+            left, tries = np.flatnonzero((counts > least) & (counts <= max(2 * least, 2))), 0
+            while len(left):
+                tries += 1
+                if tries % 16 == 0:
+                    self._grow(int(counts[left].sum()) * 2 + width)
+                bases = draw.integers(1, len(self.check) - 2 * width + 1, len(left))
+                own = np.repeat(np.arange(len(left)), counts[left])
+                within = np.arange(len(own)) - np.repeat(np.cumsum(counts[left]) - counts[left], counts[left])
+                places = bases[own] + children[starts[left][own] + within]
+                free = np.bincount(own, self.check[places] >= 0, len(left)) == 0
+                own, places = own[free[own]], places[free[own]]
+                self.check[places] = own
+                lost = np.bincount(own, self.check[places] != own, len(left)) > 0
+                self.check[places] = -1
+                won = free & ~lost
+                self.base[owners[left[won]]] = bases[won]
+                self._settle(owners[left[won]], starts[left[won]], counts[left[won]], children)
+                left = left[~won]
+            least //= 2
+        single = starts[counts == 1]
+        free = np.flatnonzero(self.check[:-width] < 0)[:len(single)]
+        if len(free) < len(single):
+            self._grow(len(single))
+            free = np.flatnonzero(self.check[:-width] < 0)[:len(single)]
+        self.base[parents[rows[single]]], self.check[free] = free - children[single], parents[rows[single]]
         return self.base[parents] + labels
 
-    def accepted(self, words: np.ndarray, length: int) -> np.ndarray:
-        """Where phrases of ``length`` words of the trie start."""
-        labels = np.searchsorted(self.words, words)
-        labels[labels == len(self.words)] = 0
-        labels[self.words[labels] != words] = -len(self.base) * 2
-        at, states = np.arange(max(0, len(words) - length + 1)), 0
-        for level in range(length):
-            following = self.base[states] + labels[at + level]
-            inside = (following > 0) & (following < len(self.check))
-            inside[inside] = self.check[following[inside]] == (states if level == 0 else states[inside])
-            at, states = at[inside], following[inside]
-        return at
-
-
-def _counted(phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct rows, and how often each occurs."""
-    order = np.lexsort(phrases.T)
-    phrases = phrases[order]
-    starts = np.flatnonzero(np.append(True, (phrases[1:] != phrases[:-1]).any(axis=1)))
-    return phrases[starts], np.diff(np.append(starts, len(phrases)))
-
-
-def frequent_pairs(encoded: DataFrame, n_words: int, least: int = LEAST) -> np.ndarray:
-    """A filter that passes every pair of words that occurs at least ``least``
-    times.  Nearly all pairs are rarer, so they are counted by a hash alone.
-
-    The first bits of a hash are its bucket, the next 32 its code.  Tasks send
-    each bucket's codes and counts as two packed arrays.  ``n_words``, about how
-    many words the texts have, sets the number of buckets, so that a bucket fits
-    in memory at any size; a pair adds one number to it per block of text."""
-    bits = max(8, (n_words // PAIRS_PER_BUCKET).bit_length())
-    unused = np.uint64(32 - bits)
+    def _settle(self, owners: np.ndarray, starts: np.ndarray, counts: np.ndarray, children: np.ndarray) -> None:
+        """Mark the places of whole families as taken."""
+        own = np.repeat(np.arange(len(owners)), counts)
+        within = np.arange(len(own)) - np.repeat(np.cumsum(counts) - counts, counts)
+        self.check[self.base[owners[own]] + children[starts[own] + within]] = owners[own]
+
+    def _step(self, at: np.ndarray, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Go on by a word, ``words[i]`` from ``states[i]``: who got there, and where."""
+        for digit in reversed(range(self.digits)):
+            following = self.base[states] + (words >> self.bits * digit & (1 << self.bits) - 1)
+            inside = self.check[following] == states
+            at, states, words = at[inside], following[inside], words[inside]
+        return at, states
+
+    def accepted(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where phrases of the trie start, and their places in ``phrases``."""
+        states = self.first[words[:max(0, len(words) - self.phrases.shape[1] + 1)]]
+        at = np.flatnonzero(states >= 0)
+        states = states[at]
+        for place in range(1, self.phrases.shape[1]):
+            at, states = self._step(at, states, words[at + place].astype(np.int64))
+        return at, self.base[states]
+
+
+def extended_phrases(encoded: DataFrame, vocabulary: np.ndarray, n_words: int, least: int = LEAST,
+                     trie: DoubleArrayTrie | None = None, endings: np.ndarray | None = None) -> DataFrame:
+    """Phrases that occur at least ``least`` times and are a phrase of the trie
+    and one more word, or two words without a trie.  Their words without the
+    first must pass the filter ``endings``.  Returns words, an array of
+    hashes, and n.
+
+    A candidate's number is spread over a range of a power of two, which can be
+    undone.  Its first bits are then its bucket, the others its code.  Tasks
+    send each bucket's codes and counts as two packed arrays.  ``n_words``,
+    about how many words the texts have, sets the number of buckets, so that a
+    bucket fits in memory at any size; a candidate adds one number to it per
+    block of text."""
+    numbers = len(vocabulary)
+    length = 2 if trie is None else trie.phrases.shape[1] + 1
+    bits = max(8, ((numbers if trie is None else len(trie.phrases)) * numbers).bit_length())
+    bucket_bits = min(bits, max(8, (n_words // WORDS_PER_BUCKET).bit_length(), bits - 32))
+    code_bits, mask = np.uint64(bits - bucket_bits), np.uint64((1 << bits) - 1)
+    spread, undo = np.uint64(SPREAD), np.uint64(pow(SPREAD, -1, 1 << 64))
+    context = encoded.sparkSession.sparkContext
+    sent, known = context.broadcast((trie, endings)), context.broadcast((vocabulary, None if trie is None else trie.phrases))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
+        trie, endings = sent.value
 
         def flush() -> pa.RecordBatch:
-            codes, times = np.unique(np.concatenate(held) >> unused, return_counts=True)
+            codes, times = np.unique(np.concatenate(held), return_counts=True)
             held.clear()
-            buckets = codes >> np.uint64(32)
+            buckets = codes >> code_bits
+            codes &= (np.uint64(1) << code_bits) - np.uint64(1)
             starts = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))
             packed = [pa.array([part.tobytes() for part in np.split(values.astype("<u4"), starts[1:])], pa.binary())
                       for values in (codes, times)]
@@ -217,16 +279,26 @@ def frequent_pairs(encoded: DataFrame, n_words: int, least: int = LEAST) -> np.n
                                               ["bucket", "codes", "times"])
         for batch in batches:
             for raw in batch.column(0):
-                words = np.frombuffer(raw.as_buffer(), np.uint64)
-                at = np.flatnonzero((words[:-1] != 0) & (words[1:] != 0))
+                words = np.frombuffer(raw.as_buffer(), "<u4")
+                if trie is None:
+                    at = np.flatnonzero((words[:-1] != 0) & (words[1:] != 0))
+                    begun = words[at]
+                else:
+                    at, begun = trie.accepted(words[:-1])
+                    ends = words[at[:, None] + np.arange(1, length)]
+                    keep = ends[:, -1] != 0
+                    keep[keep] = _passes(ends[keep], endings)
+                    at, begun = at[keep], begun[keep]
                 if len(at):
-                    held.append(_phrase_hashes(words[at[:, None] + np.arange(2)]))
-                if sum(map(len, held)) > 2 * COUNTED_AT_ONCE:
+                    numbered = begun.astype(np.uint64) * np.uint64(numbers) + words[at + length - 1]
+                    held.append(numbered * spread & mask)
+                if sum(map(len, held)) > COUNTED_AT_ONCE:
                     yield flush()
         if held:
             yield flush()
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, phrases = known.value
         for buckets, *packed in whole_groups(batches):
             ends = np.append(np.flatnonzero(buckets[1:] != buckets[:-1]) + 1, len(buckets))
             for start, end in zip(np.append(0, ends[:-1]), ends):
@@ -234,64 +306,36 @@ def frequent_pairs(encoded: DataFrame, n_words: int, least: int = LEAST) -> np.n
                 order = np.argsort(codes, kind="stable")
                 codes = codes[order]
                 new = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
-                often = codes[new[np.add.reduceat(times[order].astype(np.int64), new) >= least]].astype(np.uint64)
-                hashes = (np.uint64(buckets[start]) << np.uint64(32) | often) << unused
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["hash"])
+                times = np.add.reduceat(times[order].astype(np.int64), new)
+                often = times >= least
+                numbered = (np.uint64(buckets[start]) << code_bits | codes[new[often]].astype(np.uint64)) * undo & mask
+                begun, last = np.divmod(numbered.astype(np.int64), numbers)
+                words = np.column_stack([begun if phrases is None else phrases[begun], last])
+                hashes = pa.array(vocabulary[words].view(np.int64).ravel())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.FixedSizeListArray.from_arrays(hashes, length).cast(pa.list_(pa.int64())), pa.array(times[often])],
+                    ["words", "n"])
     packed = encoded.mapInArrow(count, "bucket bigint, codes binary, times binary")
-    return word_filter(packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(add_up, "hash bigint"))
-
-
-def extended_phrases(encoded: DataFrame, length: int, endings: np.ndarray, least: int = LEAST,
-                     trie: DoubleArrayTrie | None = None) -> DataFrame:
-    """Phrases of ``length`` words that occur at least ``least`` times, begin
-    with a phrase of the trie and whose last words, without the first of more
-    than two, pass the filter ``endings``.  Returns words, an array of hashes, and n."""
-    names = [f"w{place}" for place in range(length)]
-    sent = encoded.sparkSession.sparkContext.broadcast((trie, endings))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-        trie, endings = sent.value
-
-        def flush() -> pa.RecordBatch:
-            phrases, times = _counted(np.concatenate(held))
-            held.clear()
-            return pa.RecordBatch.from_arrays([*(pa.array(column.view(np.int64)) for column in phrases.T.copy()),
-                                               pa.array(times)], [*names, "n"])
-        for batch in batches:
-            for raw in batch.column(0):
-                words = np.frombuffer(raw.as_buffer(), np.uint64)
-                at = np.arange(len(words)) if trie is None else trie.accepted(words, length - 1)
-                at = at[at + length <= len(words)]
-                at = at[(words[at] != 0) & (words[at + length - 1] != 0)]
-                phrases = words[at[:, None] + np.arange(length)]
-                phrases = phrases[_passes(_phrase_hashes(phrases[:, int(length > 2):]), endings)]
-                if len(phrases):
-                    held.append(phrases)
-                if sum(map(len, held)) > COUNTED_AT_ONCE:
-                    yield flush()
-        if held:
-            yield flush()
-    counted = encoded.mapInArrow(count, ", ".join(f"{name} bigint" for name in names) + ", n bigint")
-    return counted.groupBy(names).agg(F.sum("n").alias("n")).where(F.col("n") >= least).select(
-        F.array(*names).alias("words"), "n")
+    return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(add_up, "words array<bigint>, n bigint")
 
 
-def frequent_phrases(encoded: DataFrame, n_words: int, least: int = LEAST, longest: int = LONGEST) -> DataFrame:
+def frequent_phrases(encoded: DataFrame, vocabulary: np.ndarray, n_words: int, least: int = LEAST,
+                     longest: int = LONGEST) -> DataFrame:
     """All phrases of 2 to ``longest`` words that occur at least ``least``
     times in texts of about ``n_words`` words: words, n."""
-    found = [extended_phrases(encoded, 2, frequent_pairs(encoded, n_words, least), least).checkpoint()]
+    found = [extended_phrases(encoded, vocabulary, n_words, least).checkpoint()]
     for length in range(3, longest + 1):
         before = found[-1]
         tries = max(1, -(-before.count() // TRIE_PHRASES))
 
         def part(number: int) -> np.ndarray:
             own = before.where(F.pmod(F.xxhash64("words"), F.lit(tries)) == number).select("words").toArrow()["words"]
-            return own.combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, length - 1)
+            hashes = own.combine_chunks().flatten().to_numpy().view(np.uint64)
+            return np.searchsorted(vocabulary, hashes).astype(np.uint32).reshape(-1, length - 1)
 
         endings = reduce(lambda bits, number: phrase_filter(part(number), bits), range(tries), None)
-        parts = [extended_phrases(encoded, length, endings, least, DoubleArrayTrie(phrases)).checkpoint()
-                 for phrases in map(part, range(tries)) if len(phrases)]
+        parts = [extended_phrases(encoded, vocabulary, n_words, least, DoubleArrayTrie(phrases, len(vocabulary)),
+                                  endings).checkpoint() for phrases in map(part, range(tries)) if len(phrases)]
         if not parts:
             break
         found.append(reduce(DataFrame.union, parts))
@@ -312,9 +356,12 @@ def collocations(documents: DataFrame, least: int = LEAST, longest: int = LONGES
     counts = word_counts(documents, text, language).checkpoint()
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     words = counts.where(F.col("n") >= least).withColumn("hash", word_hash("word", "lang"))
-    encoded = encode_texts(documents, word_filter(words), text, language).checkpoint()
+    # Eight bytes for each frequent word; 0 stands for breaks.
+    hashes = words.select("hash").toArrow()["hash"].to_numpy().view(np.uint64)
+    vocabulary = np.unique(np.append(hashes, np.uint64(0)))
+    encoded = encode_texts(documents, vocabulary, text, language).checkpoint()
     n_words = words.agg(F.sum("n")).first()[0] or 0
-    phrases = frequent_phrases(encoded, n_words, least, longest).checkpoint()
+    phrases = frequent_phrases(encoded, vocabulary, n_words, least, longest).checkpoint()
     sizes = phrases.union(words.select(F.array("hash"), "n"))
 
     size = F.size("words")

@@ -445,3 +445,16 @@ def test_search_matches_brute_force(spark, monkeypatch):
     assert found == brute_ranking(documents, items)
     assert lexical_search.rank_documents(df.limit(0), asked).count() == 0
     assert lexical_search.rank_documents(df, asked.limit(0)).count() == 0
+
+
+def test_tries_hold_many_large_families():
+    draw, n_words = np.random.default_rng(4), 50_000
+    followers = [draw.choice(np.arange(1, n_words), 300, replace=False) for _ in range(300)]
+    pairs = np.array([(first, word) for first, own in enumerate(followers, 1) for word in own], np.uint32)
+    trie = phrases.DoubleArrayTrie(draw.permutation(pairs), n_words)
+    assert len(trie.base) < 40 * len(pairs)
+    words = np.concatenate([pairs.ravel(), draw.integers(0, n_words, 100_000).astype(np.uint32)])
+    at, numbers = trie.accepted(words)
+    assert (trie.phrases[numbers] == np.column_stack([words[at], words[at + 1]])).all()
+    known = set(map(tuple, pairs.tolist()))
+    assert at.tolist() == [i for i, pair in enumerate(zip(words[:-1].tolist(), words[1:].tolist())) if pair in known]
