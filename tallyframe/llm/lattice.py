@@ -6,6 +6,11 @@ lattice.  A vector lies in the cell of its four points, and also in the
 neighbouring cells that it comes closest to.  Vectors that share a cell are
 verified by their cosine.
 
+Cells may part two vectors that are close enough.  So the groups found this way
+are then compared with each other, in blocks of bounded size, and joined where
+any of their vectors link.  That takes time with the square of the distinct
+vectors of a label, but no more memory.
+
 A cell is never compared pair by pair.  Its members are verified against a
 few of them, which is enough to connect groups; links are then counted within
 each group.  Members within half the allowed angle of the group's centre are
@@ -34,6 +39,7 @@ COSINE = 0.93
 TABLES, BLOCKS, NEIGHBOURS, SCALE = 6, 4, 4, 0.42
 ANCHORS = 8
 BLOCK_ROWS = 4000
+COMPARED_ROWS, COMPARED_AT_ONCE = 10_000, 500
 
 
 def minimal_vectors() -> np.ndarray:
@@ -106,6 +112,44 @@ def _cosine(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(np.einsum("ij,ij->i", _matrix(left), _matrix(right)))
 
 
+def _compare_blocks(least: float):
+    """Pairs of groups with a link between the two parts of a block, or within
+    the only one.  Rows come sorted by block."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, part, root, vectors in whole_groups(batches):
+            ends = np.flatnonzero(np.append(block[1:] != block[:-1], True)) + 1
+            for start, end in zip(np.append(0, ends[:-1]), ends):
+                unit, groups = _matrix(pa.array(vectors[start:end])), root[start:end]
+                first = part[start:end] == part[start:end].min()
+                own, others = np.flatnonzero(first), np.flatnonzero(~first if not first.all() else first)
+                theirs = unit[others].T
+                for at in range(0, len(own), COMPARED_AT_ONCE):
+                    mine = own[at:at + COMPARED_AT_ONCE]
+                    near = unit[mine] @ theirs >= least
+                    near &= groups[mine][:, None] != groups[others]
+                    left, right = np.nonzero(near)
+                    if len(left):
+                        pairs = np.unique(np.column_stack([groups[mine[left]], groups[others[right]]]), axis=0)
+                        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["u", "v"])
+    return compare
+
+
+def links_between_groups(members: DataFrame, cosine: float = COSINE) -> DataFrame:
+    """Pairs of groups, u and v, of which any two vectors of equal label and
+    length link.  ``members`` has root, _label and vector.  Copies within a
+    group are compared once."""
+    kind = ["_label", "_length"]
+    members = members.select("root", "_label", F.size("vector").alias("_length"), "vector").distinct().checkpoint()
+    sizes = members.groupBy(kind).agg(F.ceil(F.count("*") / COMPARED_ROWS).alias("_parts"))
+    # Every pair of parts meets in one block.
+    dealt = members.join(sizes, kind).withColumn("_part", F.pmod(F.xxhash64("root", "vector"), "_parts"))
+    blocks = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_parts") - 1))).select(
+        F.xxhash64(*kind, F.least("_part", "_other"), F.greatest("_part", "_other")).alias("_block"),
+        "_part", "root", "vector")
+    return blocks.repartition("_block").sortWithinPartitions("_block").mapInArrow(
+        _compare_blocks(cosine), "u bigint, v bigint").distinct()
+
+
 def _count_in_blocks(least: float):
     """Links of the rows of each block with its fringe.  Rows come sorted by
     block: role 0 for the block's own members, 1 for fringe vectors that
@@ -171,9 +215,8 @@ def near_embeddings(vectors: DataFrame, cosine: float = COSINE, key: str = "vec_
     Returns ``key``, n_links, component_id (the group's smallest key) and
     kept, a row for every row of the table; repeated rows count as vectors of
     their own.  Rows with a null label, and vectors that are null, empty, zero
-    or hold a null, NaN or infinite number, link with nothing.  Every link
-    reported is verified in double precision.  The index may miss a link that
-    no others imply; near the limit about one in six, above 0.95 hardly any."""
+    or hold a null, NaN or infinite number, link with nothing.  All links are
+    found, and verified in double precision."""
     shared_root(vectors.sparkSession)
     column = F.col(vector)
     sound = (F.col(label).isNotNull() & (F.size(column) > 0) & F.forall(column, lambda x: F.coalesce(
@@ -195,6 +238,11 @@ def near_embeddings(vectors: DataFrame, cosine: float = COSINE, key: str = "vec_
         "_cosine", F.arrow_udf(_cosine, "double")("vector", "_other"))
     roots = smallest_reachable(alike.where(F.col("_cosine") >= cosine).select(
         F.col("_row").alias("u"), F.col("_anchor").alias("v")))
+    grouped = good.join(roots.withColumnRenamed("node", "_row"), "_row", "left").withColumn(
+        "root", F.coalesce("root", "_row"))
+    missed = links_between_groups(grouped, cosine).checkpoint()
+    if not missed.isEmpty():
+        roots = smallest_reachable(roots.select(F.col("node").alias("u"), F.col("root").alias("v")).union(missed))
     placed = roots.union(roots.select("root", "root").distinct())
     counts = count_links(good.join(placed.withColumnRenamed("node", "_row"), "_row"), cosine)
     found = rows.select("_row", key).join(placed.withColumnRenamed("node", "_row"), "_row", "left").join(

@@ -360,6 +360,22 @@ def test_embedding_links_match_all_pairs(spark, monkeypatch):
     assert lattice.near_embeddings(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("compared_rows", [10_000, 150])
+def test_no_embedding_link_is_left_out(spark, monkeypatch, compared_rows):
+    monkeypatch.setattr(lattice, "COMPARED_ROWS", compared_rows)
+    vectors = made_up_vectors()[:450]
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)],
+                               "vec_id long, embedding array<double>, label int")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.93
+    reached = near
+    while (reached @ near != reached).any():
+        reached = reached @ near
+    expected = [(i, int(near[i].sum()) - 1, int(reached[i].argmax())) for i in range(len(vectors))]
+    found = lattice.near_embeddings(df).select("vec_id", "n_links", "component_id").collect()
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_lattice_points_are_the_nearest():
     steps = lattice.minimal_vectors()
     x = np.random.default_rng(2).normal(size=(500, 8)) * 3
