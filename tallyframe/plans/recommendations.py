@@ -12,6 +12,9 @@ from tallyframe.sources.reviews import parse_review_lines
 from tallyframe.sources.tables import REVIEW_LINES, read_table
 
 
+SENT_PLACES = 10_000
+
+
 def _error(guess: Column) -> Column:
     return F.sqrt(F.avg(F.pow(guess - F.col("rating"), F.lit(2))))
 
@@ -22,6 +25,25 @@ def _offsets(ratings: DataFrame, key: str, rest: Column, name: str, damping: flo
     return ratings.groupBy(key).agg((F.sum(rest) / (F.count("*") + damping)).alias(name), F.count("*").alias(f"{name}_n"))
 
 
+def first_free_places(taken: DataFrame, reviewers: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` places, from 1, that each reviewer has not taken:
+    reviewer_id, _own, place and rank.  ``taken`` has distinct rows of
+    reviewer_id and place; ``reviewers`` has reviewer_id and _own.
+
+    Only places taken are sorted.  After a place with b taken up to it, the
+    free ones have the ranks from place - b + 1 to the next place taken."""
+    starts = reviewers.select("reviewer_id", F.lit(0).alias("place"), "_own")
+    marks = starts.union(taken.select("reviewer_id", "place", F.lit(None).cast("double")))
+    by_place = Window.partitionBy("reviewer_id").orderBy("place")
+    gaps = marks.select("reviewer_id", "place", F.first("_own").over(by_place).alias("_own"),
+                        (F.row_number().over(by_place) - 1).alias("_before"), F.lead("place").over(by_place).alias("_next"))
+    first = F.col("place") - F.col("_before") + 1
+    last = F.least(F.lit(k), F.col("_next") - 1 - F.col("_before"))
+    return gaps.where(first <= last).select(
+        "reviewer_id", "_own", "_before", F.explode(F.sequence(first, last)).alias("rank")).select(
+        "reviewer_id", "_own", (F.col("rank") + F.col("_before")).alias("place"), "rank")
+
+
 def reviewer_recommendations(records: DataFrame, k: int = 10, holdout_mod: int = 10, damping: float = 10.0,
                              output_root: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The ``k`` products with the highest predicted rating among those a
@@ -57,11 +79,18 @@ def reviewer_recommendations(records: DataFrame, k: int = 10, holdout_mod: int =
     best = [F.col("_item").desc(), F.col("asin")]
     order = row_number(products, best, "place").where(F.col("place") <= deepest).select(
         F.col("place").cast("int").alias("place"), "asin", "_item")
-    offered = reviewers.withColumn("place", F.explode(F.sequence(F.lit(1), (F.col("_own_n") + k).cast("int"))))
-    fresh = offered.join(order, "place").join(train.select("reviewer_id", "asin"), ["reviewer_id", "asin"], "left_anti")
-    ranked = fresh.withColumn("rank", F.row_number().over(Window.partitionBy("reviewer_id").orderBy("place")))
-    result = with_one_row(ranked.where(F.col("rank") <= k), mean).select(
-        "reviewer_id", "rank", "asin", predicted.alias("predicted_rating"))
+
+    def placed(rows: DataFrame, key: str) -> DataFrame:
+        # Nearly everyone gets or rated some of the first products, so these go to all tasks.
+        found = rows.join(F.broadcast(order.where(F.col("place") <= SENT_PLACES)), key)
+        if deepest <= SENT_PLACES:
+            return found
+        further = F.col("place") > SENT_PLACES
+        return found.union((rows.where(further) if key == "place" else rows).join(order.where(further), key))
+
+    taken = placed(train.select("reviewer_id", "asin"), "asin").select("reviewer_id", "place")
+    offered = placed(first_free_places(taken, reviewers, k), "place")
+    result = with_one_row(offered, mean).select("reviewer_id", "rank", "asin", predicted.alias("predicted_rating"))
     return result, spark.read.parquet(f"{folder}/evaluation")
 
 
