Quoted text: sort only blocks whose records span lines

Symptom: trip_text_import spills to disk, because each task sorts whole blocks of text with the file's path in every row.
Evidence: On 0.05 GB of trips the profiler shows 166 MB of shuffle written, 316 MB read and up to 336 MB held by a task. On 7.8 million trips, with four tasks in 2 GB, 2,125 MB spilled to disk.
Fix: Blocks in which every line is a record pass their lines on as they are read. Only blocks that a multi-line record touches are still shuffled and sorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1807 -> 757 s, shuffle 1.68 -> 0.00 GB, spill 1.34 -> 0.00 GB, read 8.30 -> 5.89 GB, longest task 121 -> 23 s, peak JVM execution memory of a task 1342 -> 34 MB; at 6 GB of input CPU 9656 -> 3675 s, shuffle 10.05 -> 0.00 GB, spill 18.07 -> 0.00 GB, read 49.88 -> 35.38 GB, longest task 234 -> 31 s, peak JVM execution memory of a task 1947 -> 34 MB; with hot keys, at 1 GB of input CPU 1668 -> 777 s, shuffle 1.67 -> 0.00 GB, spill 1.02 -> 0.00 GB, read 8.31 -> 5.89 GB, longest task 77 -> 22 s, peak JVM execution memory of a task 1342 -> 34 MB.

@@ -29,19 +29,25 @@ def quoted_records(spark: SparkSession, path: str) -> DataFrame:
 
     A record ends at a line end with an even number of double quotes before it
     in the file.  The quotes of each block are counted first, so every block
-    knows whether it begins inside a field; lines that go on with a record of
-    an earlier block are joined to it.  Double quotes must therefore only stand
-    around fields and, doubled, inside them.  Empty records are left out."""
+    knows whether it begins inside a field.  Where every line of a block is a
+    record, lines are passed on as they are read; only the other blocks are
+    sorted, and lines that go on with a record, also one of an earlier block,
+    are joined to it.  Double quotes must therefore only stand around fields
+    and, doubled, inside them.  Empty records are left out."""
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
     lines = spark.read.option("lineSep", "\n").text(path).select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         quotes.alias("quotes"))
     earlier_blocks = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = lines.groupBy("file", "block").agg(F.sum("quotes").alias("own")).select(
-        "file", "block", F.coalesce(F.sum("own").over(earlier_blocks), F.lit(0)).alias("before"))
+    blocks = lines.groupBy("file", "block").agg(
+        F.sum("quotes").alias("own"), F.count_if(F.col("quotes") % 2 == 1).alias("breaks")).select(
+        "file", "block", "breaks", F.coalesce(F.sum("own").over(earlier_blocks), F.lit(0)).alias("before"))
+    # One row for each block at most, and the scan keeps a list of all blocks anyway.
+    broken = F.broadcast(blocks.where("breaks > 0 OR before % 2 = 1").select("file", "block", "before"))
+    unbroken = lines.join(broken, ["file", "block"], "left_anti")
     in_block = Window.partitionBy("file", "block").orderBy("line")
     earlier_lines = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    placed = (lines.withColumn("line", F.monotonically_increasing_id()).join(blocks, ["file", "block"])
+    placed = (lines.withColumn("line", F.monotonically_increasing_id()).join(broken, ["file", "block"])
               .withColumn("begins", (F.col("before") + F.coalesce(F.sum("quotes").over(earlier_lines), F.lit(0))) % 2 == 0)
               .withColumn("number", F.count_if("begins").over(in_block)))
     whole = F.col("begins") & (F.col("quotes") % 2 == 0)
@@ -53,7 +59,8 @@ def quoted_records(spark: SparkSession, path: str) -> DataFrame:
     joined = parts.groupBy("file", "record_id").agg(
         F.array_sort(F.collect_list(F.struct("block", "line", "value"))).alias("lines")).select(
         F.array_join(F.transform("lines", lambda line: line["value"]), "\n").alias("record"))
-    return placed.where(whole).select(F.col("value").alias("record")).union(joined).where("record != ''")
+    single = unbroken.select("value").union(placed.where(whole).select("value"))
+    return single.select(F.col("value").alias("record")).union(joined).where("record != ''")
 
 
 def _quoted_fields(columns: list[str], sep: str) -> Column:

@@ -156,6 +156,28 @@ def test_one_quoted_file_is_read_by_many_tasks(spark, out_dir):
     assert sorted(map(tuple, found)) == sorted(rows)
 
 
+def test_only_blocks_with_broken_lines_are_sorted(spark, out_dir):
+    # Made-up fields; one in the middle of the second file spans several blocks.
+    plain = [(str(i), '"' * (i % 3), "end") for i in range(300)]
+    long = ("long", "one\n,two\n\n" * 300, "end")
+    quoted = lambda row: ",".join('"' + field.replace('"', '""') + '"' for field in row)
+    for name, rows in (("plain", plain), ("mixed", [*plain, long, *plain])):
+        with open(f"{out_dir}/{name}.csv", "w", newline="", encoding="utf-8") as file:
+            file.write("\n".join([*map(quoted, rows), ""]))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        fields = [(name, "string") for name in ("id", "text", "last")]
+        found = read_delimited(spark, f"{out_dir}/plain.csv", ",", fields)
+        assert sorted(map(tuple, found.collect())) == sorted(plain)
+        ran = found._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+        assert "FileScan text" in ran and not re.search("Sort|Window|Exchange", ran)
+        both = read_delimited(spark, out_dir, ",", fields).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(tuple, both)) == sorted([*plain, *plain, long, *plain])
+
+
 def test_mixed_dump_comes_back_typed(spark, out_dir):
     texts = ["plain", r"back\slash\\", "a|b", "two\nlines\r", r"\n isn't a break", " ", "x" * 50_000 + "\\" * 3000]
     escaped = lambda text: text.replace("\\", "\\\\").replace("|", "\\|").replace("\n", "\\n").replace("\r", "\\r")
