Unusual fares: shuffle whole trips once instead of twice

Symptom: unusual_fares shuffles far more than it reads, as whole trips are dealt out once to drop repeats and again to meet their journey's limit.
Evidence: On 0.05 GB (2.6 million trips) the profiler shows 353 MB of shuffle written and 501 MB read; two shuffles of 147 MB carry whole trips.
Fix: Trips are dealt out once, by journey and a part told by their times. Distinct trips are counted there, and only parts with a fare above the limit are sent that limit.
Effect: at 1 GB of input CPU 436 -> 425 s, shuffle 3.38 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 503 -> 337 MB; at 6 GB of input CPU 1717 -> 1601 s, shuffle 19.96 -> 10.04 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 3.21 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 772 -> 740 MB; with hot keys, at 1 GB of input CPU 425 -> 433 s, shuffle 3.28 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 503 -> 337 MB.

@@ -140,18 +140,29 @@ def unusual_fares(trips: DataFrame) -> DataFrame:
     a limit: three times the middle half's spread above its upper end.  Returns
     the trips above it, whole, with n_like_trips, usual_fare and fare_limit.
     Rows sent twice count once.  Fares are counted per amount before they are
-    ranked, so a journey of many trips is ranked over its distinct fares."""
+    ranked, so a journey of many trips is ranked over a few rows for each fare.
+
+    Trips are dealt out once, by journey and a part told by their times, so that
+    a journey with much of the table isn't left to one task.  Limits are sent
+    only to the parts that hold a fare above them."""
     like = ["pickup_zone", "dropoff_zone", "rate_code"]
-    kept = trips.select(*TRIP_COLUMNS).distinct().where(
-        F.col("pickup_zone").isNotNull() & F.col("dropoff_zone").isNotNull()
-        & (F.col("fare_amount") > 0) & (F.col("fare_amount") < float("inf")))
-    counts = kept.groupBy(*like, "fare_amount").agg(F.count("*").alias("_n"))
+    dealt = [*like, "_part"]
+    kept = trips.select(*TRIP_COLUMNS).where(
+        F.col("pickup_zone").isNotNull() & F.col("dropoff_zone").isNotNull() & F.col("rate_code").isNotNull()
+        & (F.col("fare_amount") > 0) & (F.col("fare_amount") < float("inf"))
+    ).withColumn("_part", F.hash("pickup_ts", "dropoff_ts").bitwiseAND(31)).repartition(*dealt)
+    # Equal rows share a dense rank, so the last one of a fare is its number of trips.
+    at_fare = Window.partitionBy(*dealt, "fare_amount").orderBy(
+        *[c for c in TRIP_COLUMNS if c not in (*like, "fare_amount")])
+    counts = kept.select(*dealt, "fare_amount", F.dense_rank().over(at_fare).alias("_n"),
+                         F.lead(F.lit(True)).over(at_fare).alias("_more")).where("_more IS NULL")
     group, upwards = Window.partitionBy(*like), Window.partitionBy(*like).orderBy("fare_amount")
-    ranked = counts.withColumns({"_upto": F.sum("_n").over(upwards), "_all": F.sum("_n").over(group)})
-    fare_at = lambda quarter: F.min(F.when(F.col("_upto") * 4 >= F.col("_all") * quarter, F.col("fare_amount")))
-    usual = ranked.groupBy(*like).agg(F.max("_all").alias("n_like_trips"), fare_at(2).alias("usual_fare"),
-                                      (fare_at(3) + 3 * (fare_at(3) - fare_at(1))).alias("fare_limit"))
-    return kept.join(usual, like).where("fare_amount > fare_limit").select(
+    ranked = counts.withColumns({"_upto": F.sum("_n").over(upwards), "n_like_trips": F.sum("_n").over(group)})
+    fare_at = lambda quarter: F.min(
+        F.when(F.col("_upto") * 4 >= F.col("n_like_trips") * quarter, F.col("fare_amount"))).over(group)
+    limits = ranked.withColumns({"usual_fare": fare_at(2), "fare_limit": fare_at(3) + 3 * (fare_at(3) - fare_at(1))}).where(
+        "fare_amount > fare_limit").select(*dealt, "n_like_trips", "usual_fare", "fare_limit").distinct()
+    return kept.join(limits, dealt).where("fare_amount > fare_limit").distinct().select(
         *TRIP_COLUMNS, "n_like_trips", "usual_fare", "fare_limit")
 
 

@@ -4,9 +4,14 @@ analyses never leave the JVM."""
 
 from __future__ import annotations
 
+import datetime as dt
+import tempfile
+
 import pytest
+from pyspark.sql import functions as F
 
 from tallyframe.plans import accounts, retail, reviews, taxi, text, transit
+from tallyframe.sources.tables import TRIP_SCHEMA
 
 
 def plan(df) -> str:
@@ -45,6 +50,31 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf):
     assert "ReadSchema: struct<stop_name:string,route_short_name:string,departure_time:string>" in p
 
 
+def test_unusual_fares_deal_out_whole_trips_once(spark):
+    # Made-up trips: (minute, fare, rate code, extra), some of them sent twice.
+    sent = [(m, 10.0, 1, 0.0) for m in range(8)] + [(None, 10.0, 1, 0.0), (3, 10.0, 1, -0.0), (9, 99.0, 1, 0.5), (9, 99.0, 1, 0.5)]
+    sent += [(None, 70.0, 1, 0.0)] * 2 + [(m, 10.0, None, 0.0) for m in range(8)] + [(9, 99.0, None, 0.0)]
+    trips = spark.createDataFrame([(dt.datetime(2018, 1, 1, 8, m) if m is not None else None, fare, rate, extra, 4, 7)
+                                   for m, fare, rate, extra in sent],
+                                  "pickup_ts timestamp_ntz, fare_amount double, rate_code int, extra double, "
+                                  "pickup_zone int, dropoff_zone int")
+    absent = {f.name: F.lit(None).cast(f.dataType) for f in TRIP_SCHEMA if f.name not in trips.columns}
+    # Read from a file: made-up constants would be folded out of the plan.
+    folder = f"{tempfile.mkdtemp(prefix='tallyframe-test-')}/trips"
+    trips.withColumns(absent).write.parquet(folder)
+    found = taxi.unusual_fares(spark.read.parquet(folder))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # Whole trips for the ranks and for the result (one shuffle, used twice), counts, and limits.
+        assert plan(taxi.unusual_fares(spark.read.parquet(folder))).count("Exchange hashpartitioning") <= 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    rows = found.collect()
+    assert sorted((r.fare_amount, r.n_like_trips, r.usual_fare, r.fare_limit) for r in rows) == [
+        (70.0, 11, 10.0, 10.0), (99.0, 11, 10.0, 10.0)]
+
+
 def test_word_count_stays_in_jvm(spark, sf):
     p = plan(text.word_frequencies(spark.read.parquet(f"{sf}/text_lines.parquet")))
     assert "Python" not in p and "HashAggregate" in p
