Trip text import: write accepted and rejected records without sorting

Symptom: trip_text_import still spills to disk while it writes its two parts, because Spark sorts each task's rows by part first.
Evidence: On 7.8 million trips, with four tasks in 2 GB, the writing stage spilled 249 MB to disk and a task held up to 268 MB.
Fix: Each task keeps one file open for accepted and one for rejected records while it writes. The session's setting is put back afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1807 -> 757 s, shuffle 1.68 -> 0.00 GB, spill 1.34 -> 0.00 GB, read 8.30 -> 5.89 GB, longest task 121 -> 23 s, peak JVM execution memory of a task 1342 -> 34 MB; at 6 GB of input CPU 9656 -> 3675 s, shuffle 10.05 -> 0.00 GB, spill 18.07 -> 0.00 GB, read 49.88 -> 35.38 GB, longest task 234 -> 31 s, peak JVM execution memory of a task 1947 -> 34 MB; with hot keys, at 1 GB of input CPU 1668 -> 777 s, shuffle 1.67 -> 0.00 GB, spill 1.02 -> 0.00 GB, read 8.31 -> 5.89 GB, longest task 77 -> 22 s, peak JVM execution memory of a task 1342 -> 34 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.functions.parsing import parse_int, parse_number, parse_timestamp
-from tallyframe.session import new_run_dir, shared_path
+from tallyframe.session import new_run_dir, parts_written_together, shared_path
 from tallyframe.sources.tables import (
     ACCOUNT_COLUMNS, ACCOUNT_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA, RETAIL_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA)
 from tallyframe.sources.text import project_fields, read_delimited, read_lines, read_quoted_records, typed
@@ -34,8 +34,9 @@ def import_trip_text(spark: SparkSession, path: str, output_root: str | None = N
     parsed = records.select(*[PARSERS[field.dataType](field.name).alias(field.name) for field in TRIP_SCHEMA], "record")
     accepted = F.col("pickup_ts").isNotNull()
     folder = new_run_dir(spark, "trip_text", output_root or shared_path(spark, "tables"))
-    (parsed.withColumn("record", F.when(~accepted, F.col("record"))).withColumn("accepted", accepted)
-     .write.mode("errorifexists").partitionBy("accepted").parquet(folder))
+    with parts_written_together(spark, 2):
+        (parsed.withColumn("record", F.when(~accepted, F.col("record"))).withColumn("accepted", accepted)
+         .write.mode("errorifexists").partitionBy("accepted").parquet(folder))
     schema = T.StructType([*TRIP_SCHEMA, T.StructField("record", T.StringType()), T.StructField("accepted", T.BooleanType())])
     written = spark.read.schema(schema).parquet(folder)
     return written.where("accepted").select(*TRIP_COLUMNS), written.where("NOT accepted").select("record")

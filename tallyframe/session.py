@@ -12,6 +12,8 @@ import datetime as _dt
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -74,6 +76,21 @@ def new_run_dir(spark: SparkSession, name: str, root: str | None = None) -> str:
     return f"{base}/{leaf}"
 
 
+@contextmanager
+def parts_written_together(spark: SparkSession, parts: int) -> Iterator[None]:
+    """Writes started inside keep a file open for each of up to ``parts``
+    partition folders.  Otherwise each task first sorts all of its rows by
+    folder.  Spark goes back to sorting once it has as many files open as the
+    setting says, hence one more."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(parts + 1))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def stable_key(*parts: str) -> str:
     """A short stable name for a (job, input) pair, used for checkpoint
     folders that must be found again after a restart."""

@@ -10,6 +10,7 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyframe.plans import fleet, journeys, recommendations, text, text_imports
@@ -137,6 +138,18 @@ def test_trip_text_sets_bad_records_aside_whole(spark, out_dir):
     assert sorted(r.record for r in rejected.collect()) == sorted(bad)
 
 
+def test_trip_parts_are_written_without_sorting(spark, out_dir, monkeypatch):
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *args, **options: (
+        seen.append(int(spark.conf.get(setting))), write(self, *args, **options))[1])
+    before = spark.conf.get(setting)
+    with open(f"{out_dir}/trips.csv", "w", encoding="utf-8") as file:
+        file.write("vendor_id,pickup_ts\n1,2018-03-11 02:30:00\n" * 3)
+    trips, rejected = text_imports.import_trip_text(spark, f"{out_dir}/trips.csv", out_dir)
+    assert (trips.count(), rejected.count()) == (3, 3)
+    assert seen and min(seen) > 2 and spark.conf.get(setting) == before
+
+
 def test_one_quoted_file_is_read_by_many_tasks(spark, out_dir):
     draw = random.Random(3)
     # Made-up fields; some span many lines, so that whole blocks lie inside one.
